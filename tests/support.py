@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results regardless of row order."""
 
+import contextlib
 import csv
 import datetime as dt
 import io
@@ -7,6 +8,7 @@ import math
 import os
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +20,7 @@ from wastelens.operators.cleaning import clean_items
 from wastelens.schemas import FILE_SCHEMA, LINE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from wastelens.sources.sheets import Sheets
 from wastelens.sources.tables import TABLE_SCHEMAS, table_path
+from wastelens.statements import statement
 
 HEADER = ",".join(RAW_COLUMNS)
 RECEIVED = dt.datetime(2024, 3, 1, 12)
@@ -119,6 +122,20 @@ def column(rows: DataFrame, name: str) -> list:
     return sorted((row[0] for row in rows.select(name).collect()), key=lambda value: (value is not None, value))
 
 
+def plan(rows: DataFrame) -> str:
+    """The physical plan as text; after an action on ``rows``, the plan that was finally run."""
+    printed = io.StringIO()
+    with contextlib.redirect_stdout(printed):
+        rows.explain()
+    return printed.getvalue().partition("\n+- == Initial Plan ==")[0]
+
+
+def data_files(folder: str) -> dict[str, int]:
+    """The Parquet files below a folder, each with the time at which it was written."""
+    paths = (path for path in Path(folder).rglob("*.parquet") if path.is_file())
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of a data folder as views."""
     connection = duckdb.connect()
@@ -127,6 +144,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def processed_rows(data_dir: str) -> duckdb.DuckDBPyRelation:
+    """The processed items of a data folder, worked out without Spark."""
+    return connect(data_dir).sql(statement("wastelens.plans", "process_waste_data"))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows that DuckDB gets for the statement."""
     expected = connect(data_dir).sql(sql)

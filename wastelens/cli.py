@@ -7,18 +7,19 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wastelens import registry
 from wastelens.plans.corrections import apply_corrections, raw_versions
-from wastelens.plans.land import ORIGIN_COLUMNS, land
+from wastelens.plans.land import land, read_landed_items
 from wastelens.plans.load import load_warehouse
 from wastelens.plans.lock import sole_writer
-from wastelens.plans.process import process_raw
+from wastelens.plans.process import process_landed, process_raw
 from wastelens.plans.refresh import refresh
 from wastelens.plans.retention import RETENTION_DAYS, expire_deliveries
-from wastelens.schemas import DROPPED_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, UPDATE_SCHEMA
+from wastelens.schemas import DROPPED_COLUMNS, RAW_SCHEMA, UPDATE_SCHEMA
 from wastelens.session import build_session
 from wastelens.sources.files import read_archive_files, read_sheet_files
 from wastelens.sources.lake import DEFAULT_TABLE, Lake
@@ -119,9 +120,9 @@ def _land(spark: SparkSession, arguments: Arguments) -> None:
 def _process(spark: SparkSession, arguments: Arguments) -> None:
     """Clean raw Parquet into the processed folder."""
     lake, table = _lake(arguments), arguments.table
-    drop = (*arguments.drop, *ORIGIN_COLUMNS)
+    process = partial(process_raw, spark, arguments.raw) if arguments.raw else partial(process_landed, spark)
     with sole_writer(spark, lake, table):
-        _print(process_raw(spark, arguments.raw or lake.raw(table), lake, table, drop, arguments.replace))
+        _print(process(lake, table, arguments.drop, arguments.replace))
 
 
 def _load(spark: SparkSession, arguments: Arguments) -> None:
@@ -135,7 +136,7 @@ def _correct(spark: SparkSession, arguments: Arguments) -> None:
     lake, table = _lake(arguments), arguments.table
     versions = raw_versions(spark, lake, table)
     if versions.latest() is None:
-        versions.write(spark.read.parquet(lake.raw(table)).select(*RAW_COLUMNS))
+        versions.write(read_landed_items(spark, lake, table))
     messages = spark.read.schema(UPDATE_SCHEMA).parquet(arguments.updates)
     _print(apply_corrections(messages, lake, table, update_warehouse=True))
 

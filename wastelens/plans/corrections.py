@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wastelens.functions.dates import is_one_of
 from wastelens.operators import merge
 from wastelens.operators.cleaning import clean_items
-from wastelens.plans.load import warehouse_table
+from wastelens.plans.load import attach_warehouse
 from wastelens.plans.lock import sole_writer
 from wastelens.schemas import DAY, RAW_SCHEMA
 from wastelens.scratch import materialize
@@ -49,7 +49,7 @@ def apply_corrections(
         set_aside = write_folder(merge.without_id(updates), quarantine, replace="everything")
         days = []
         if update_warehouse:
-            days = rewrite_touched_days(warehouse_table(spark, lake, table), stored, winners)
+            days = rewrite_touched_days(attach_warehouse(spark, lake, table), stored, winners)
         versions.write(merge.merge_updates(stored, winners), version)
     return CorrectionReport(version, set_aside, days)
 

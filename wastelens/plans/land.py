@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
-from wastelens.schemas import ARCHIVE_SCHEMA, FILE_SCHEMA, RAW_SCHEMA
+from wastelens.schemas import ARCHIVE_SCHEMA, FILE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from wastelens.sources import sheets as csv
 from wastelens.sources.archives import SHEET_KEY, unpack_archives
 from wastelens.sources.files import literal_path, read_sheet_files
@@ -24,8 +24,6 @@ BATCH = "batch"
 SHEET_PARTITIONS = (RECEIVED_DAY, BATCH)
 SHEET_ORIGIN = ("file_id", "received_at")
 ARCHIVE_ORIGIN = ("archive_id", "member_name")
-# The columns that landing adds to say where a row came from.
-ORIGIN_COLUMNS = (*SHEET_ORIGIN, *SHEET_PARTITIONS, *ARCHIVE_ORIGIN)
 
 LANDED_SHEET_SCHEMA = StructType(
     [
@@ -105,6 +103,11 @@ def convert_csv_file(spark: SparkSession, path: str, lake: Lake) -> str:
     return lake.raw(name)
 
 
+def read_landed_items(spark: SparkSession, lake: Lake, name: str = DEFAULT_TABLE) -> DataFrame:
+    """The raw items, wherever they came from."""
+    return spark.read.schema(RAW_SCHEMA).parquet(literal_path(lake.raw(name))).select(*RAW_COLUMNS)
+
+
 def read_landed_sheets(spark: SparkSession, lake: Lake, name: str = DEFAULT_TABLE) -> DataFrame:
     """The raw items that came from sheets, with the file and the time of their delivery."""
     return spark.read.schema(LANDED_SHEET_SCHEMA).parquet(literal_path(lake.raw(name)))

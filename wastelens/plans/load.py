@@ -35,8 +35,16 @@ def load_warehouse(spark: SparkSession, lake: Lake, table: str = DEFAULT_TABLE)
     return LoadReport(warehouse_table(spark, lake, table).replace_all(source.read()))
 
 
+def attach_warehouse(spark: SparkSession, lake: Lake, table: str = DEFAULT_TABLE) -> DayTable:
+    """The loaded warehouse table, made known to a session whose catalog does not remember the load."""
+    target = warehouse_table(spark, lake, table)
+    if not spark.catalog.tableExists(target.name):
+        target.register(spark.read.parquet(target.folder).schema)
+    return target
+
+
 def read_warehouse(spark: SparkSession, lake: Lake, table: str = DEFAULT_TABLE) -> DataFrame:
     """The warehouse table with the collection day back in its place; the catalog lists it last."""
-    rows = warehouse_table(spark, lake, table).read()
+    rows = attach_warehouse(spark, lake, table).read()
     raw = [name for name in RAW_COLUMNS if name in rows.columns]
     return rows.select(*raw, *(name for name in rows.columns if name not in raw))

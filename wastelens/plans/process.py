@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wastelens.operators.cleaning import clean_items, passes_date_check
+from wastelens.plans.land import read_landed_items
 from wastelens.schemas import DROPPED_COLUMNS
 from wastelens.sources import storage
 from wastelens.sources.lake import DEFAULT_TABLE, Lake
@@ -47,6 +48,18 @@ def process_raw(
     return _write_cleaned(spark.read.parquet(raw_path), drop, lake.processed(table), mode)
 
 
+def process_landed(
+    spark: SparkSession,
+    lake: Lake,
+    table: str = DEFAULT_TABLE,
+    drop: Sequence[str] = DROPPED_COLUMNS,
+    replace: bool = False,
+) -> ProcessingReport:
+    """``process_raw`` for what stage one landed. The columns that name a row's origin stay behind."""
+    mode = "overwrite" if replace else "errorifexists"
+    return _write_cleaned(read_landed_items(spark, lake, table), drop, lake.processed(table), mode)
+
+
 def append_processed(
     raw: DataFrame, lake: Lake, table: str = DEFAULT_TABLE, drop: Sequence[str] = DROPPED_COLUMNS
 ) -> ProcessingReport:

@@ -9,11 +9,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wastelens.plans.land import ORIGIN_COLUMNS, LandingReport, land
+from wastelens.plans.land import LandingReport, land
 from wastelens.plans.load import LoadReport, load_warehouse
 from wastelens.plans.lock import sole_writer
-from wastelens.plans.process import ProcessingReport, process_raw
-from wastelens.schemas import DROPPED_COLUMNS
+from wastelens.plans.process import ProcessingReport, process_landed
 from wastelens.sources import storage
 from wastelens.sources.lake import DEFAULT_TABLE, Lake
 from wastelens.sources.sheets import Sheets
@@ -54,10 +53,9 @@ def refresh_stages(
     spark: SparkSession, source: Sheets | DataFrame, lake: Lake, table: str = DEFAULT_TABLE
 ) -> dict[str, Stage]:
     """The three stages in order. Each replaces its whole output, so it is safe to repeat."""
-    drop = (*DROPPED_COLUMNS, *ORIGIN_COLUMNS)
     return {
         "land": partial(land, source, lake, table),
-        "process": partial(process_raw, spark, lake.raw(table), lake, table, drop, replace=True),
+        "process": partial(process_landed, spark, lake, table, replace=True),
         "load": partial(load_warehouse, spark, lake, table),
     }
 

@@ -47,7 +47,7 @@ def mean_prices(items: DataFrame) -> DataFrame:
         item_count(), F.count(price()).alias("priced_items"), total_value()
     )
     # A rollup would give no overall row for an empty table. Both branches share one scan and shuffle.
-    overall = per_type.agg(F.lit("all").alias("scope"), *sums(*figures))
+    overall = per_type.agg(F.lit("all").alias("scope"), *sums(*figures)).fillna(0)
     return (
         per_type.withColumn("scope", F.lit("retailer_type"))
         .unionByName(overall, allowMissingColumns=True)

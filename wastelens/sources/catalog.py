@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wastelens.schemas import DAY
-from wastelens.sources import storage
 from wastelens.sources.lake import Lake, cluster_by
 
 
@@ -61,15 +60,18 @@ class DayTable(_FolderTable):
 
     partition_by: tuple[str, ...] = (DAY,)
 
-    def register(self, schema: StructType) -> None:
-        """Define the table over whatever partitions the folder already has."""
+    def define(self, schema: StructType) -> None:
+        """Name the table in the catalog. That is enough for a folder in which a stream logs its files."""
         self._clear_name()
         self.spark.sql(
             f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet "
             f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION {_quoted(self.folder)}"
         )
-        if storage.exists(self.spark, self.folder):
-            self.spark.catalog.recoverPartitions(self.name)
+
+    def register(self, schema: StructType) -> None:
+        """Define the table over the partitions that its folder already has."""
+        self.define(schema)
+        self.spark.catalog.recoverPartitions(self.name)
 
     def replace_all(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole content and return their number.

@@ -26,7 +26,7 @@ def load_arriving_items(
     spark = raw.sparkSession
     items = clean_items(raw)
     target = warehouse_table(spark, lake, table)
-    target.register(items.schema)
+    target.define(items.schema)
     appender = cluster_by(items, target.partition_by).writeStream.format("parquet")
     appender = appender.partitionBy(*target.partition_by).option("path", target.folder)
     counter = raw.agg(*kept_and_removed()).writeStream.outputMode("complete")
