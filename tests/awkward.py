@@ -35,7 +35,10 @@ CHOICES = {
     "approximate_dollar_value": [None, math.nan, math.inf, -math.inf, 0.0, -2.5, 0.125, 1.005, 2.5, 2.75, 3.0, 450.0],
     "collection_lat": [None, math.nan, 0.0, 91.0, -0.0005, *[40.5004, 40.5014] * 5],
     "collection_long": [None, 0.0, -180.0, 181.0, *[-73.5004, -73.5014, -73.6] * 4],
-    "label_explanation": [None, "", " \t", "?!", 'says "keep cold"', "code L7\\", "two\nlines", "lid is faint. " * 1500],
+    "label_explanation": [
+        *(None, "", " \t", "?!", 'says "keep cold"', "code L7\\", "two\nlines"),
+        "lid is faint. " * 1500,
+    ],
 }
 
 

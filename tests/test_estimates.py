@@ -27,14 +27,16 @@ def test_column_cardinalities(spark, data_dir):
     found = approx_column_cardinality(spark, data_dir).collect()
     assert [row["column_name"] for row in found] == list(RAW_COLUMNS)
     for name, filled_rows, estimate in found:
-        filled, distinct = connect(data_dir).sql(f"SELECT count({name}), count(DISTINCT {name}) FROM waste_raw").fetchone()
+        exact = connect(data_dir).sql(f"SELECT count({name}), count(DISTINCT {name}) FROM waste_raw")
+        [(filled, distinct)] = exact.fetchall()
         assert filled_rows == filled
         assert_near(estimate, distinct)
 
 
 def test_cardinalities_depend_on_the_values_alone(spark):
     raw = raw_items(spark, sample_dir("sf0.01"))
-    assert_same_rows(estimate_cardinalities(raw.union(raw).repartition(50)), estimate_cardinalities(raw))
+    expected = estimate_cardinalities(raw).withColumn("filled_rows", F.col("filled_rows") * 2)
+    assert_same_rows(estimate_cardinalities(raw.union(raw).repartition(50)), expected)
 
 
 def test_percentiles_are_values_at_about_the_right_rank(spark, data_dir):

@@ -103,7 +103,7 @@ def test_splitting_undoes_a_csv_writer(spark, quoting):
         csv.writer(line, quoting=quoting).writerow(values)
         return line.getvalue().removesuffix("\r\n")
 
-    found = apply(spark, lambda line: F.transform(fields.split_record(line), fields.unquote), map(written, records))
+    found = apply(spark, lambda line: F.transform(fields.split_record(line), fields.unescape), map(written, records))
     assert found == records
 
 

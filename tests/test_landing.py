@@ -53,7 +53,7 @@ def read_with_csv_module(text: str) -> list[tuple]:
 
     header, *records = csv.reader(io.StringIO(text, newline=""))
     named = (dict(zip(header, fields, strict=True)) for fields in records if len(fields) == len(header))
-    return [tuple(value(row.get(f.name), f.dataType.simpleString()) for f in RAW_SCHEMA) for row in named]
+    return [tuple(value(row.get(f.name, ""), f.dataType.simpleString()) for f in RAW_SCHEMA) for row in named]
 
 
 def test_each_sheet_is_read_by_its_own_header(spark, lake):

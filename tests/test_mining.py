@@ -81,7 +81,9 @@ def test_every_product_name_gets_exactly_one_family(spark, data_dir):
 def test_planted_themes_are_found_despite_shared_remarks(spark):
     themes = {"ink on the lid is faint": 30, "markdown tag, half price": 20, "étiquette décollée depuis hier": 10}
     notes = [
-        note for theme, count in themes.items() for note in [theme] * count + [f"{theme}; wet", f"{theme.upper()}\nDENTED"]
+        note
+        for theme, count in themes.items()
+        for note in [theme] * count + [f"{theme}; wet", f"{theme.upper()}\nDENTED"]
     ]
     raw = frame(spark, [item(label_explanation=note) for note in [*notes, None, " "]])
     topics = note_topics(raw, topics=3, terms=3).orderBy("topic").collect()
@@ -91,7 +93,7 @@ def test_planted_themes_are_found_despite_shared_remarks(spark):
 
 def test_every_note_counts_under_exactly_one_theme(spark, data_dir):
     noted = connect(data_dir).sql(r"SELECT count(*) FROM waste_raw WHERE regexp_matches(label_explanation, '\S')")
-    assert sum(column(queries.label_explanation_topics(spark, data_dir), "items")) == noted.fetchone()[0]
+    assert sum(column(queries.label_explanation_topics(spark, data_dir), "items")) == noted.fetchall()[0][0]
 
 
 def test_segments_are_tight_and_do_not_depend_on_the_layout_of_the_input(spark):
@@ -110,3 +112,10 @@ def test_segments_are_tight_and_do_not_depend_on_the_layout_of_the_input(spark):
 def test_fewer_retailers_than_segments_are_no_error(spark, retailers):
     rows = [item(retailer_detail=f"Shop {number}") for number in range(retailers)] * 20
     assert column(segment_retailers(processed(spark, rows)), "segment") == [0] * retailers
+
+
+def test_fewer_mixes_than_segments_get_one_segment_each(spark):
+    kinds = ["perishable", "packaged", "packaged"]
+    rows = [item(retailer_detail=f"Shop {number}", food_type=kind) for number, kind in enumerate(kinds)] * 20
+    segment = dict(segment_retailers(processed(spark, rows)).select("retailer_detail", "segment").collect())
+    assert segment["Shop 0"] != segment["Shop 1"] == segment["Shop 2"]

@@ -31,7 +31,7 @@ def test_prices_are_predicted_far_better_than_by_the_median(spark):
     data_dir = sample_dir("sf0.01")
     rows = queries.predict_dollar_value(spark, data_dir).where(F.col(PRICE) > 0).toPandas()
     training = processed_rows(data_dir).filter(f"{PRICE} > 0 AND {DAY} < '{CUTOFF}'")
-    (median,) = training.aggregate(f"median({PRICE})").fetchone()
+    [(median,)] = training.aggregate(f"median({PRICE})").fetchall()
     error = np.abs(np.log(rows["predicted_value"] / rows[PRICE])).mean()
     assert error <= 0.5 * np.abs(np.log(median / rows[PRICE])).mean()
 
@@ -50,7 +50,8 @@ def test_the_forecast_beats_the_recent_mean(spark):
     recent = processed_rows(data_dir).filter(f"DATE '{CUTOFF}' - {DAY} BETWEEN 1 AND 28")
     means = rows["food_type"].map(dict(recent.aggregate("food_type, count(*) / 28").fetchall()))
     assert len(rows) == 112
-    assert (rows["forecast_items"] - rows["actual_items"]).abs().sum() <= 0.75 * (means - rows["actual_items"]).abs().sum()
+    actual = rows["actual_items"]
+    assert (rows["forecast_items"] - actual).abs().sum() <= 0.75 * (means - actual).abs().sum()
 
 
 def test_a_strict_weekly_rhythm_is_forecast_exactly_from_a_short_history(spark):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wastelens.scratch import materialize, new_folder
 
 ROWS_PER_TASK = 500_000
+_POINTS_PER_CLUSTER = 5
 
 Fitted = TypeVar("Fitted", bound=Model)
 
@@ -38,15 +39,18 @@ def portable(spark: SparkSession, model: Fitted) -> Fitted:
     return type(model).load(folder)
 
 
-def with_clusters(
-    rows: DataFrame, key: Sequence[str], clusters: int, seed: int, starts: int = 1, **options: str
-) -> DataFrame:
-    """Add ``cluster``, a number from 0, by the best of ``starts`` k-means fits to the ``features`` column."""
+def with_clusters(rows: DataFrame, key: Sequence[str], clusters: int, seed: int, **options: str) -> DataFrame:
+    """Add ``cluster``, a number from 0, by k-means on the ``features`` column.
+
+    MLlib fails unless its seeding finds as many different points as there are clusters. So rows with few
+    different points get no more clusters than that, and a seeding step for each.
+    """
     training = training_layout(rows, key)
-    if training is None:
+    plenty = _POINTS_PER_CLUSTER * clusters
+    variety = 0 if training is None else training.select(F.xxhash64("features")).distinct().limit(plenty).count()
+    if variety < 2:
         return rows.withColumn("cluster", F.lit(0))
-    fits = (
-        KMeans(k=clusters, seed=seed + start, predictionCol="cluster", **options).fit(training)
-        for start in range(starts)
-    )
-    return min(fits, key=lambda model: model.summary.trainingCost).transform(training)
+    means = KMeans(k=min(clusters, variety), seed=seed, predictionCol="cluster", **options)
+    if variety < plenty:
+        means.setInitSteps(means.getK())
+    return means.fit(training).transform(training)

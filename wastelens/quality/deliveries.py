@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wastelens.functions.dates import has_day_length, is_day
-from wastelens.functions.fields import unquote
+from wastelens.functions.fields import unescape
 from wastelens.functions.text import matches
 from wastelens.schemas import DATE_COLUMNS, RAW_COLUMNS
 from wastelens.sources.sheets import Sheets, is_record, is_well_formed, match_lines, raw_field
@@ -35,14 +35,15 @@ def infer_types(sheets: Sheets) -> DataFrame:
 
     One odd value decides, which is why landing reads against a declared schema instead.
     """
-    cells = sheets.records().where(is_well_formed()).select("file_id", F.posexplode("fields"))
+    cells = sheets.records().where(is_well_formed()).select("file_id", F.posexplode("fields").alias("pos", "text"))
     text = F.col("text")
     fits = {"bigint": matches(text, r"-?\d{1,18}"), "double": matches(text, r"-?\d++(?:\.\d++)?"), "date": is_day(text)}
+    # Most cells start with a letter, and one comparison spares them all three patterns.
+    may_fit = text < "A"
     evidence = (
-        cells.where(~F.col("col").isin("", '""'))
-        .withColumn("text", unquote(F.col("col")))
+        cells.where(text != "")
         .groupBy("file_id", "pos")
-        .agg(F.count("*").alias("filled"), *(F.every(test).alias(name) for name, test in fits.items()))
+        .agg(F.count("*").alias("filled"), *(F.every(may_fit & test).alias(name) for name, test in fits.items()))
     )
     narrowest = F.coalesce(*(F.when(F.col(name), name) for name in fits), F.lit("string"))
     columns = sheets.headers().select("file_id", F.posexplode("header_names"))
@@ -70,7 +71,7 @@ def account_for_lines(sheets: Sheets) -> DataFrame:
 
 def _fates() -> dict[str, Column]:
     """What can become of a line. The first that applies counts."""
-    collected, label = (has_day_length(raw_field(name)) for name in DATE_COLUMNS)
+    collected, label = (has_day_length(unescape(raw_field(name))) for name in DATE_COLUMNS)
     return {
         "refused_lines": F.isnull("width"),
         "skipped_lines": ~is_record(),

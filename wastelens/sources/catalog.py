@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wastelens.schemas import DAY
+from wastelens.sources import storage
 from wastelens.sources.lake import Lake, cluster_by
 
+_STREAM_LOG = "_spark_metadata"
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -71,7 +74,8 @@ class DayTable(_FolderTable):
     def register(self, schema: StructType) -> None:
         """Define the table over the partitions that its folder already has."""
         self.define(schema)
-        self.spark.catalog.recoverPartitions(self.name)
+        if not storage.exists(self.spark, f"{self.folder}/{_STREAM_LOG}"):
+            self.spark.catalog.recoverPartitions(self.name)
 
     def replace_all(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole content and return their number.
