@@ -1,14 +1,14 @@
 """The command line, from made-up deliveries to tables."""
 
-import datetime as dt
 import json
 
 import pytest
 
-from tests.support import HEADER, column, frame, item, record, update, zipped
+from tests.support import HEADER, column, frame, item, processed, record, update, zipped
 from wastelens import cli
 from wastelens.plans.land import read_landed_items
-from wastelens.plans.load import read_warehouse
+from wastelens.plans.load import read_warehouse, warehouse_table
+from wastelens.plans.publish import REPORTS, publish_reports
 from wastelens.registry import queries
 from wastelens.schemas import UPDATE_SCHEMA
 from wastelens.streaming.items import LatestItems
@@ -47,14 +47,31 @@ def test_refresh_from_archives_and_then_correct(spark, lake, run, inbox, tmp_pat
     assert run("correct", "--updates", tmp_path / "u")["touched_days"] == ["2024-03-01"]
     assert column(read_warehouse(spark, lake), "food_detail") == ["Oats", "Yogurt"]
 
+    (inbox / "walk.csv").write_text("\n".join([HEADER, record(id=1, food_detail="ham"), record(id=2)]))
+    run("refresh", "--csv", inbox)
+    run("correct", "--updates", tmp_path / "u", "--compact")
+    assert column(read_warehouse(spark, lake), "food_detail") == ["Ham", "Oats"]
+
 
 def test_the_stages_one_by_one_and_then_retention(spark, lake, run, inbox):
     assert run("land", "--csv", inbox) == {"landed_rows": 3, "malformed_rows": 0, "refused_files": 1}
     assert run("process", "--drop", "image_id") == {"kept_rows": 2, "removed_rows": 1}
     assert run("load") == {"loaded_rows": 2}
     assert column(read_warehouse(spark, lake), "id") == [1, 2]
-    assert run("expire") == {"expired_rows": 0}
-    assert run("expire", "--now", dt.date.today() + dt.timedelta(days=40)) == {"expired_rows": 3}
+    assert run("expire")["expired_rows"] == 0
+    assert run("expire", "--now", "2999-01-31") == {"expired_rows": 3, "first_kept_day": "2999-01-01"}
+    assert run("process", "--replace") == {"kept_rows": 0, "removed_rows": 0}
+
+
+def test_publishing_again_leaves_the_earlier_figures_readable(spark, lake, run, inbox):
+    run("refresh", "--csv", inbox)
+    earlier = run("publish", "--reports", "top_products")["tables"]
+    assert list(earlier) == ["food_waste_top_products"]
+    warehouse_table(spark, lake).replace_all(processed(spark, [item(food_detail="ham")]))
+    published = publish_reports(spark, lake).tables
+    assert len(published) == len(REPORTS)
+    assert all(spark.table(lake.table_name(name)).first()["items"] == 1 for name in published)
+    assert column(spark.read.parquet(*earlier.values()), "food_detail") == ["Rice", "Yogurt"]
 
 
 def test_each_feed_is_streamed_to_its_end(spark, lake, run, inbox, tmp_path):

@@ -7,14 +7,17 @@ import pytest
 
 from tests.support import assert_same_rows, column, data_files, frame, item, update
 from wastelens.operators.cleaning import clean_items
-from wastelens.plans.corrections import apply_corrections, raw_versions
+from wastelens.plans.corrections import apply_corrections
 from wastelens.plans.load import read_warehouse, warehouse_table
 from wastelens.plans.product_totals import ProductTotals
+from wastelens.plans.raw_table import RawTable
+from wastelens.quality.duplicates import diff_versions
 from wastelens.schemas import DAY, UPDATE_SCHEMA
 from wastelens.sources.lake import DEFAULT_TABLE
 
 
-def test_the_latest_update_replaces_all_rows_of_its_id(spark, lake):
+@pytest.mark.parametrize("compact", [False, True])
+def test_the_latest_update_replaces_all_rows_of_its_id(spark, lake, compact):
     stored = [item(id=1), item(id=1), item(id=2), item(id=3), item(id=3), item(id=None)]
     updates = [
         update(5, "2024-05-02", id=1, food_detail=None),
@@ -25,11 +28,11 @@ def test_the_latest_update_replaces_all_rows_of_its_id(spark, lake):
         *[update(8, "2024-05-01", id=4)] * 2,
         update(10, "2024-05-01", id=None),
     ]
-    versions = raw_versions(spark, lake)
-    versions.write(frame(spark, stored))
+    versions = RawTable(spark, lake)
+    versions.start(frame(spark, stored))
     expected = [item(id=1, food_detail=None), item(id=3), item(id=3), item(id=4), item(id=None)]
     for version in (1, 2):
-        report = apply_corrections(frame(spark, updates, UPDATE_SCHEMA), lake)
+        report = apply_corrections(frame(spark, updates, UPDATE_SCHEMA), lake, compact=compact)
         assert (report.version, report.updates_without_id) == (version, 1)
         assert_same_rows(versions.read(), expected)
     assert_same_rows(versions.read(0), stored)
@@ -37,9 +40,9 @@ def test_the_latest_update_replaces_all_rows_of_its_id(spark, lake):
 
 
 def test_a_version_that_was_cut_off_is_never_read_and_is_written_again(spark, lake):
-    versions = raw_versions(spark, lake)
-    versions.write(frame(spark, [item(id=1)]))
-    frame(spark, [item(id=666)]).write.parquet(f"{versions.folder}/version=1")
+    versions = RawTable(spark, lake)
+    versions.start(frame(spark, [item(id=1)]))
+    frame(spark, [update(1, "2024-05-01", id=666)], UPDATE_SCHEMA).write.parquet(f"{versions.folder}/changes/version=1")
     assert column(versions.read(), "id") == [1]
     with pytest.raises(LookupError):
         versions.read(1)
@@ -47,6 +50,38 @@ def test_a_version_that_was_cut_off_is_never_read_and_is_written_again(spark, la
     assert column(versions.read(1), "id") == [1, 2]
 
 
+def test_a_merge_stores_only_its_changes_and_an_outdated_update_stays_beaten(spark, lake):
+    raw = RawTable(spark, lake)
+    raw.start(frame(spark, [item(id=number) for number in range(50)]))
+    snapshot = data_files(f"{raw.folder}/snapshots")
+    first = [update(1, "2024-05-05", withdrawn=True, id=1), update(2, "2024-05-05", id=2, food_detail="ham")]
+    second = [update(3, "2024-05-04", id=1), update(4, "2024-05-06", id=2, food_detail="oats")]
+    for updates in (first, second):
+        apply_corrections(frame(spark, updates, UPDATE_SCHEMA), lake)
+    assert data_files(f"{raw.folder}/snapshots") == snapshot
+    assert column(spark.read.parquet(f"{raw.folder}/changes"), "update_id") == [1, 2, 4]
+    raw.compact()
+    apply_corrections(frame(spark, first + second, UPDATE_SCHEMA), lake)
+    products = [column(raw.read(version).where("id IN (1, 2)"), "food_detail") for version in range(4)]
+    assert products == [["yogurt", "yogurt"], ["ham"], ["oats"], ["oats"]]
+
+
+def test_any_two_versions_can_be_compared(spark, lake):
+    raw = RawTable(spark, lake)
+    raw.start(frame(spark, [item(id=1), item(id=2), item(id=3), item(id=3, food_detail="rice")]))
+    for number, changes in enumerate([{"id": 1, "label_type": None}, {"id": 1}, {"id": 2, "withdrawn": True}]):
+        apply_corrections(frame(spark, [update(number, "2024-05-01", **changes)], UPDATE_SCHEMA), lake)
+    raw.start(raw.read(0))
+    expected = {
+        (0, 1): [(1, "changed", 1, 1, ["label_type"])],
+        (0, 3): [(2, "removed", 1, 0, [])],
+        (3, 4): [(2, "added", 0, 1, [])],
+        (0, 4): [],
+    }
+    for versions, differences in expected.items():
+        assert_same_rows(diff_versions(*raw.touched_between(*versions)), differences)
+
+
 def test_only_touched_days_are_rewritten_and_emptied_ones_go(spark, lake):
     days = ["2024-03-01", "2024-03-02", "2024-03-03", "2024-03-03", "2024-02-30", "0023-11-14"]
     raw = frame(spark, [item(id=number, date_collected=day) for number, day in enumerate(days)])
@@ -56,8 +91,8 @@ def test_only_touched_days_are_rewritten_and_emptied_ones_go(spark, lake):
         update(3, "2024-05-01", withdrawn=True, id=4),
         update(4, "2024-05-01", withdrawn=True, id=5),
     ]
-    versions, warehouse = raw_versions(spark, lake), warehouse_table(spark, lake)
-    versions.write(raw)
+    versions, warehouse = RawTable(spark, lake), warehouse_table(spark, lake)
+    versions.start(raw)
     warehouse.replace_all(clean_items(raw))
     untouched = data_files(f"{warehouse.folder}/{DAY}=2024-03-01")
     left = [f"{DAY}=2024-03-0{day}" for day in (1, 3, 9)]

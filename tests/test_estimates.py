@@ -12,7 +12,7 @@ from wastelens.exploration.overview import estimate_cardinalities
 from wastelens.exploration.queries import approx_column_cardinality
 from wastelens.operators.cleaning import title_case_categories
 from wastelens.quality.queries import stratified_audit_sample
-from wastelens.quality.sampling import sample_by_food_type
+from wastelens.quality.sampling import BUCKETS, sample_by_food_type
 from wastelens.reports.queries import approx_quantiles_by_food_type, approx_rolling_distinct
 from wastelens.reports.spread import PERCENTILES
 from wastelens.schemas import DAYS_LEFT, PRICE, RAW_COLUMNS
@@ -93,10 +93,11 @@ def test_the_sample_follows_the_seed_and_not_the_order_of_storage(spark, awkward
     assert Counter(sample_by_food_type(raw, size=5, seed=2).collect()) != drawn
 
 
-def test_copies_of_a_row_are_drawn_as_often_as_separate_rows(spark):
+@pytest.mark.parametrize("buckets", [1, 8, BUCKETS])
+def test_copies_of_a_row_are_drawn_as_often_as_separate_rows(spark, buckets):
     rows = [item(id=0)] * 100 + [item(id=number) for number in range(1, 201)]
     strata = F.explode(F.sequence(F.lit(1), F.lit(200)).cast("array<string>"))
-    drawn = sample_by_food_type(frame(spark, rows).withColumn("food_type", strata), size=30)
+    drawn = sample_by_food_type(frame(spark, rows).withColumn("food_type", strata), size=30, buckets=buckets)
     copies = [row[1] for row in drawn.groupBy("food_type").agg(F.count_if(F.col("id") == 0)).collect()]
     # Drawing 30 of 300, a third of them copies, gives a mean of 10 and a variance of 6.02.
     assert statistics.mean(copies) == pytest.approx(10, abs=0.6)

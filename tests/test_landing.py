@@ -30,7 +30,7 @@ from wastelens.plans.queries import ingest_archives_to_lake
 from wastelens.plans.retention import expire_deliveries
 from wastelens.schemas import ARCHIVE_SCHEMA, RAW_SCHEMA
 from wastelens.sources.files import read_csv_lines, read_sheet_files
-from wastelens.sources.lake import DEFAULT_TABLE
+from wastelens.sources.lake import DEFAULT_TABLE, Lake
 from wastelens.sources.tables import table_path
 
 
@@ -151,7 +151,9 @@ def test_members_keep_their_own_headers_and_their_line_breaks(spark, lake):
     assert_same_rows(land.read_landed_items(spark, lake).where("id = 1"), [item(label_explanation="x\r\ny")])
 
 
-def test_retention_takes_exactly_the_sheets_that_are_old_enough(spark, lake):
+@pytest.mark.parametrize("made_by_this_run", [True, False])
+def test_retention_takes_exactly_the_sheets_that_are_old_enough(spark, lake, made_by_this_run):
+    lake = Lake.scratch(spark) if made_by_this_run else lake
     tick = dt.timedelta(microseconds=1)
     received = {
         "old.csv": RECEIVED - dt.timedelta(days=3),
@@ -162,12 +164,13 @@ def test_retention_takes_exactly_the_sheets_that_are_old_enough(spark, lake):
     files = {name: [HEADER, record(id=number)] for number, name in enumerate(received)}
     land.land_sheets(sheets(spark, files, received), lake)
     land.land_sheets(sheets(spark, {"streamed.csv": [HEADER, record(id=9)]}), lake, batch=1)
-    folder = lake.raw(DEFAULT_TABLE)
+    folder = lake.raw(DEFAULT_TABLE).removeprefix("file:")
     young = {name: time for name, time in data_files(folder).items() if "2024-03-06" in name}
     now = RECEIVED + dt.timedelta(days=30)
 
     assert expire_deliveries(spark, lake, now).expired_rows == 3
     assert column(land.read_landed_items(spark, lake), "id") == [2, 3]
+    assert column(spark.read.parquet(folder), "id") == ([2, 3] if made_by_this_run else [0, 1, 2, 3, 9])
     after = data_files(folder)
     assert young and young.items() <= after.items()
     assert expire_deliveries(spark, lake, now).expired_rows == 0

@@ -13,8 +13,8 @@ from wastelens.mining.hotspots import find_hotspots
 from wastelens.mining.product_sets import frequent_sets
 from wastelens.mining.retailer_names import cluster_names
 from wastelens.mining.segments import SHARE_COLUMNS, segment_retailers
-from wastelens.mining.topics import note_topics
-from wastelens.sources.tables import processed_items
+from wastelens.mining.topics import cluster_notes, note_topics
+from wastelens.sources.tables import processed_items, raw_items
 
 
 def test_a_long_chain_of_typos_is_one_retailer_and_short_names_stand_alone(spark):
@@ -70,6 +70,12 @@ def test_a_family_spans_brands_flavours_packs_and_typos(spark):
     assert_same_rows(top_families(items, limit=2), [(1, "Yogurt", 5, 49, 122.5), (2, "Rice", 1, 47, 117.5)])
 
 
+def test_a_name_of_thousands_of_words_finds_its_family(spark):
+    rambling = " ".join(f"word{number}" for number in range(2500)) + " yogurt"
+    items = processed(spark, [item(food_detail=name) for name in ("yogurt", "yogurt", rambling)])
+    assert column(name_families(items), "family") == ["Yogurt", "Yogurt"]
+
+
 def test_every_product_name_gets_exactly_one_family(spark, data_dir):
     families = queries.product_name_families(spark, data_dir)
     names = processed_rows(data_dir).filter("food_detail IS NOT NULL").aggregate("food_detail, count(*)")
@@ -91,6 +97,23 @@ def test_planted_themes_are_found_despite_shared_remarks(spark):
     assert topics[0]["top_terms"] == ["faint", "ink", "lid"]
 
 
+def test_notes_that_never_repeat_are_clustered_by_their_words(spark):
+    vocabularies = ["ink faint smudged blurred pale print", "sticker price markdown sale discount tag"]
+    notes = [" ".join(some) for words in vocabularies for some in itertools.combinations(words.split(), 4)]
+    topics = note_topics(frame(spark, [item(label_explanation=note) for note in notes]), topics=2, terms=6).collect()
+    assert sorted((sorted(row["top_terms"]), row["items"]) for row in topics) == [
+        (sorted(words.split()), 15) for words in vocabularies
+    ]
+
+
+def test_a_remark_does_not_move_a_sample_note_away_from_its_phrase(spark):
+    notes = cluster_notes(raw_items(spark, sample_dir("sf0.01")), topics=20, seed=0)
+    theme = dict(notes.select("note", "cluster").collect())
+    remarked = {note: note.partition("; ")[0] for note in theme if note.count("; ") == 1}
+    assert all(theme[note] == theme[phrase] for note, phrase in remarked.items())
+    assert len({theme[note] for note in remarked}) == len(set(remarked.values())) > 10
+
+
 def test_every_note_counts_under_exactly_one_theme(spark, data_dir):
     noted = connect(data_dir).sql(r"SELECT count(*) FROM waste_raw WHERE regexp_matches(label_explanation, '\S')")
     assert sum(column(queries.label_explanation_topics(spark, data_dir), "items")) == noted.fetchall()[0][0]

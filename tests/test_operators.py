@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, plan
 from wastelens.operators.components import with_components
+from wastelens.operators.cube import cube_with_distinct
 from wastelens.operators.lookup import BROADCAST_LIMIT_SETTING, lookup, size_in_bytes
 from wastelens.operators.ranking import running_totals, top_rows
 from wastelens.operators.typos import likely_corrections, typo_edges
@@ -97,6 +98,15 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
     assert_same_rows(best.where(F.col("key") == 0), [(11_997, 0, 1), (11_994, 0, 2)])
 
 
+@pytest.mark.parametrize("moduli", [[2], [2, 3, 4, 5]])
+def test_a_cube_from_marks_equals_a_plain_cube(spark, moduli):
+    keys = {f"by_{modulus}": F.nullifzero(F.hash("id") % modulus) for modulus in moduli}
+    rows = skewed(spark).withColumns(keys | {"key": F.nullif(F.col("key") % 500, F.lit(1))})
+    expected = rows.cube(*keys).agg(F.grouping_id(), F.count_distinct("key"), F.count("*"))
+    found = cube_with_distinct(rows.groupBy(*keys, "key").count(), list(keys), "key")
+    assert_same_rows(found.select(*keys, "grouping_id", "members", "count"), expected)
+
+
 def chain(chance: random.Random) -> list[tuple[int, int]]:
     return list(itertools.pairwise(chance.sample(range(-200, 200), 400)))
 

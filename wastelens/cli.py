@@ -12,11 +12,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wastelens import registry
-from wastelens.plans.corrections import apply_corrections, raw_versions
-from wastelens.plans.land import land, read_landed_items
+from wastelens.plans.corrections import correct_landed
+from wastelens.plans.land import land
 from wastelens.plans.load import load_warehouse
 from wastelens.plans.lock import sole_writer
 from wastelens.plans.process import process_landed, process_raw
+from wastelens.plans.publish import REPORTS, publish_reports
 from wastelens.plans.refresh import refresh
 from wastelens.plans.retention import RETENTION_DAYS, expire_deliveries
 from wastelens.schemas import DROPPED_COLUMNS, RAW_SCHEMA, UPDATE_SCHEMA
@@ -75,8 +76,11 @@ def _parser() -> argparse.ArgumentParser:
     process.add_argument("--drop", nargs="*", default=DROPPED_COLUMNS, metavar="COLUMN", help="columns to drop")
     process.add_argument("--replace", action="store_true", help="replace an existing processed folder")
     command("load", _load, lake, table)
+    publish = command("publish", _publish, lake, table)
+    publish.add_argument("--reports", nargs="+", choices=REPORTS, default=list(REPORTS), help="default: all")
     correct = command("correct", _correct, lake, table)
     correct.add_argument("--updates", required=True, metavar="PATH", help="Parquet data with the updates")
+    correct.add_argument("--compact", action="store_true", help="also write out the merged raw table in full")
     expire = command("expire", _expire, lake, table)
     expire.add_argument("--now", type=dt.datetime.fromisoformat, help="the present moment in UTC")
     expire.add_argument("--keep-days", type=int, default=RETENTION_DAYS)
@@ -131,14 +135,15 @@ def _load(spark: SparkSession, arguments: Arguments) -> None:
         _print(load_warehouse(spark, _lake(arguments), arguments.table))
 
 
+def _publish(spark: SparkSession, arguments: Arguments) -> None:
+    """Store the dashboard's reports, computed from the warehouse table."""
+    _print(publish_reports(spark, _lake(arguments), arguments.table, arguments.reports))
+
+
 def _correct(spark: SparkSession, arguments: Arguments) -> None:
     """Merge updates into the raw items and rewrite the warehouse days that they touch."""
-    lake, table = _lake(arguments), arguments.table
-    versions = raw_versions(spark, lake, table)
-    if versions.latest() is None:
-        versions.write(read_landed_items(spark, lake, table))
     messages = spark.read.schema(UPDATE_SCHEMA).parquet(arguments.updates)
-    _print(apply_corrections(messages, lake, table, update_warehouse=True))
+    _print(correct_landed(messages, _lake(arguments), arguments.table, arguments.compact))
 
 
 def _expire(spark: SparkSession, arguments: Arguments) -> None:

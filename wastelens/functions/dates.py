@@ -66,6 +66,11 @@ def repair_day(text: Column) -> Column:
     return F.coalesce(*rewrites).try_cast("date")
 
 
+def moment(value: dt.datetime) -> Column:
+    """The moment as a literal without a zone; ``lit`` alone would apply the machine's."""
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
+
+
 def month_start(day: Column) -> Column:
     """The first day of the day's month."""
     return F.trunc(day, "month")

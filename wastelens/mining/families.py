@@ -4,7 +4,7 @@ Collectors put the product last ("Acme Low-fat Yogurt, Twin Pack") and often wri
 belongs to whichever of its endings is most often used as a whole name. No word list is needed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wastelens.functions.measures import commonest, item_count, sums, total_value
@@ -14,7 +14,7 @@ from wastelens.operators.ranking import top_rows
 from wastelens.operators.typos import likely_corrections
 from wastelens.scratch import materialize
 
-# An ending is taken for a typo of one that is a single edit away and this many times as common.
+# A word is taken for a typo of one that is a single edit away and this many times as common.
 TYPO_RATIO = 20
 
 
@@ -39,31 +39,36 @@ def _names_with_family(items: DataFrame) -> DataFrame:
         .agg(item_count(), total_value())
         .withColumn("words", product_words(F.col("food_detail")))
     )
-    endings = names.select("*", F.posexplode("words")).select(
-        "food_detail",
-        "items",
-        F.array_join(F.slice("words", F.col("pos") + 1, F.size("words")), " ").alias("ending"),
-        (F.col("pos") == 0).alias("is_whole"),
-    )
+    endings = materialize(_endings(names))
+    whole_uses = endings.where(F.col("pos") == 0).groupBy("ending").agg(F.sum("items").alias("whole_uses"))
     choices = (
-        lookup(endings, _readings(endings), ["ending"])
+        lookup(endings, whole_uses, ["ending"], "inner")
         .groupBy("food_detail")
-        .agg(commonest(F.col("reading"), F.col("whole_uses")).alias("family"))
+        .agg(commonest(F.col("ending"), F.col("whole_uses")).alias("family"))
     )
     # A name without any word, such as "?", is a family of its own.
     family = F.initcap(F.coalesce("family", fold(F.col("food_detail"))))
     return names.drop("words").join(choices, "food_detail", "left").withColumn("family", family)
 
 
-def _readings(endings: DataFrame) -> DataFrame:
-    """What each ending was meant to be, and how many items have that ``reading`` as their whole name."""
-    counts = materialize(
-        endings.groupBy("ending").agg(
-            F.sum("items").alias("count"),
-            F.sum(F.when(F.col("is_whole"), F.col("items")).otherwise(0)).alias("whole_uses"),
-        )
+def _endings(names: DataFrame) -> DataFrame:
+    """Each name's ``ending`` from the word at every ``pos`` on, with its typos mended."""
+    words = names.select("food_detail", "items", F.posexplode("words").alias("pos", "word"))
+    from_here_on = Window.partitionBy("food_detail").orderBy(F.desc("pos"))
+    mended = F.reverse(F.collect_list(F.coalesce("correction", "word")).over(from_here_on))
+    return lookup(words, _corrections(names), ["word"]).select(
+        "food_detail", "items", "pos", F.array_join(mended, " ").alias("ending")
     )
-    readings = counts.join(likely_corrections(counts, "ending", TYPO_RATIO), "ending", "left").select(
-        "ending", F.coalesce("correction", "ending").alias("reading")
+
+
+def _corrections(names: DataFrame) -> DataFrame:
+    """What each mistyped ``word`` was meant to be: another word, or two that lost the space between them."""
+    words = names.select("items", "words", F.posexplode("words").alias("pos", "word"))
+    with_next = F.concat("word", F.lit(" "), F.get("words", F.col("pos") + 1))
+    counts = (
+        words.withColumn("word", F.explode(F.array("word", with_next)))
+        .groupBy("word")
+        .agg(F.sum("items").alias("count"))
+        .where(F.isnotnull("word") & (~F.col("word").contains(" ") | (F.col("count") >= TYPO_RATIO)))
     )
-    return lookup(readings, counts.select(F.col("ending").alias("reading"), "whole_uses"), ["reading"])
+    return likely_corrections(counts, "word", TYPO_RATIO)

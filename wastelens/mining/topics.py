@@ -1,59 +1,89 @@
-"""The themes of the notes that collectors write about labels."""
+"""The themes of the notes that collectors write about labels.
+
+Most notes are a stock phrase with a remark or a slip added. So notes are first gathered around the phrases
+that they vary, and only if that leaves too many groups are the groups clustered by their words.
+"""
 
 from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wastelens.functions.measures import commonest, item_count, sums
+from wastelens.functions.measures import commonest, item_count, percent, sums
 from wastelens.functions.text import fold, words
-from wastelens.operators.ranking import top_rows, with_percent
+from wastelens.operators.components import with_components
+from wastelens.operators.lookup import lookup
+from wastelens.operators.ranking import top_rows
 from wastelens.operators.training import with_clusters
 from wastelens.scratch import materialize
 
 HASH_BUCKETS = 2**16
+# A word describes a theme if it scores at least this share of what the theme's best word does.
+TELLING_SHARE = 0.25
 
 
-def note_topics(raw: DataFrame, topics: int = 16, terms: int = 5, seed: int = 0) -> DataFrame:
-    """One row per theme: its most telling words, its commonest note, and its notes, items and share.
+def note_topics(raw: DataFrame, topics: int = 20, terms: int = 5, seed: int = 0) -> DataFrame:
+    """Up to ``topics`` themes, each with its most telling words, commonest note, notes, items and share.
 
     Every item with a note that is not blank counts under exactly one theme. ``topic`` numbers the themes from
     the largest.
     """
-    notes = materialize(cluster_notes(raw, topics, seed))
+    notes = cluster_notes(raw, topics, seed)
     themes = notes.groupBy("cluster").agg(
         commonest(F.col("note"), F.col("items")).alias("example"), F.count("*").alias("notes"), *sums("items")
     )
-    described = with_percent(themes, "items").join(_telling_terms(notes, terms), "cluster", "left")
-    return top_rows(described, [F.desc("items"), F.asc("example")], topics).select(
-        F.col("position").alias("topic"),
+    all_themes = Window.partitionBy()
+    return themes.join(_telling_terms(notes, terms), "cluster", "left").select(
+        F.row_number().over(all_themes.orderBy(F.desc("items"), "example")).alias("topic"),
         F.coalesce("top_terms", F.array()).alias("top_terms"),
         "example",
         "notes",
         "items",
-        "percent",
+        percent(F.col("items"), F.sum("items").over(all_themes)).alias("percent"),
     )
 
 
 def cluster_notes(raw: DataFrame, topics: int, seed: int) -> DataFrame:
-    """Each distinct ``note`` with its ``items``, its ``terms`` and the ``cluster`` of its theme.
-
-    Notes are too short for a mixture model, so they are clustered by k-means on their TF-IDF directions. They
-    repeat heavily, so each is fitted once, weighted by its items. Hashing spares a vocabulary and its cap.
-    """
+    """Each distinct ``note`` with its ``items``, its ``terms`` and the ``cluster`` of its theme."""
     spellings = raw.dropna(subset=["label_explanation"]).groupBy("label_explanation").agg(item_count())
-    stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     notes = materialize(
         spellings.groupBy(fold(F.col("label_explanation")).alias("note"))
         .agg(*sums("items"))
-        .withColumn("terms", F.array_except(words(F.col("note")), stop_words))
+        .withColumns({"terms": F.array_except(words(F.col("note")), stop_words), "node": F.xxhash64("note")})
     ).where(F.col("note") != "")
-    if notes.isEmpty():
-        return notes.withColumn("cluster", F.lit(0))
-    counted = HashingTF(numFeatures=HASH_BUCKETS, inputCol="terms", outputCol="counts").transform(notes)
+    notes = materialize(with_components(notes, _variant_edges(notes)))
+    phrases = notes.groupBy("component").agg(*sums("items"), F.max_by("terms", F.struct("items", "node")).alias("terms"))
+    if phrases.count() <= topics:
+        return notes.withColumnRenamed("component", "cluster")
+    return lookup(notes, _cluster_phrases(materialize(phrases), topics, seed), ["component"])
+
+
+def _variant_edges(notes: DataFrame) -> DataFrame:
+    """An edge from each note ``a`` to the note ``b`` that its words vote for, which may be itself.
+
+    A word votes for its commonest note, with the share of its uses that are repeats of that note. The words
+    of a remark that is added to many phrases thus weigh little, and a note written once attracts nothing.
+    """
+    uses = notes.select("node", "items", F.explode("terms").alias("term"))
+    ballots = uses.groupBy("term").agg(
+        commonest(F.col("node"), F.col("items")).alias("b"), ((F.max("items") - 1) / F.sum("items")).alias("vote")
+    )
+    return (
+        lookup(uses, ballots.where(F.col("vote") > 0), ["term"], "inner")
+        .groupBy(F.col("node").alias("a"), "b")
+        .agg(F.round(F.sum("vote"), 9).alias("votes"))
+        .groupBy("a")
+        .agg(commonest(F.col("b"), F.col("votes")).alias("b"))
+    )
+
+
+def _cluster_phrases(phrases: DataFrame, topics: int, seed: int) -> DataFrame:
+    """K-means on TF-IDF directions, as notes are too short for a mixture model. Hashing spares a vocabulary."""
+    counted = HashingTF(numFeatures=HASH_BUCKETS, inputCol="terms", outputCol="counts").transform(phrases)
     weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
     directions = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    points = directions.select(*notes.columns, "features")
-    return with_clusters(points, ["note"], topics, seed, weightCol="items").drop("features")
+    points = directions.select("component", "items", "features")
+    return with_clusters(points, ["component"], topics, seed, weightCol="items").select("component", "cluster")
 
 
 def _telling_terms(notes: DataFrame, limit: int) -> DataFrame:
@@ -61,6 +91,11 @@ def _telling_terms(notes: DataFrame, limit: int) -> DataFrame:
     uses = notes.withColumn("term", F.explode("terms")).groupBy("cluster", "term").agg(*sums("items"))
     own_share = F.col("items") / F.sum("items").over(Window.partitionBy("term"))
     scored = uses.withColumn("score", F.col("items") * own_share)
-    best = top_rows(scored, [F.desc("score"), F.asc("term")], limit, by=["cluster"])
     in_order = F.sort_array(F.collect_list(F.struct("position", "term")))["term"]
-    return best.groupBy("cluster").agg(in_order.alias("top_terms"))
+    return (
+        top_rows(scored, [F.desc("score"), F.asc("term")], limit, by=["cluster"])
+        .withColumn("best", F.max("score").over(Window.partitionBy("cluster")))
+        .where(F.col("score") >= TELLING_SHARE * F.col("best"))
+        .groupBy("cluster")
+        .agg(in_order.alias("top_terms"))
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from wastelens.scratch import materialize
+from wastelens.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.wastelens.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -53,7 +54,7 @@ def _value_bytes(field: StructField) -> Column:
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Shuffle join in which each hot key, null included, is cut into one slice per shuffle partition."""
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
     hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
     is_hot = key_hash.isin(hot_hashes)

@@ -29,6 +29,12 @@ def latest_updates(updates: DataFrame, by: Sequence[str] = ("id",)) -> DataFrame
     return top_rows(updates.where(F.col("id").isNotNull()), newest_first, 1, by).drop("position")
 
 
+def newer_than(winners: DataFrame, merged: DataFrame) -> DataFrame:
+    """The winning updates that also beat every update of their item that was ``merged`` before."""
+    newest = merged.groupBy("id").agg(F.max(recency()).alias("newest"))
+    return winners.join(newest, "id", "left").where(F.isnull("newest") | (recency() > F.col("newest"))).drop("newest")
+
+
 def stated_items(winners: DataFrame) -> DataFrame:
     """The raw rows that the winning updates bring in."""
     return winners.where(~F.col("withdrawn")).select(*RAW_COLUMNS)

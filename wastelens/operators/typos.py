@@ -8,6 +8,8 @@ texts by what is left of them after one deletion.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wastelens.session import shuffle_partitions
+
 WHOLE_TEXT = 0
 
 
@@ -19,7 +21,9 @@ def deletions(texts: DataFrame, column: str) -> DataFrame:
     """
     text, place = F.col(column), F.col("place")
     left_over = F.concat(F.left(text, place - 1), F.substr(text, place + 1))
-    places = texts.withColumn("place", F.explode(F.sequence(F.lit(WHOLE_TEXT), F.length(text))))
+    # Rows multiply by the length of their text, which Spark cannot foresee when it sizes partitions.
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), column)
+    places = spread.withColumn("place", F.explode(F.sequence(F.lit(WHOLE_TEXT), F.length(text))))
     return places.withColumn("remainder", F.unhex(F.md5(left_over)))
 
 

@@ -3,18 +3,20 @@
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from wastelens.functions.dates import is_one_of
 from wastelens.operators import merge
 from wastelens.operators.cleaning import clean_items
+from wastelens.plans.land import read_landed_items
 from wastelens.plans.load import attach_warehouse
 from wastelens.plans.lock import sole_writer
-from wastelens.schemas import DAY, RAW_SCHEMA
+from wastelens.plans.raw_table import RawTable
+from wastelens.schemas import DAY
 from wastelens.scratch import materialize
+from wastelens.sources import storage
 from wastelens.sources.catalog import DayTable
 from wastelens.sources.lake import DEFAULT_TABLE, Lake, write_folder
-from wastelens.sources.versions import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -26,34 +28,47 @@ class CorrectionReport:
     touched_days: list[dt.date | None]
 
 
-def raw_versions(spark: SparkSession, lake: Lake, table: str = DEFAULT_TABLE) -> VersionedTable:
-    """The raw table that takes corrections. Every merge adds a version."""
-    return VersionedTable(spark, lake.raw(f"{table}_versions"), RAW_SCHEMA)
-
-
 def apply_corrections(
-    updates: DataFrame, lake: Lake, table: str = DEFAULT_TABLE, update_warehouse: bool = False
+    updates: DataFrame, lake: Lake, table: str = DEFAULT_TABLE, update_warehouse: bool = False, compact: bool = False
 ) -> CorrectionReport:
-    """Merge updates into the newest raw version and store the outcome as the next one.
+    """Merge updates into the ``RawTable``, which gains a version. With ``compact`` that is written in full.
 
-    The latest update of an id wins, and updates without an id go to the quarantine. The new version is
-    written last, so a run that stops earlier is repeated in full, warehouse days included.
+    The latest update of an id wins, also across calls, and updates without an id go to the quarantine. The
+    version is added after the warehouse is updated, so a run that stops earlier is repeated in full.
     """
     spark = updates.sparkSession
-    versions = raw_versions(spark, lake, table)
+    raw = RawTable(spark, lake, table)
     with sole_writer(spark, lake, table):
-        stored = versions.read()
-        version = versions.next()
-        winners = materialize(merge.latest_updates(updates))
-        quarantine = f"{lake.quarantine(table, 'without_id')}/version={version}"
+        winners = raw.effective(updates)
+        quarantine = f"{lake.quarantine(table, 'without_id')}/version={raw.latest() + 1}"
         set_aside = write_folder(merge.without_id(updates), quarantine, replace="everything")
         days = []
         if update_warehouse:
-            days = rewrite_touched_days(attach_warehouse(spark, lake, table), stored, winners)
-        versions.write(merge.merge_updates(stored, winners), version)
+            winners = materialize(winners)
+            days = rewrite_touched_days(attach_warehouse(spark, lake, table), raw.read(), winners)
+        version = raw.add(winners)
+        if compact:
+            raw.compact()
     return CorrectionReport(version, set_aside, days)
 
 
+def correct_landed(
+    updates: DataFrame, lake: Lake, table: str = DEFAULT_TABLE, compact: bool = False
+) -> CorrectionReport:
+    """``apply_corrections`` for a warehouse table that was loaded from the landed items.
+
+    The first call after a full load starts the ``RawTable`` afresh from those items. It leaves a mark among
+    the warehouse's files, which the next full load replaces along with them.
+    """
+    spark = updates.sparkSession
+    mark = f"{attach_warehouse(spark, lake, table).folder}/_TAKES_CORRECTIONS"
+    with sole_writer(spark, lake, table):
+        if not storage.exists(spark, mark):
+            RawTable(spark, lake, table).start(read_landed_items(spark, lake, table))
+            storage.write_text(spark, mark, "")
+    return apply_corrections(updates, lake, table, update_warehouse=True, compact=compact)
+
+
 def rewrite_touched_days(warehouse: DayTable, stored: DataFrame, winners: DataFrame) -> list[dt.date | None]:
     """Update a warehouse table that was loaded from ``stored``, and return the days that this touched.
 
@@ -62,6 +77,7 @@ def rewrite_touched_days(warehouse: DayTable, stored: DataFrame, winners: DataFr
     """
     changed = merge.superseded_items(stored, winners).unionByName(merge.stated_items(winners))
     days = [row[DAY] for row in clean_items(changed).select(DAY).distinct().collect()]
-    rebuilt = clean_items(merge.merge_updates(stored, winners)).where(is_one_of(DAY, days))
-    warehouse.replace_partitions(rebuilt, [[day] for day in days])
+    if days:
+        merged = clean_items(merge.merge_updates(stored, winners), drop=()).select(warehouse.read().columns)
+        warehouse.replace_partitions(merged.where(is_one_of(DAY, days)), [[day] for day in days])
     return days

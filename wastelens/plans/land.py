@@ -4,6 +4,7 @@ Nothing is lost on the way. What cannot be landed goes to the lake's quarantine,
 files and under ``malformed`` for single records.
 """
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
+from wastelens.functions.dates import moment
 from wastelens.schemas import ARCHIVE_SCHEMA, FILE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from wastelens.sources import sheets as csv
+from wastelens.sources import storage
 from wastelens.sources.archives import SHEET_KEY, unpack_archives
 from wastelens.sources.files import literal_path, read_sheet_files
 from wastelens.sources.lake import DEFAULT_TABLE, Lake, write_folder
@@ -103,14 +106,24 @@ def convert_csv_file(spark: SparkSession, path: str, lake: Lake) -> str:
     return lake.raw(name)
 
 
+def expiry_record(lake: Lake, name: str) -> str:
+    """The file that holds the moment up to which received sheets have expired."""
+    return f"{lake.raw(name)}/_EXPIRED_THROUGH"
+
+
 def read_landed_items(spark: SparkSession, lake: Lake, name: str = DEFAULT_TABLE) -> DataFrame:
-    """The raw items, wherever they came from."""
-    return spark.read.schema(RAW_SCHEMA).parquet(literal_path(lake.raw(name))).select(*RAW_COLUMNS)
+    """The raw items that have not expired, wherever they came from."""
+    return read_landed_sheets(spark, lake, name).select(*RAW_COLUMNS)
 
 
 def read_landed_sheets(spark: SparkSession, lake: Lake, name: str = DEFAULT_TABLE) -> DataFrame:
-    """The raw items that came from sheets, with the file and the time of their delivery."""
-    return spark.read.schema(LANDED_SHEET_SCHEMA).parquet(literal_path(lake.raw(name)))
+    """The raw items of the sheets that have not expired, with the file and the time of their delivery."""
+    rows = spark.read.schema(LANDED_SHEET_SCHEMA).parquet(literal_path(lake.raw(name)))
+    record = expiry_record(lake, name)
+    if not storage.exists(spark, record):
+        return rows
+    cutoff = moment(dt.datetime.fromisoformat(storage.read_text(spark, record)))
+    return rows.where((F.col(RECEIVED_DAY) >= F.to_date(cutoff)) & (F.col("received_at") > cutoff))
 
 
 def read_landed_archives(spark: SparkSession, lake: Lake, name: str = DEFAULT_TABLE) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import contextlib
 import threading
-import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -26,20 +25,18 @@ def sole_writer(spark: SparkSession, lake: Lake, table: str, lease: float = LEAS
     counting after ``lease`` seconds.
     """
     folder = lake.state(table, "claims")
-    own = uuid.uuid4().hex
-    claim = f"{folder}/{own}"
     finished = threading.Event()
 
-    def renew() -> None:
+    def renew(claim: str) -> None:
         while not finished.wait(lease / 4):
-            storage.write_text(spark, claim, "")
+            storage.write_text(spark, f"{folder}/{claim}", "")
 
-    with storage.transient_file(spark, claim):
+    with storage.transient_file(spark, folder) as own:
         claims = storage.list_folder(spark, folder)
         now = claims.pop(own)
         if any(now - renewed < lease for renewed in claims.values()):
             raise TableBusyError(f"Another run holds {table}; its claim is in {folder}")
-        renewal = threading.Thread(target=renew, daemon=True)
+        renewal = threading.Thread(target=renew, args=[own], daemon=True)
         renewal.start()
         try:
             yield

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from wastelens.functions.dates import is_one_of
 from wastelens.functions.measures import price
 from wastelens.plans import land, load, retention
-from wastelens.plans.corrections import apply_corrections, raw_versions
+from wastelens.plans.corrections import apply_corrections
 from wastelens.plans.process import append_processed, read_processed
 from wastelens.plans.product_totals import OPENING_VERSION, ProductTotals
+from wastelens.plans.raw_table import RawTable
 from wastelens.plans.refresh import refresh
-from wastelens.plans.sandbox import loaded_lake, processed_lake
+from wastelens.plans.sandbox import loaded_lake, processed_lake, warehouse_lake
 from wastelens.plans.star import StarModel
 from wastelens.quality.duplicates import diff_versions
 from wastelens.schemas import DAY, RAW_COLUMNS
@@ -66,20 +67,20 @@ def external_table_live_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_raw_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new, corrected and withdrawn items into the stored raw table; all its rows afterwards."""
-    return raw_versions(spark, _corrected_lake(spark, data_dir)).read()
+    return _corrected_table(spark, data_dir, compact=True).read()
 
 
 def raw_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that the updates added, removed or changed, found by comparing the two stored versions."""
-    versions = raw_versions(spark, _corrected_lake(spark, data_dir))
-    newest = versions.latest()
-    return diff_versions(versions.read(newest - 1), versions.read(newest))
+    raw = _corrected_table(spark, data_dir, compact=False)
+    newest = raw.latest()
+    return diff_versions(*raw.touched_between(newest - 1, newest))
 
 
 def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite only the warehouse days that the updates touch; each day's items before and after."""
-    lake = loaded_lake(spark, data_dir)
-    raw_versions(spark, lake).write(raw_items(spark, data_dir))
+    lake = warehouse_lake(spark, data_dir)
+    RawTable(spark, lake).start(raw_items(spark, data_dir))
     warehouse = load.warehouse_table(spark, lake)
     before = materialize(warehouse.read().groupBy(DAY).agg(F.count("*").alias("items_before")))
     report = apply_corrections(item_updates(spark, data_dir), lake, update_warehouse=True)
@@ -133,11 +134,12 @@ def dashboard_star_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.read()
 
 
-def _corrected_lake(spark: SparkSession, data_dir: str) -> Lake:
+def _corrected_table(spark: SparkSession, data_dir: str, compact: bool) -> RawTable:
     lake = Lake.scratch(spark)
-    raw_versions(spark, lake).write(raw_items(spark, data_dir))
-    apply_corrections(item_updates(spark, data_dir), lake)
-    return lake
+    raw = RawTable(spark, lake)
+    raw.start(raw_items(spark, data_dir))
+    apply_corrections(item_updates(spark, data_dir), lake, compact=compact)
+    return raw
 
 
 def _side_by_side(before: DataFrame, after: DataFrame, key: str) -> DataFrame:

@@ -6,30 +6,28 @@ from dataclasses import dataclass
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from wastelens.plans.land import LANDED_SHEET_SCHEMA, RECEIVED_DAY, SHEET_PARTITIONS
+from wastelens.functions.dates import moment
+from wastelens.plans import land
 from wastelens.plans.lock import sole_writer
 from wastelens.scratch import materialize
+from wastelens.sources import storage
 from wastelens.sources.catalog import DayTable
-from wastelens.sources.lake import DEFAULT_TABLE, Lake
+from wastelens.sources.lake import DEFAULT_TABLE, Lake, ScratchLake
 
 RETENTION_DAYS = 30
 
 
 @dataclass(frozen=True)
 class RetentionReport:
-    """What one run of the retention took out of the lake."""
+    """The rows that one run took out of the lake. No job reads the days of receipt before ``first_kept_day``."""
 
     expired_rows: int
-
-
-def _moment(moment: dt.datetime) -> Column:
-    """The moment as a literal without a zone; ``lit`` alone would apply the machine's."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    first_kept_day: dt.date
 
 
 def age_in_days(received_at: Column, now: dt.datetime) -> Column:
     """The number of whole 24-hour periods from a delivery to ``now``."""
-    return F.extract(F.lit("day"), _moment(now) - received_at)
+    return F.extract(F.lit("day"), moment(now) - received_at)
 
 
 def expire_deliveries(
@@ -37,19 +35,22 @@ def expire_deliveries(
 ) -> RetentionReport:
     """Take the sheets received ``keep_days`` or more before ``now`` out of ``raw/<name>``.
 
-    Only the days of receipt that hold such a sheet are rewritten, and younger days are not even read. The
-    dates inside the records play no role.
+    Younger days of receipt are not even read, and the dates inside the records play no role. In a lake that
+    this run made, the old days are rewritten without the expired sheets. Any other lake holds files of
+    earlier runs, which a mistyped ``now`` must not destroy: there the expiry is put on record, every reader
+    skips those sheets from then on, and freeing the space is left to the lifecycle rule of the storage.
     """
     if keep_days < 1:
         raise ValueError(f"keep_days must be at least 1, not {keep_days}")
-    cutoff = _moment(now - dt.timedelta(days=keep_days))
-    expired = F.col("received_at") <= cutoff
+    cutoff = now - dt.timedelta(days=keep_days)
+    expired = F.col("received_at") <= moment(cutoff)
     with sole_writer(spark, lake, name):
-        landed = DayTable(spark, lake, f"{name}_landed", lake.raw(name), SHEET_PARTITIONS)
-        landed.register(LANDED_SHEET_SCHEMA)
-        old_days = landed.read().where(F.col(RECEIVED_DAY) <= F.to_date(cutoff))
-        stale = old_days.where(expired).groupBy(F.struct(*SHEET_PARTITIONS).alias("partition")).count().collect()
-        if stale:
-            survivors = materialize(old_days.where(~expired))
-            landed.replace_partitions(survivors, [row["partition"] for row in stale])
-    return RetentionReport(sum(row["count"] for row in stale))
+        old_days = land.read_landed_sheets(spark, lake, name).where(F.col(land.RECEIVED_DAY) <= cutoff.date())
+        stale = dict(old_days.where(expired).groupBy(F.struct(*land.SHEET_PARTITIONS)).count().collect())
+        if stale and isinstance(lake, ScratchLake):
+            landed = DayTable(spark, lake, f"{name}_landed", lake.raw(name), land.SHEET_PARTITIONS)
+            landed.register(land.LANDED_SHEET_SCHEMA)
+            landed.replace_partitions(materialize(old_days.where(~expired)), stale)
+        elif stale:
+            storage.write_text(spark, land.expiry_record(lake, name), cutoff.isoformat())
+    return RetentionReport(sum(stale.values()), cutoff.date())

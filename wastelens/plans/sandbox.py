@@ -2,10 +2,10 @@
 
 from pyspark.sql import SparkSession
 
-from wastelens.plans.load import load_warehouse
+from wastelens.plans.load import load_warehouse, warehouse_table
 from wastelens.plans.process import process_raw
 from wastelens.sources.lake import Lake
-from wastelens.sources.tables import table_path
+from wastelens.sources.tables import processed_items, table_path
 
 
 def processed_lake(spark: SparkSession, data_dir: str) -> Lake:
@@ -20,3 +20,10 @@ def loaded_lake(spark: SparkSession, data_dir: str) -> Lake:
     lake = processed_lake(spark, data_dir)
     load_warehouse(spark, lake)
     return lake
+
+
+def warehouse_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """A scratch lake with the same warehouse table alone, which saves writing the items twice."""
+    lake = Lake.scratch(spark)
+    warehouse_table(spark, lake).replace_all(processed_items(spark, data_dir))
+    return lake

@@ -1,10 +1,10 @@
 """How the dates are written, which rows the date check costs, and whether that bends the results."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wastelens.functions.dates import day_status, is_day, repair_day
-from wastelens.functions.measures import percent, sums
+from wastelens.functions.measures import item_count, percent, sums
 from wastelens.functions.text import shape
 from wastelens.operators import cleaning
 from wastelens.operators.ranking import grand_total
@@ -71,3 +71,16 @@ def bias_by_food_type(raw: DataFrame) -> DataFrame:
             "kept_percent": percent(kept_items, grand_total(counts, "kept_items")),
         }
     )
+
+
+def year_slips(items: DataFrame, min_ratio: int = 20) -> DataFrame:
+    """The collection days whose year is probably mistyped, each with the ``likely_day`` that was meant.
+
+    Such a day passes every check, and then adds a stray partition and stretches each chart. It is given away
+    by the same day of another year having ``min_ratio`` times its items.
+    """
+    daily = items.dropna(subset=[DAY]).groupBy(DAY).agg(item_count())
+    busiest_first = Window.partitionBy(F.month(DAY), F.dayofmonth(DAY)).orderBy(F.desc("items"), F.desc(DAY))
+    return daily.withColumns(
+        {"likely_day": F.first(DAY).over(busiest_first), "likely_day_items": F.first("items").over(busiest_first)}
+    ).where(F.col("likely_day_items") >= min_ratio * F.col("items"))

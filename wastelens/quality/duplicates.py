@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wastelens.functions.comparison import differing_columns, fingerprint
+from wastelens.functions.comparison import differing_columns
+from wastelens.functions.measures import sums
 from wastelens.operators.lookup import lookup
 
 
@@ -35,21 +36,20 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
 def diff_versions(old: DataFrame, new: DataFrame) -> DataFrame:
     """The ids whose rows differ between two versions of a table, in content or in number.
 
-    Rows are first compared by fingerprint, so that whole rows are shuffled only for the ids that changed.
+    Every distinct row is shuffled, so leave out the items that are known to be the same.
     """
-    content = _content_columns(old)
-    both = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
-    both = both.where(F.isnotnull("id"))
-    balances = both.groupBy("id", fingerprint(content)).agg(F.sum("sign").alias("balance"))
-    changed_ids = balances.where(F.col("balance") != 0).select("id").distinct()
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     compared = (
-        lookup(both, changed_ids, ["id"], "left_semi")
+        both.where(F.isnotnull("id"))
+        .groupBy(*old.columns)
+        .agg(F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows"))
         .groupBy("id")
         .agg(
-            F.count_if(F.col("sign") < 0).alias("old_rows"),
-            F.count_if(F.col("sign") > 0).alias("new_rows"),
-            differing_columns(content).alias("columns"),
+            F.some(F.col("old_rows") != F.col("new_rows")).alias("differs"),
+            differing_columns(_content_columns(old)).alias("columns"),
+            *sums("old_rows", "new_rows"),
         )
+        .where("differs")
     )
     change = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
     return compared.select(

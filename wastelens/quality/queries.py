@@ -6,6 +6,9 @@ from wastelens.operators.cleaning import date_check_counts
 from wastelens.plans.process import read_processed
 from wastelens.plans.sandbox import processed_lake
 from wastelens.quality import columns, dates, deliveries, duplicates
+from wastelens.quality.archives import audit_archives
+from wastelens.quality.labels import type_conflicts
+from wastelens.quality.positions import misplaced_items
 from wastelens.quality.prices import price_outliers
 from wastelens.quality.sampling import sample_by_food_type
 from wastelens.schemas import DATE_COLUMNS
@@ -46,6 +49,11 @@ def date_check_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates.bias_by_food_type(raw_items(spark, data_dir))
 
 
+def mistyped_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collection days whose year is probably wrong, with the day that was meant."""
+    return dates.year_slips(processed_items(spark, data_dir))
+
+
 def schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The types in the stored raw and processed files, set against the declared schema."""
     raw = spark.read.parquet(table_path(data_dir, "waste_raw"))
@@ -79,6 +87,16 @@ def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_outliers(processed_items(spark, data_dir, keep_id=True))
 
 
+def position_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items whose position is missing, swapped or otherwise wrong, with the one they should have."""
+    return misplaced_items(raw_items(spark, data_dir))
+
+
+def label_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label types that contradict the wording beside the date, and how often."""
+    return type_conflicts(raw_items(spark, data_dir))
+
+
 def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of a hundred raw items from each kind of food."""
     return sample_by_food_type(raw_items(spark, data_dir))
@@ -102,3 +120,8 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_to_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file, its lines refused, skipped, malformed, removed and loaded."""
     return deliveries.account_for_lines(delivered_sheets(spark, data_dir))
+
+
+def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each downloaded archive, whether it is readable, what it holds and which earlier one it repeats."""
+    return audit_archives(read_table(spark, data_dir, "source_archives"))

@@ -1,39 +1,63 @@
 """A repeatable random sample, for checking records against their photos."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wastelens.functions.comparison import fingerprint
 from wastelens.operators.cleaning import title_case_categories
+from wastelens.operators.lookup import lookup
 from wastelens.operators.ranking import top_rows
 from wastelens.quality.duplicates import collapse_copies
 
+BUCKETS = 2**13
+
 _SHOWN = ("id", "image_id", "food_type")
 _MANTISSA_BITS = 53
 
 
-def sample_by_food_type(raw: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
+def sample_by_food_type(raw: DataFrame, size: int = 100, seed: int = 0, buckets: int = BUCKETS) -> DataFrame:
     """Draw ``size`` items without replacement from each kind of food, or all if it has fewer.
 
-    Every row waits a random time and the first to arrive are drawn. The times are hashed from the seed and
-    the row, so the sample depends neither on the order of storage nor on retried tasks. Copies of a row are
-    separate candidates, but only the earliest ``size`` of them can win, and those times follow directly from
-    the gaps between ordered exponential draws. ``weight`` is the number of items that a drawn one stands for.
+    ``weight`` is the number of items that a drawn one stands for. Each kind's rows are hashed into buckets,
+    and a first draw, on the buckets' counts, settles how many rows each gives. So only the rows of at most
+    ``size`` buckets are ever shuffled, and still every row is equally likely.
     """
-    candidates = title_case_categories(raw.select(*_SHOWN))
-    copies = collapse_copies(candidates)
-    numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
-    gap = -F.log(_uniform(seed)) / (F.col("copies") - F.col("copy") + 1)
-    arrivals = numbered.withColumn("arrival", F.sum(gap).over(Window.partitionBy(*_SHOWN).orderBy("copy")))
-    order = [F.col(name) for name in ("arrival", "id", "image_id")]
-    drawn = top_rows(arrivals, order, size, by=["food_type"])
-    strata = candidates.groupBy(F.col("food_type").alias("stratum")).agg(F.count("*").alias("stratum_rows"))
-    return drawn.join(strata, F.col("food_type").eqNullSafe(F.col("stratum"))).select(
-        *_SHOWN, "stratum_rows", (F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))).alias("weight")
+    bucket = F.struct("food_type", F.pmod(fingerprint(_SHOWN), buckets).alias("number"))
+    candidates = title_case_categories(raw.select(*_SHOWN)).withColumn("bucket", bucket)
+    counts = collapse_copies(candidates.select("bucket.*"))
+    counts = counts.withColumn("stratum_rows", F.sum("copies").over(Window.partitionBy("food_type")))
+    quotas = (
+        _draw(counts, ["food_type", "number"], "food_type", size, seed)
+        .groupBy(F.struct("food_type", "number").alias("bucket"), "stratum_rows")
+        .agg(F.count("*").alias("quota"))
     )
+    chosen = collapse_copies(lookup(candidates, quotas, ["bucket"], "inner"))
+    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
+    return (
+        _draw(chosen, _SHOWN, "bucket", size, seed)
+        .where(F.col("position") <= F.col("quota"))
+        .select(*_SHOWN, "stratum_rows", weight.alias("weight"))
+    )
+
+
+def _draw(counts: DataFrame, key: Sequence[str], group: str, size: int, seed: int) -> DataFrame:
+    """Draw up to ``size`` times from each ``group``, where a row stands for ``copies`` separate candidates.
+
+    Every candidate waits a random time and the first to arrive are drawn. The times are hashed from the seed
+    and the ``key``, so they depend neither on the order of storage nor on retried tasks. Only the earliest
+    copies of a row can win, and their times follow directly from the gaps between ordered exponential draws.
+    """
+
+    def gap_before(copy: Column) -> Column:
+        hashed = F.xxhash64(F.lit(seed), fingerprint(key), copy.cast("long"))
+        uniform = (F.shiftrightunsigned(hashed, 64 - _MANTISSA_BITS) + 1) / 2.0**_MANTISSA_BITS
+        return -F.log(uniform) / (F.col("copies") - copy + 1)
 
+    def earliest(rows: DataFrame, arrival: Column) -> DataFrame:
+        return top_rows(rows.withColumn("arrival", arrival), [F.col(n) for n in ("arrival", *key)], size, [group])
 
-def _uniform(seed: int) -> Column:
-    """A number in (0, 1] that depends only on the seed, the row and the number of the copy."""
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), fingerprint(_SHOWN), "copy"), 64 - _MANTISSA_BITS)
-    return (bits + 1) / 2.0**_MANTISSA_BITS
+    contenders = earliest(counts, gap_before(F.lit(1)))
+    copies = contenders.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
+    return earliest(copies, F.sum(gap_before(F.col("copy"))).over(Window.partitionBy(group, *key).orderBy("copy")))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wastelens.functions.dates import month_start
 from wastelens.functions.measures import commonest, early_count, item_count, percent, price, sums, total_value
+from wastelens.operators.cube import cube_with_distinct
 from wastelens.operators.ranking import with_percent
 from wastelens.schemas import DAY, DAYS_LEFT
 
@@ -60,7 +61,7 @@ def filter_totals(items: DataFrame) -> DataFrame:
     """Totals for every combination of month, kind of retailer, kind of food and label type.
 
     ``unfiltered`` has a bit for each filter that is switched off (8, 4, 2 and 1 in that order), which tells
-    "all" from a real null. Items are first added up per retailer, so only those sums are multiplied by 16.
+    "all" from a real null. ``retailers`` is exact.
     """
     per_retailer = (
         items.withColumn("month_start", month_start(F.col(DAY)))
@@ -68,11 +69,7 @@ def filter_totals(items: DataFrame) -> DataFrame:
         .agg(item_count(), early_count(), total_value())
     )
     return (
-        per_retailer.cube(*FILTERS)
-        .agg(
-            F.grouping_id().cast("int").alias("unfiltered"),
-            F.count_distinct("retailer_detail").alias("retailers"),
-            *sums("items", "early_items", "total_value"),
-        )
+        cube_with_distinct(per_retailer, FILTERS, "retailer_detail")
+        .withColumnsRenamed({"grouping_id": "unfiltered", "members": "retailers"})
         .select("unfiltered", *FILTERS, "items", "early_items", "retailers", "total_value")
     )

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from wastelens.plans.load import read_warehouse
-from wastelens.plans.sandbox import loaded_lake
+from wastelens.plans.sandbox import warehouse_lake
 from wastelens.reports import emissions, headlines, places, products, retailers, spread, timing, trends
 from wastelens.sources.lake import Lake, store
 from wastelens.sources.tables import processed_items, read_table
@@ -13,7 +13,7 @@ from wastelens.sources.tables import processed_items, read_table
 
 def dashboard_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures, taken from a freshly loaded warehouse table."""
-    return headlines.findings(read_warehouse(spark, loaded_lake(spark, data_dir)))
+    return headlines.findings(read_warehouse(spark, warehouse_lake(spark, data_dir)))
 
 
 def waste_share_by_food_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def warehouse_day_range(
     last_day: dt.date = dt.date(2024, 3, 3),
 ) -> DataFrame:
     """Totals per day and kind of food, read from the warehouse partitions of the chosen days only."""
-    return trends.totals_between(read_warehouse(spark, loaded_lake(spark, data_dir)), first_day, last_day)
+    return trends.totals_between(read_warehouse(spark, warehouse_lake(spark, data_dir)), first_day, last_day)
 
 
 def daily_waste_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,10 +29,10 @@ class Lake:
     raw_folder: str = "raw"
     processed_folder: str = "processed"
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
+    @staticmethod
+    def scratch(spark: SparkSession) -> "ScratchLake":
         """An empty lake of its own in the session's shared folder."""
-        return cls(new_folder(spark, "lake"), database=f"wastelens_{uuid.uuid4().hex}")
+        return ScratchLake(new_folder(spark, "lake"), database=f"wastelens_{uuid.uuid4().hex}")
 
     def raw(self, name: str) -> str:
         """Items as they were delivered."""
@@ -68,6 +68,10 @@ class Lake:
         return "/".join((self.root.rstrip("/"), *names))
 
 
+class ScratchLake(Lake):
+    """A lake that ``Lake.scratch`` made, so that every file in it comes from the present run."""
+
+
 def cluster_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together ahead of a partitioned write.
 

@@ -1,6 +1,7 @@
 """Small bookkeeping files beside the data, on whatever file system holds it."""
 
 import contextlib
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -43,11 +44,12 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 @contextlib.contextmanager
-def transient_file(spark: SparkSession, path: str) -> Iterator[None]:
-    """Make a new, empty file that lasts as long as the ``with`` block. Fails if the path is taken."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+def transient_file(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Make a new, empty file in ``folder`` that lasts as long as the ``with`` block, and give its name."""
+    name = uuid.uuid4().hex
+    file_system, own_file = _locate(spark, f"{folder}/{name}")
+    file_system.create(own_file, False).close()
     try:
-        yield
+        yield name
     finally:
-        file_system.delete(location, False)
+        file_system.delete(own_file, False)

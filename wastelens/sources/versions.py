@@ -1,5 +1,7 @@
 """A table that is replaced by writing its next version, while earlier versions stay readable."""
 
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +25,12 @@ class VersionedTable:
     folder: str
     schema: StructType | str
 
-    def latest(self) -> int | None:
-        """The number of the newest complete version."""
+    def latest(self, up_to: float = math.inf) -> int | None:
+        """The number of the newest complete version, or of the newest one not above ``up_to``."""
         names = storage.list_folder(self.spark, self.folder)
         started = (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-        return next((version for version in sorted(started, reverse=True) if self.has(version)), None)
+        newest_first = sorted((version for version in started if version <= up_to), reverse=True)
+        return next(filter(self.has, newest_first), None)
 
     def next(self) -> int:
         """The number that the next version gets."""
@@ -36,7 +39,7 @@ class VersionedTable:
 
     def has(self, version: int) -> bool:
         """Whether the version was written to its end."""
-        return storage.exists(self.spark, f"{self._path(version)}/{_COMPLETE}")
+        return storage.exists(self.spark, f"{self.path(version)}/{_COMPLETE}")
 
     def read(self, version: int | None = None) -> DataFrame:
         """One version, by default the newest. A table without any version has no rows."""
@@ -44,8 +47,11 @@ class VersionedTable:
             version = self.latest()
         elif not self.has(version):
             raise LookupError(f"{self.folder} has no complete version {version}")
-        paths = [] if version is None else [self._path(version)]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.read_together([] if version is None else [version])
+
+    def read_together(self, versions: Iterable[int]) -> DataFrame:
+        """The rows of several complete versions, in one scan."""
+        return self.spark.read.schema(self.schema).parquet(*map(self.path, versions))
 
     def write(self, rows: DataFrame, version: int | None = None) -> int:
         """Store ``rows`` as a version, by default the next, and return its number.
@@ -55,9 +61,10 @@ class VersionedTable:
         if version is None:
             version = self.next()
         if not self.has(version):
-            rows.write.parquet(self._path(version), mode="overwrite")
-            storage.write_text(self.spark, f"{self._path(version)}/{_COMPLETE}", "")
+            rows.write.parquet(self.path(version), mode="overwrite")
+            storage.write_text(self.spark, f"{self.path(version)}/{_COMPLETE}", "")
         return version
 
-    def _path(self, version: int) -> str:
+    def path(self, version: int) -> str:
+        """The folder of one version."""
         return f"{self.folder}/{_PREFIX}{version}"

@@ -38,14 +38,15 @@ def read_feed(
 def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
     """A stored table as a stream of several batches, to backfill a streaming job from history.
 
-    The table is read in place, unless it has too few files to make that many batches.
+    The table is read in place, unless it has too few files to make that many batches. Then it is copied
+    into shorter files, without a shuffle.
     """
     stored = spark.read.schema(schema).parquet(path)
-    files = len(stored.inputFiles())
-    if files < batches:
-        path, files = new_folder(spark, "replay"), batches
-        stored.repartition(files).write.parquet(path)
-    return read_feed(spark, path, schema, math.ceil(files / batches))
+    if len(stored.inputFiles()) < batches:
+        path = new_folder(spark, "replay")
+        stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / batches)).parquet(path)
+        stored = spark.read.schema(schema).parquet(path)
+    return read_feed(spark, path, schema, max(1, round(len(stored.inputFiles()) / batches)))
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
