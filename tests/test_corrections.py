@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, column, data_files, frame, item, update
+from tests.support import HEADER, assert_same_rows, column, data_files, frame, item, record, sheets, update
 from wastelens.operators.cleaning import clean_items
-from wastelens.plans.corrections import apply_corrections
+from wastelens.plans.corrections import OutdatedWarehouseError, apply_corrections, correct_landed
+from wastelens.plans.land import land
 from wastelens.plans.load import read_warehouse, warehouse_table
 from wastelens.plans.product_totals import ProductTotals
 from wastelens.plans.raw_table import RawTable
@@ -42,7 +43,8 @@ def test_the_latest_update_replaces_all_rows_of_its_id(spark, lake, compact):
 def test_a_version_that_was_cut_off_is_never_read_and_is_written_again(spark, lake):
     versions = RawTable(spark, lake)
     versions.start(frame(spark, [item(id=1)]))
-    frame(spark, [update(1, "2024-05-01", id=666)], UPDATE_SCHEMA).write.parquet(f"{versions.folder}/changes/version=1")
+    unfinished = frame(spark, [update(1, "2024-05-01", id=666)], UPDATE_SCHEMA)
+    unfinished.write.parquet(f"{versions.folder}/changes/version=1")
     assert column(versions.read(), "id") == [1]
     with pytest.raises(LookupError):
         versions.read(1)
@@ -108,6 +110,14 @@ def test_only_touched_days_are_rewritten_and_emptied_ones_go(spark, lake):
     assert touched[0] == {None, dt.date(23, 11, 14), *(dt.date(2024, 3, day) for day in (2, 3, 9))}
 
 
+def test_a_warehouse_with_items_that_are_no_longer_landed_takes_no_corrections(spark, lake):
+    warehouse_table(spark, lake).replace_all(clean_items(frame(spark, [item(id=1), item(id=2)])))
+    land(sheets(spark, {"a.csv": [HEADER, record(id=2)]}), lake)
+    with pytest.raises(OutdatedWarehouseError):
+        correct_landed(frame(spark, [update(1, "2024-05-01", id=2)], UPDATE_SCHEMA), lake)
+    assert read_warehouse(spark, lake).count() == 2
+
+
 def test_totals_follow_each_day_and_ignore_repeated_and_outdated_updates(spark, lake):
     totals = ProductTotals(spark, lake)
     late = "2024-02-01"

@@ -90,6 +90,12 @@ def test_records_with_line_breaks_survive_a_file_being_cut_into_many_splits(spar
     assert [row["line_text"] for row in lines.collect()] == records
 
 
+def test_a_quote_that_is_never_closed_spoils_only_its_own_line(spark, tmp_path):
+    records = [HEADER, record(label_explanation="a\nb"), '7,"cut sh', record(id=8), record(id=9)]
+    (tmp_path / "cut.csv").write_text("\n".join(records))
+    assert column(read_csv_lines(spark, [str(tmp_path)]), "line_text") == sorted(records)
+
+
 def test_a_folder_of_files_lands_like_a_table_of_lines(spark, lake, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -101,8 +101,9 @@ def test_a_day_range_opens_no_file_of_another_day(spark, lake):
     assert column(totals, "items") == [1, 1]
 
 
-def test_a_hot_day_is_written_by_several_tasks_and_a_quiet_day_by_one(spark, lake, configure):
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_hot_day_is_written_by_several_tasks_and_a_quiet_day_by_one(spark, lake, configure, adaptive):
+    configure("spark.sql.adaptive.enabled", adaptive)
     offset = F.when(F.col("id") % 1000 == 0, 1).otherwise(0)
     rows = spark.range(0, 200_000, 1, 8).withColumn(DAY, F.date_add(F.lit(dt.date(2024, 3, 1)), offset))
     warehouse_table(spark, lake).replace_all(rows)

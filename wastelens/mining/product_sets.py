@@ -10,6 +10,7 @@ from wastelens.operators.lookup import lookup
 from wastelens.operators.reshape import local_table
 from wastelens.schemas import DAY
 from wastelens.scratch import materialize
+from wastelens.session import shuffle_partitions
 
 _HAUL = ("retailer_detail", DAY)
 _RESULT = "products array<string>, hauls bigint, support double, lift double"
@@ -22,32 +23,35 @@ def frequent_sets(items: DataFrame, min_hauls: int = 5, one_in: int = 200) -> Da
     is rare on its own is in no frequent set, so the long tail is removed before a haul is gathered into a
     list. That bounds even the largest retailer's list by the number of frequent products.
     """
+    tasks = shuffle_partitions(items.sparkSession)
     entries = materialize(items.select(*_HAUL, "food_detail").dropna().distinct())
     all_hauls = entries.select(*_HAUL).distinct().count()
     needed = max(min_hauls, math.ceil(all_hauls / one_in))
-    singles = entries.groupBy("food_detail").agg(F.count("*").alias("own_hauls"))
-    singles = materialize(singles.where(F.col("own_hauls") >= needed))
+    singles = entries.groupBy("food_detail").count().where(F.col("count") >= needed)
+    # A product carries its own support through the mining, so that the lift takes no further join.
+    product = F.struct("food_detail", (F.col("count") / all_hauls).alias("support"))
     hauls = materialize(
-        lookup(entries, singles, ["food_detail"], "left_semi")
+        lookup(entries, singles, ["food_detail"], "inner")
+        .repartition(tasks, *_HAUL)
         .groupBy(*_HAUL)
-        .agg(F.collect_list("food_detail").alias("products"))
-        .where(F.size("products") > 1)
-        .select("products")
+        .agg(F.collect_list(product).alias("items"))
+        .where(F.size("items") > 1)
+        .select("items")
     )
     mixed_hauls = hauls.count()
     if mixed_hauls < needed:
         return local_table(items.sparkSession, [], _RESULT)
     # FP-growth takes a share and rounds the count up; the half keeps rounding errors from moving it.
-    miner = FPGrowth(
-        itemsCol="products",
-        minSupport=(needed - 0.5) / mixed_hauls,
-        numPartitions=items.sparkSession.sparkContext.defaultParallelism,
-    )
-    found = miner.fit(hauls).freqItemsets.where(F.size("items") > 1)
-    sets = materialize(found.select(F.sort_array("items").alias("products"), F.col("freq").alias("hauls")))
-    support = F.col("hauls") / all_hauls
+    miner = FPGrowth(minSupport=(needed - 0.5) / mixed_hauls, numPartitions=tasks)
+    support = F.col("freq") / all_hauls
+    by_chance = F.aggregate("items.support", F.lit(1.0), lambda so_far, own: so_far * own)
     return (
-        lookup(sets.withColumn("food_detail", F.explode("products")), singles, ["food_detail"])
-        .groupBy("products", "hauls")
-        .agg(support.alias("support"), (support / F.product(F.col("own_hauls") / all_hauls)).alias("lift"))
+        miner.fit(hauls)
+        .freqItemsets.where(F.size("items") > 1)
+        .select(
+            F.sort_array("items.food_detail").alias("products"),
+            F.col("freq").alias("hauls"),
+            support.alias("support"),
+            (support / by_chance).alias("lift"),
+        )
     )

@@ -41,8 +41,9 @@ def _stars(edges: DataFrame, edges_per_merge: int) -> DataFrame:
 
     links = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
     while True:
-        merged = links.hint("rebalance", "parent").mapInArrow(merge, "node bigint, parent bigint")
-        links = materialize(merged.distinct())
+        # Sorted, so that a task which is run again after a loss cuts the same chunks and gives the same edges.
+        shares = links.hint("rebalance", "parent").sortWithinPartitions("parent", "node")
+        links = materialize(shares.mapInArrow(merge, "node bigint, parent bigint").distinct())
         if _are_stars(links):
             return links
         links = _join_parents(materialize(_skip_parents(links)))

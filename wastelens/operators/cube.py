@@ -1,45 +1,31 @@
 """A cube with an exact distinct count, for members that are nearly as many as the rows."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wastelens.functions.measures import sums
+from wastelens.session import shuffle_partitions
 
 
 def cube_with_distinct(totals: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     """For every subset of ``keys``: its ``grouping_id``, its distinct ``members`` and the other columns' sums.
 
-    ``totals`` has one row per member and cell, so no member has more rows than the result has cells. A plain
-    cube would shuffle each of those rows once per subset. Here they are shuffled once, by member, and a member's
-    first row in each coarser cell is marked. Marks add up, so the cube runs over cells and not over members.
+    ``totals`` has one row per member and cell, so no member has more rows than the result has cells. Spark's
+    cube would copy each row for every subset and shuffle the copies. Here a member's rows are brought together
+    first, so its copies are merged where they arise and only the sums per cell are shuffled again.
     """
-    amounts = [name for name in totals.columns if name not in (*keys, member)]
-    marks = [f"_first_in_{grouping_id}" for grouping_id in range(2 ** len(keys))]
-    previous = F.col("_previous")
-    for order, subsets in _subsets_by_order(keys).items():
-        totals = totals.withColumn("_previous", F.lag(F.struct(*keys)).over(Window.partitionBy(member).orderBy(*order)))
-        firsts = {}
-        for grouping_id, subset in subsets.items():
-            is_first = previous.isNull()
-            for key in subset:
-                is_first |= ~previous[key].eqNullSafe(F.col(key))
-            firsts[marks[grouping_id]] = (is_first & F.isnotnull(member)).cast("int")
-        totals = totals.withColumns(firsts)
-    cells = totals.groupBy(*keys).agg(*sums(*amounts, *marks))
-    cube = cells.cube(*keys).agg(F.grouping_id().cast("int").alias("grouping_id"), *sums(*amounts, *marks))
-    return cube.select("grouping_id", *keys, F.get(F.array(*marks), "grouping_id").alias("members"), *amounts)
-
-
-def _subsets_by_order(keys: Sequence[str]) -> dict[tuple[str, ...], dict[int, list[str]]]:
-    """Few sort orders such that one starts with each subset. Four keys take six orders instead of sixteen."""
-    rotations = [(*keys[start:], *keys[:start]) for start in range(len(keys))]
-    served = defaultdict(dict)
-    for grouping_id in range(2 ** len(keys)):
-        subset = [key for key, bit in zip(keys, f"{grouping_id:0{len(keys)}b}", strict=True) if bit == "0"]
-        own_order = (*subset, *(key for key in keys if key not in subset))
-        order = next(order for order in (*rotations, own_order) if set(order[: len(subset)]) == set(subset))
-        served[order][grouping_id] = subset
-    return served
+    amounts = sums(*(name for name in totals.columns if name not in (*keys, member)))
+    in_subset = {
+        key: F.when(F.bit_get("grouping_id", F.lit(bit)) == 0, F.col(key)) for bit, key in enumerate(reversed(keys))
+    }
+    return (
+        totals.repartition(shuffle_partitions(totals.sparkSession), member)
+        .withColumn("grouping_id", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(keys) - 1))))
+        .withColumns(in_subset)
+        .groupBy("grouping_id", *keys, member)
+        .agg(*amounts)
+        .groupBy("grouping_id", *keys)
+        .agg(F.count(member).alias("members"), *amounts)
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wastelens.scratch import materialize, new_folder
 
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 100_000
 _POINTS_PER_CLUSTER = 5
 
 Fitted = TypeVar("Fitted", bound=Model)

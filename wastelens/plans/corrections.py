@@ -19,6 +19,10 @@ from wastelens.sources.catalog import DayTable
 from wastelens.sources.lake import DEFAULT_TABLE, Lake, write_folder
 
 
+class OutdatedWarehouseError(RuntimeError):
+    """Sheets have landed or expired since the warehouse table was loaded."""
+
+
 @dataclass(frozen=True)
 class CorrectionReport:
     """The raw version that a merge wrote, and the warehouse days that it rewrote."""
@@ -61,10 +65,14 @@ def correct_landed(
     the warehouse's files, which the next full load replaces along with them.
     """
     spark = updates.sparkSession
-    mark = f"{attach_warehouse(spark, lake, table).folder}/_TAKES_CORRECTIONS"
+    warehouse = attach_warehouse(spark, lake, table)
+    mark = f"{warehouse.folder}/_TAKES_CORRECTIONS"
     with sole_writer(spark, lake, table):
         if not storage.exists(spark, mark):
-            RawTable(spark, lake, table).start(read_landed_items(spark, lake, table))
+            landed = read_landed_items(spark, lake, table)
+            if clean_items(landed).count() != warehouse.read().count():
+                raise OutdatedWarehouseError(f"Process and load {table} first, or rebuilt days would lose or gain items")
+            RawTable(spark, lake, table).start(landed)
             storage.write_text(spark, mark, "")
     return apply_corrections(updates, lake, table, update_warehouse=True, compact=compact)
 

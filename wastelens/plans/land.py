@@ -60,6 +60,7 @@ def land_sheets(sheets: Sheets, lake: Lake, name: str = DEFAULT_TABLE, batch: in
 
     They replace whatever the folder held. With a ``batch`` number they replace only an earlier attempt at
     that batch, and so add to the folder. It is partitioned by day of receipt, for the sake of retention.
+    A sheet's lines lie together and share that day, so every task writes what it has read.
     """
 
     def write(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> int:

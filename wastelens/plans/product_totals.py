@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wastelens.functions.measures import is_early, sums
 from wastelens.operators.cleaning import clean_items
+from wastelens.operators.layout import cluster_by
 from wastelens.operators.lookup import lookup
 from wastelens.operators.merge import latest_updates, recency
 from wastelens.plans.lock import sole_writer
@@ -65,7 +66,7 @@ class ProductTotals:
 
     def _publish(self, movements: DataFrame, versions: range) -> None:
         """Book all days at once. A day's entries count from the moment its totals are complete."""
-        self._book(movements.hint("rebalance", "version"))
+        self._book(cluster_by(movements, ["version"]))
         for version in versions:
             change = self._entries(version).where(F.col("version") == version).select("food_detail", *_COUNTS)
             self.versions.write(_add_up(self.versions.read(version - 1).unionByName(change)), version)

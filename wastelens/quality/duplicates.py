@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wastelens.functions.comparison import differing_columns
-from wastelens.functions.measures import sums
+from wastelens.functions.comparison import differing_columns, fingerprint
 from wastelens.operators.lookup import lookup
 
 
@@ -36,20 +35,21 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
 def diff_versions(old: DataFrame, new: DataFrame) -> DataFrame:
     """The ids whose rows differ between two versions of a table, in content or in number.
 
-    Every distinct row is shuffled, so leave out the items that are known to be the same.
+    Each id is reduced to one row before the shuffle. Still, leave out the items known to be the same.
     """
-    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    content = _content_columns(old)
+    both = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
     compared = (
         both.where(F.isnotnull("id"))
-        .groupBy(*old.columns)
-        .agg(F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows"))
         .groupBy("id")
         .agg(
-            F.some(F.col("old_rows") != F.col("new_rows")).alias("differs"),
-            differing_columns(_content_columns(old)).alias("columns"),
-            *sums("old_rows", "new_rows"),
+            F.count_if(F.col("sign") < 0).alias("old_rows"),
+            F.count_if(F.col("sign") > 0).alias("new_rows"),
+            # Rows that are in both versions cancel out.
+            F.sum(F.col("sign") * fingerprint(content).cast("decimal(20)")).alias("balance"),
+            differing_columns(content).alias("columns"),
         )
-        .where("differs")
+        .where(F.col("balance") != 0)
     )
     change = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
     return compared.select(

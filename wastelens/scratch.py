@@ -1,5 +1,6 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
+import atexit
 import tempfile
 import uuid
 
@@ -19,10 +20,17 @@ def shared_folder(spark: SparkSession) -> str:
         root = spark.conf.get(CHECKPOINT_SETTING, None)
         if root is None and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="wastelens-"))
+        context.setCheckpointDir(root or _temporary_folder())
     return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    """A new folder on this machine that lasts as long as the process."""
+    folder = tempfile.TemporaryDirectory(prefix="wastelens-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"

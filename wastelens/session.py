@@ -18,8 +18,10 @@ SETTINGS = {
 }
 
 LOCAL_SETTINGS = {
+    # Keep all cores busy on inputs of a few megabytes.
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # On one machine, listing folders directly is faster than starting a task for each.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.ui.showConsoleProgress": "false",

@@ -2,15 +2,16 @@
 
 import json
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wastelens.operators.layout import cluster_evenly
 from wastelens.schemas import DAY
 from wastelens.sources import storage
-from wastelens.sources.lake import Lake, cluster_by
+from wastelens.sources.lake import Lake
 
 _STREAM_LOG = "_spark_metadata"
 
@@ -68,6 +69,7 @@ class DayTable(_FolderTable):
         self._clear_name()
         self.spark.sql(
             f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet "
+            "OPTIONS (partitionOverwriteMode 'static') "
             f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION {_quoted(self.folder)}"
         )
 
@@ -80,16 +82,18 @@ class DayTable(_FolderTable):
     def replace_all(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole content and return their number.
 
-        The table is absent while it is rebuilt, so a reader can fail but never sees half a load.
+        The table is filled under another name, so a reader can fail but never sees half a load.
         """
         self._clear_name()
+        loading = replace(self, table=f"{self.table}_loading")
+        loading.define(rows.schema)
         written = Observation()
         (
-            cluster_by(rows, self.partition_by)
+            cluster_evenly(rows.select(self.spark.table(loading.name).columns), self.partition_by)
             .observe(written, F.count("*").alias("rows"))
-            .write.options(path=self.folder, partitionOverwriteMode="static")
-            .saveAsTable(self.name, "parquet", "overwrite", list(self.partition_by))
+            .write.insertInto(loading.name, overwrite=True)
         )
+        self.spark.sql(f"ALTER TABLE {loading.name} RENAME TO {self.name}")
         return written.get["rows"]
 
     def replace_partitions(self, rows: DataFrame, stale: Iterable[Sequence]) -> None:
@@ -101,7 +105,7 @@ class DayTable(_FolderTable):
         values = F.array(*(F.col(name).cast("string") for name in self.partition_by))
         written = Observation()
         (
-            cluster_by(rows, self.partition_by)
+            cluster_evenly(rows, self.partition_by)
             .observe(written, F.to_json(F.collect_set(values)).alias("partitions"))
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.folder, "overwrite", list(self.partition_by))

@@ -72,27 +72,17 @@ class ScratchLake(Lake):
     """A lake that ``Lake.scratch`` made, so that every file in it comes from the present run."""
 
 
-def cluster_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together ahead of a partitioned write.
-
-    Without a shuffle every task would write a small file for every day. A rebalance, unlike a plain
-    repartition, still cuts a hot day into several tasks.
-    """
-    return rows.hint("rebalance", *columns) if columns else rows
-
-
 def write_folder(
     rows: DataFrame, folder: str, replace: Replace = "nothing", partition_by: Sequence[str] = ()
 ) -> int:
-    """Write rows as Parquet and return their number.
+    """Write rows as Parquet, without a shuffle, and return their number.
 
     By default an existing folder is refused. With ``replace`` the rows take the place of ``everything`` in
     it, or of just the ``partitions`` that they fall into.
     """
     written = Observation()
     (
-        cluster_by(rows, partition_by)
-        .observe(written, F.count("*").alias("rows"))
+        rows.observe(written, F.count("*").alias("rows"))
         .write.mode("errorifexists" if replace == "nothing" else "overwrite")
         .option("partitionOverwriteMode", "dynamic" if replace == "partitions" else "static")
         .partitionBy(*partition_by)

@@ -5,13 +5,15 @@ once the stream has ended.
 """
 
 import logging
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wastelens.plans.land import read_landed_sheets
 from wastelens.plans.load import read_warehouse
-from wastelens.schemas import RAW_COLUMNS
+from wastelens.schemas import DATE_COLUMNS, PRICE, PROCESSED_SCHEMA, RAW_COLUMNS
 from wastelens.sources.lake import Lake
 from wastelens.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from wastelens.streaming import totals, updates
@@ -34,7 +36,7 @@ def stream_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_process_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean raw items as they arrive and append them to a day-partitioned table; all its rows."""
     lake = Lake.scratch(spark)
-    await_all(load_arriving_items(_replay(spark, data_dir, "waste_raw"), lake))
+    await_all(load_arriving_items(_replay(spark, data_dir, "waste_raw", PROCESSED_SCHEMA.names), lake))
     log.info("The date check removed %d rows", loading_report(spark, lake).removed_rows)
     return read_warehouse(spark, lake, LIVE_TABLE)
 
@@ -42,14 +44,16 @@ def stream_process_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per collection day and kind of food, kept current as items arrive."""
     lake = Lake.scratch(spark)
-    totals.keep_daily_totals(_replay(spark, data_dir, "waste_raw"), lake).awaitTermination()
+    feed = _replay(spark, data_dir, "waste_raw", [*DATE_COLUMNS, "food_type", PRICE])
+    totals.keep_daily_totals(feed, lake).awaitTermination()
     return totals.daily_totals_table(spark, lake).read()
 
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most wasted products of each kind of food, kept current as items arrive."""
     lake = Lake.scratch(spark)
-    totals.keep_top_products(_replay(spark, data_dir, "waste_raw"), lake).awaitTermination()
+    feed = _replay(spark, data_dir, "waste_raw", [*DATE_COLUMNS, "food_type", "food_detail"])
+    totals.keep_top_products(feed, lake).awaitTermination()
     return totals.top_products_table(spark, lake).read()
 
 
@@ -81,5 +85,6 @@ def stream_late_row_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.routing_summary(spark, lake)
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return replay(spark, table_path(data_dir, table), TABLE_SCHEMAS[table])
+def _replay(spark: SparkSession, data_dir: str, table: str, columns: Collection[str] | None = None) -> DataFrame:
+    schema = StructType([field for field in TABLE_SCHEMAS[table] if columns is None or field.name in columns])
+    return replay(spark, table_path(data_dir, table), schema)

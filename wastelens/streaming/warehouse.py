@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wastelens.operators.cleaning import clean_items
+from wastelens.operators.layout import cluster_by
 from wastelens.plans.load import warehouse_table
 from wastelens.plans.process import ProcessingReport, kept_and_removed
-from wastelens.sources.lake import Lake, cluster_by
+from wastelens.sources.lake import Lake
 from wastelens.sources.versions import VersionedTable
 from wastelens.streaming.runner import publish, start
 
