@@ -1,6 +1,7 @@
 """The command line, from made-up deliveries to tables."""
 
 import json
+import os
 
 import pytest
 
@@ -58,11 +59,19 @@ def test_the_stages_one_by_one_and_then_retention(spark, lake, run, inbox):
     assert run("process", "--drop", "image_id") == {"kept_rows": 2, "removed_rows": 1}
     assert run("load") == {"loaded_rows": 2}
     assert column(read_warehouse(spark, lake), "id") == [1, 2]
+    assert run("star") == {"loaded_rows": 2}
     assert run("expire")["expired_rows"] == 0
     assert run("expire", "--now", "2999-01-31") == {"expired_rows": 3, "first_kept_day": "2999-01-01"}
     assert run("process", "--replace") == {"kept_rows": 0, "removed_rows": 0}
 
 
+@pytest.mark.parametrize(("option", "name"), [("--csv", "download.zip"), ("--zip", "walk.csv")])
+def test_a_source_without_a_usable_file_replaces_nothing(lake, run, inbox, option, name):
+    with pytest.raises(SystemExit, match="Nothing to land"):
+        run("refresh", option, inbox / name)
+    assert not os.path.exists(lake.root)
+
+
 def test_publishing_again_leaves_the_earlier_figures_readable(spark, lake, run, inbox):
     run("refresh", "--csv", inbox)
     earlier = run("publish", "--reports", "top_products")["tables"]

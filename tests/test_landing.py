@@ -155,6 +155,7 @@ def test_members_keep_their_own_headers_and_their_line_breaks(spark, lake):
     }
     assert land.land(archives(spark, zipped(members)), lake) == LandingReport(20_001, 1, 0)
     assert_same_rows(land.read_landed_items(spark, lake).where("id = 1"), [item(label_explanation="x\r\ny")])
+    assert_same_rows(quarantined(spark, lake, "malformed").select("member_name", "line_no"), [("deep/b.csv", 20_002)])
 
 
 @pytest.mark.parametrize("made_by_this_run", [True, False])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import HEADER, assert_same_rows, column, data_files, frame, item, record, sheets
+from tests.support import HEADER, assert_same_rows, column, data_files, frame, item, processed, record, sheets
 from wastelens.plans.load import external_table, load_warehouse, read_warehouse, warehouse_table
 from wastelens.plans.lock import TableBusyError, sole_writer
 from wastelens.plans.process import ProcessingReport, append_processed, process_raw, read_processed
@@ -112,6 +112,17 @@ def test_a_hot_day_is_written_by_several_tasks_and_a_quiet_day_by_one(spark, lak
     assert files_per_day[f"{DAY}=2024-03-02"] == 1
 
 
+def test_a_new_session_finds_a_finished_load_even_if_empty_and_no_unfinished_one(spark, lake):
+    table = warehouse_table(spark, lake)
+    items = processed(spark, [item()])
+    items.write.parquet(table.folder, partitionBy=DAY)
+    with pytest.raises(LookupError, match="no finished load"):
+        read_warehouse(spark, lake)
+    table.replace_all(items.where("id = 0"))
+    spark.sql(f"DROP TABLE {table.name}")
+    assert read_warehouse(spark, lake).isEmpty()
+
+
 def test_a_load_never_drops_a_managed_table_of_the_same_name(spark, lake, tmp_path):
     spark.sql(f"CREATE DATABASE {lake.database} LOCATION '{tmp_path}/managed'")
     spark.range(3).write.saveAsTable(lake.table_name(DEFAULT_TABLE))

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wastelens import registry
 from wastelens.plans.corrections import correct_landed
 from wastelens.plans.land import land
-from wastelens.plans.load import load_warehouse
+from wastelens.plans.load import load_warehouse, read_warehouse
 from wastelens.plans.lock import sole_writer
 from wastelens.plans.process import process_landed, process_raw
 from wastelens.plans.publish import REPORTS, publish_reports
 from wastelens.plans.refresh import refresh
 from wastelens.plans.retention import RETENTION_DAYS, expire_deliveries
+from wastelens.plans.star import StarModel
 from wastelens.schemas import DROPPED_COLUMNS, RAW_SCHEMA, UPDATE_SCHEMA
 from wastelens.session import build_session
 from wastelens.sources.files import read_archive_files, read_sheet_files
@@ -78,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, lake, table)
     publish = command("publish", _publish, lake, table)
     publish.add_argument("--reports", nargs="+", choices=REPORTS, default=list(REPORTS), help="default: all")
+    command("star", _star, lake, table)
     correct = command("correct", _correct, lake, table)
     correct.add_argument("--updates", required=True, metavar="PATH", help="Parquet data with the updates")
     correct.add_argument("--compact", action="store_true", help="also write out the merged raw table in full")
@@ -101,9 +103,15 @@ def _lake(arguments: Arguments) -> Lake:
 
 
 def _source(spark: SparkSession, arguments: Arguments) -> Sheets | DataFrame:
+    """The delivery. An empty one is refused, or a wrong path would replace the landed items by nothing."""
     if arguments.zip:
-        return read_archive_files(spark, arguments.zip)
-    return read_sheet_files(spark, arguments.csv) if arguments.csv else delivered_sheets(spark, arguments.data)
+        source = usable = read_archive_files(spark, arguments.zip)
+    else:
+        source = read_sheet_files(spark, arguments.csv) if arguments.csv else delivered_sheets(spark, arguments.data)
+        usable = source.accepted()
+    if usable.isEmpty():
+        raise SystemExit(f"Nothing to land in {arguments.zip or arguments.csv or arguments.data}")
+    return source
 
 
 def _print(report: object) -> None:
@@ -140,6 +148,13 @@ def _publish(spark: SparkSession, arguments: Arguments) -> None:
     _print(publish_reports(spark, _lake(arguments), arguments.table, arguments.reports))
 
 
+def _star(spark: SparkSession, arguments: Arguments) -> None:
+    """Split the warehouse table into a fact table and three dimensions."""
+    lake, table = _lake(arguments), arguments.table
+    with sole_writer(spark, lake, table):
+        _print(StarModel(spark, lake, table).build(read_warehouse(spark, lake, table)))
+
+
 def _correct(spark: SparkSession, arguments: Arguments) -> None:
     """Merge updates into the raw items and rewrite the warehouse days that they touch."""
     messages = spark.read.schema(UPDATE_SCHEMA).parquet(arguments.updates)

@@ -17,7 +17,7 @@ from wastelens.functions.dates import moment
 from wastelens.schemas import ARCHIVE_SCHEMA, FILE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from wastelens.sources import sheets as csv
 from wastelens.sources import storage
-from wastelens.sources.archives import SHEET_KEY, unpack_archives
+from wastelens.sources.archives import archive_records, unpack_archives
 from wastelens.sources.files import literal_path, read_sheet_files
 from wastelens.sources.lake import DEFAULT_TABLE, Lake, write_folder
 from wastelens.sources.sheets import CSV_ENDING, PARQUET_ENDING, Sheets
@@ -27,6 +27,7 @@ BATCH = "batch"
 SHEET_PARTITIONS = (RECEIVED_DAY, BATCH)
 SHEET_ORIGIN = ("file_id", "received_at")
 ARCHIVE_ORIGIN = ("archive_id", "member_name")
+_EXPIRIES = "_expiries"
 
 LANDED_SHEET_SCHEMA = StructType(
     [
@@ -80,11 +81,10 @@ def land_sheets(sheets: Sheets, lake: Lake, name: str = DEFAULT_TABLE, batch: in
 def land_archives(archives: DataFrame, lake: Lake, name: str = DEFAULT_TABLE) -> LandingReport:
     """Replace ``raw/<name>`` with the records of the ``.csv`` members of all sound archives."""
     # One task has to inflate a whole archive, but the rebalance shares out the parsing of a large one.
-    # The lines feed four outputs, so they are held until all are written instead of being inflated again.
+    # The lines feed three outputs, so they are held until all are written instead of being inflated again.
     unpacked = unpack_archives(archives).hint("rebalance").persist(StorageLevel.DISK_ONLY)
     try:
-        lines = unpacked.where(F.isnull("problem"))
-        records = csv.match_records(lines, csv.read_headers(lines, SHEET_KEY), SHEET_KEY)
+        records = archive_records(unpacked)
         items = csv.parse_records(records, ARCHIVE_ORIGIN)
         malformed = csv.malformed_records(records, ARCHIVE_ORIGIN)
         refused = unpacked.where(F.isnotnull("problem")).select(*ARCHIVE_ORIGIN, "problem")
@@ -107,9 +107,9 @@ def convert_csv_file(spark: SparkSession, path: str, lake: Lake) -> str:
     return lake.raw(name)
 
 
-def expiry_record(lake: Lake, name: str) -> str:
-    """The file that holds the moment up to which received sheets have expired."""
-    return f"{lake.raw(name)}/_EXPIRED_THROUGH"
+def record_expiry(spark: SparkSession, lake: Lake, name: str, cutoff: dt.datetime) -> None:
+    """Make readers skip the sheets received up to ``cutoff``. A file's name cannot be half written, its text can."""
+    storage.write_text(spark, f"{lake.raw(name)}/{_EXPIRIES}/{cutoff.isoformat().replace(':', '_')}", "")
 
 
 def read_landed_items(spark: SparkSession, lake: Lake, name: str = DEFAULT_TABLE) -> DataFrame:
@@ -120,10 +120,10 @@ def read_landed_items(spark: SparkSession, lake: Lake, name: str = DEFAULT_TABLE
 def read_landed_sheets(spark: SparkSession, lake: Lake, name: str = DEFAULT_TABLE) -> DataFrame:
     """The raw items of the sheets that have not expired, with the file and the time of their delivery."""
     rows = spark.read.schema(LANDED_SHEET_SCHEMA).parquet(literal_path(lake.raw(name)))
-    record = expiry_record(lake, name)
-    if not storage.exists(spark, record):
+    expiries = storage.list_folder(spark, f"{lake.raw(name)}/{_EXPIRIES}")
+    if not expiries:
         return rows
-    cutoff = moment(dt.datetime.fromisoformat(storage.read_text(spark, record)))
+    cutoff = moment(dt.datetime.fromisoformat(max(expiries).replace("_", ":")))
     return rows.where((F.col(RECEIVED_DAY) >= F.to_date(cutoff)) & (F.col("received_at") > cutoff))
 
 

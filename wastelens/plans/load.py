@@ -38,8 +38,7 @@ def load_warehouse(spark: SparkSession, lake: Lake, table: str = DEFAULT_TABLE)
 def attach_warehouse(spark: SparkSession, lake: Lake, table: str = DEFAULT_TABLE) -> DayTable:
     """The loaded warehouse table, made known to a session whose catalog does not remember the load."""
     target = warehouse_table(spark, lake, table)
-    if not spark.catalog.tableExists(target.name):
-        target.register(spark.read.parquet(target.folder).schema)
+    target.attach()
     return target
 
 

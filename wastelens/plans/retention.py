@@ -10,7 +10,6 @@ from wastelens.functions.dates import moment
 from wastelens.plans import land
 from wastelens.plans.lock import sole_writer
 from wastelens.scratch import materialize
-from wastelens.sources import storage
 from wastelens.sources.catalog import DayTable
 from wastelens.sources.lake import DEFAULT_TABLE, Lake, ScratchLake
 
@@ -52,5 +51,5 @@ def expire_deliveries(
             landed.register(land.LANDED_SHEET_SCHEMA)
             landed.replace_partitions(materialize(old_days.where(~expired)), stale)
         elif stale:
-            storage.write_text(spark, land.expiry_record(lake, name), cutoff.isoformat())
+            land.record_expiry(spark, lake, name, cutoff)
     return RetentionReport(sum(stale.values()), cutoff.date())

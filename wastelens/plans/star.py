@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wastelens.functions.comparison import fingerprint
 from wastelens.operators.lookup import lookup
 from wastelens.operators.ranking import running_totals
+from wastelens.plans.load import LoadReport
 from wastelens.schemas import PROCESSED_SCHEMA
 from wastelens.scratch import materialize
 from wastelens.sources.catalog import DayTable, ExternalTable
@@ -59,7 +60,7 @@ class StarModel:
         name = f"{self.table}_{dimension.name}"
         return ExternalTable(self.spark, self.lake, name, self.lake.warehouse(name))
 
-    def build(self, items: DataFrame, key_bits: int = KEY_BITS) -> None:
+    def build(self, items: DataFrame, key_bits: int = KEY_BITS) -> LoadReport:
         """Replace the model with one made from processed items, then check it.
 
         A key is a hash of its values, so the facts get theirs without a join and a rerun gives the same
@@ -80,8 +81,9 @@ class StarModel:
             write_folder(rows.select(dimension.key, *dimension.columns), table.folder, replace="everything")
             table.register()
             facts = facts.drop(*dimension.columns)
-        self.facts().replace_all(facts)
+        report = LoadReport(self.facts().replace_all(facts))
         self.check()
+        return report
 
     def check(self) -> None:
         """Raise ``BrokenStarError`` unless every stored fact key has exactly one stored dimension row."""

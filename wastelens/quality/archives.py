@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wastelens.operators.lookup import lookup
 from wastelens.sources.archives import unpack_archives
-from wastelens.sources.sheets import HEADER_LINE, is_record
+from wastelens.sources.sheets import HEADER_LINE
 
 
 def audit_archives(archives: DataFrame) -> DataFrame:
@@ -20,8 +20,8 @@ def audit_archives(archives: DataFrame) -> DataFrame:
         .groupBy("archive_id")
         .agg(
             F.every(about_member).alias("readable"),
-            F.count_if(F.col("line_no") == HEADER_LINE).alias("sheets"),
-            F.count_if(is_record()).alias("records"),
+            F.count_if(F.col("first_line") == HEADER_LINE + 1).alias("sheets"),
+            F.sum(F.array_size(F.array_remove("lines", ""))).alias("records"),
             F.count_if(about_member & F.isnotnull("problem")).alias("refused_members"),
         )
     )

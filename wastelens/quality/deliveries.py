@@ -7,7 +7,7 @@ from wastelens.functions.dates import has_day_length, is_day
 from wastelens.functions.fields import unescape
 from wastelens.functions.text import matches
 from wastelens.schemas import DATE_COLUMNS, RAW_COLUMNS
-from wastelens.sources.sheets import Sheets, is_record, is_well_formed, match_lines, raw_field
+from wastelens.sources.sheets import Sheets, is_record, is_well_formed, raw_field
 
 
 def header_layouts(sheets: Sheets) -> DataFrame:
@@ -61,7 +61,7 @@ def account_for_lines(sheets: Sheets) -> DataFrame:
     fates = _fates()
     fate = F.coalesce(*(F.when(applies, name) for name, applies in fates.items()))
     counts = (
-        match_lines(sheets.lines, sheets.headers(), ["file_id"], "left")
+        sheets.all_lines()
         .select("file_id", fate.alias("fate"))
         .groupBy("file_id")
         .agg(F.count("*").alias("line_count"), *(F.count_if(F.col("fate") == name).alias(name) for name in fates))

@@ -14,6 +14,8 @@ from wastelens.sources import storage
 from wastelens.sources.lake import Lake
 
 _STREAM_LOG = "_spark_metadata"
+# Written last by a full load. It holds the schema, which a table without rows has no other file to carry.
+_LOADED = "_LOADED"
 
 
 def _quoted(text: str) -> str:
@@ -76,8 +78,19 @@ class DayTable(_FolderTable):
     def register(self, schema: StructType) -> None:
         """Define the table over the partitions that its folder already has."""
         self.define(schema)
-        if not storage.exists(self.spark, f"{self.folder}/{_STREAM_LOG}"):
-            self.spark.catalog.recoverPartitions(self.name)
+        self.spark.catalog.recoverPartitions(self.name)
+
+    def attach(self) -> None:
+        """Make the table known to a catalog that does not remember it, unless its last load was cut short."""
+        if self.spark.catalog.tableExists(self.name):
+            return
+        loaded = f"{self.folder}/{_LOADED}"
+        if storage.exists(self.spark, loaded):
+            self.register(StructType.fromJson(json.loads(storage.read_text(self.spark, loaded))))
+        elif storage.exists(self.spark, f"{self.folder}/{_STREAM_LOG}"):
+            self.define(self.spark.read.parquet(self.folder).schema)
+        else:
+            raise LookupError(f"{self.folder} holds no finished load")
 
     def replace_all(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole content and return their number.
@@ -93,6 +106,7 @@ class DayTable(_FolderTable):
             .observe(written, F.count("*").alias("rows"))
             .write.insertInto(loading.name, overwrite=True)
         )
+        storage.write_text(self.spark, f"{self.folder}/{_LOADED}", rows.schema.json())
         self.spark.sql(f"ALTER TABLE {loading.name} RENAME TO {self.name}")
         return written.get["rows"]
 

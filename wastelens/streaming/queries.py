@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from wastelens.plans.land import read_landed_sheets
 from wastelens.plans.load import read_warehouse
-from wastelens.schemas import DATE_COLUMNS, PRICE, PROCESSED_SCHEMA, RAW_COLUMNS
+from wastelens.schemas import DATE_COLUMNS, PRICE, RAW_COLUMNS
 from wastelens.sources.lake import Lake
 from wastelens.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from wastelens.streaming import totals, updates
@@ -36,7 +36,7 @@ def stream_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_process_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean raw items as they arrive and append them to a day-partitioned table; all its rows."""
     lake = Lake.scratch(spark)
-    await_all(load_arriving_items(_replay(spark, data_dir, "waste_raw", PROCESSED_SCHEMA.names), lake))
+    await_all(load_arriving_items(_replay(spark, data_dir, "waste_raw"), lake))
     log.info("The date check removed %d rows", loading_report(spark, lake).removed_rows)
     return read_warehouse(spark, lake, LIVE_TABLE)
 
