@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables, write_tables
-from tests.support import sample_dir
-from wastelens.operators.lookup import BROADCAST_LIMIT_SETTING
+from tests.support import AS_IF_LARGE, sample_dir
 from wastelens.session import build_session
 from wastelens.sources.lake import Lake
 
@@ -54,10 +53,8 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Makes small inputs take the paths of large ones: nothing is broadcast and no partitions are merged."""
-    configure(BROADCAST_LIMIT_SETTING, "-1")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)
 
 
 @pytest.fixture(scope="session")

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wastelens.operators.cleaning import clean_items
+from wastelens.operators.lookup import BROADCAST_LIMIT_SETTING
 from wastelens.schemas import FILE_SCHEMA, LINE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from wastelens.sources.sheets import Sheets
 from wastelens.sources.tables import TABLE_SCHEMAS, table_path
@@ -24,6 +25,12 @@ from wastelens.statements import statement
 
 HEADER = ",".join(RAW_COLUMNS)
 RECEIVED = dt.datetime(2024, 3, 1, 12)
+# Settings under which small inputs take the paths of large ones: no broadcasts, and no merging of partitions.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 _DUCKDB_TYPES = {
     "VARCHAR": "string",

@@ -20,7 +20,6 @@ from tests.support import (
     frame,
     item,
     record,
-    sample_dir,
     sheets,
     zipped,
 )

@@ -6,6 +6,8 @@ import pytest
 
 from tests.support import plan, sample_dir
 from wastelens.registry import queries
+from wastelens.reports.headlines import filter_totals
+from wastelens.sources.tables import processed_items
 
 
 def executed_plan(spark, name: str) -> str:
@@ -29,6 +31,7 @@ def executed_plan(spark, name: str) -> str:
         "days_until_expiry_histogram",
         "early_discard_streaks",
         "forecast_daily_waste",
+        "mistyped_years",
         "most_wasted_products",
         "rejected_row_count",
         "retailer_scorecard",
@@ -52,3 +55,16 @@ def test_a_report_reads_only_its_columns_and_pushes_its_null_checks_down(spark,
     assert read == ["date_collected", "food_detail", "label_date", "approximate_dollar_value"]
     assert "IsNotNull(date_collected)" in text and "IsNotNull(label_date)" in text
     assert "TakeOrderedAndProject" in text
+
+
+def test_a_line_is_split_once_and_not_shuffled(spark):
+    text = executed_plan(spark, "csv_scan")
+    assert text.count("regexp_extract_all") == 1
+    assert "ShuffleQueryStage" not in text
+
+
+def test_the_copies_that_a_cube_makes_are_not_shuffled_by_retailer(spark):
+    text = plan(filter_totals(processed_items(spark, sample_dir("sf0.001"))))
+    (shuffle,) = re.findall(r"Exchange .*", text.partition("Generate")[0])
+    assert text.count("FileScan") == 1
+    assert "retailer_detail" not in shuffle

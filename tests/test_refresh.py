@@ -144,6 +144,13 @@ def test_a_refresh_accounts_for_every_row_and_can_be_repeated(spark, lake):
         assert column(read_warehouse(spark, lake), DAY) == [None, dt.date(2024, 3, 1), dt.date(2024, 3, 1)]
 
 
+def test_a_lake_may_have_a_relative_path_with_odd_characters(spark, lake, tmp_path):
+    lake = Lake(os.path.relpath(tmp_path / "the café's lake"), lake.database)
+    assert refresh(spark, sheets(spark, FILES), lake) == REPORT
+    assert read_warehouse(spark, lake).count() == 3
+    assert len(data_files(lake.warehouse(DEFAULT_TABLE))) == 2
+
+
 def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, lake):
     attempts = Counter()
     stages = watched_stages(spark, lake, attempts, land=[Stop], process=[Stop], load=[Stop])

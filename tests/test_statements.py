@@ -1,8 +1,11 @@
 """Every query whose result is stated in SQL, against what DuckDB makes of that statement."""
 
+from collections.abc import Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql, sample_dir
+from tests.support import AS_IF_LARGE, assert_matches_sql, sample_dir
 from wastelens.registry import queries
 from wastelens.statements import has_statement, statement
 
@@ -10,20 +13,25 @@ PACKAGES = {name: query.__module__.removesuffix(".queries") for name, query in q
 STATED = [name for name, package in PACKAGES.items() if has_statement(package, name)]
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    assert_matches_sql(queries()[name](spark, data_dir), statement(PACKAGES[name], name), data_dir)
-
+def compare(spark, name: str, data_dir: str, settings: Mapping[str, str]) -> None:
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    assert_matches_sql(queries()[name](session, data_dir), statement(PACKAGES[name], name), data_dir)
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, name):
-    check(spark, name, sample_dir("sf0.01"))
 
-
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_tables_on_the_paths_of_large_data(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, empty_dir) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs the selected cases side by side, as each is a string of tiny jobs that leaves most cores idle."""
+    inputs = {"sample": (sample_dir("sf0.01"), {}), "awkward": (awkward_dir, AS_IF_LARGE), "empty": (empty_dir, {})}
+    selected = (test.callspec.params for test in request.session.items if test.module is request.module)
+    cases = [(params["name"], params["tables"]) for params in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(name, tables): pool.submit(compare, spark, name, *inputs[tables]) for name, tables in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_a_query_gives_what_its_statement_says(comparisons, name, tables):
+    comparisons[name, tables].result()

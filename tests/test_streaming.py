@@ -151,6 +151,18 @@ def test_a_replay_comes_in_several_batches_and_leaves_the_session_as_it_was(spar
     assert all(spark.conf.get(key, None) is None for key in STATE_ON_DISK)
 
 
+@pytest.mark.parametrize("chosen", [None, 3])
+def test_state_has_a_partition_per_core_unless_the_session_chooses(spark, lake, awkward_dir, chosen):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    if chosen:
+        session.conf.set("spark.sql.shuffle.partitions", chosen)
+    stream = totals.keep_daily_totals(replay(session, table_path(awkward_dir, "waste_raw"), RAW_SCHEMA), lake)
+    stream.awaitTermination()
+    (state,) = stream.lastProgress.stateOperators
+    assert state.numShufflePartitions == (chosen or spark.sparkContext.defaultParallelism)
+
+
 def test_a_failing_stream_stops_its_companions(spark, lake, awkward_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "broken.parquet").write_text("made up to be unreadable")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wastelens.functions.dates import is_day, parse_day, stripped_text
+from wastelens.functions.dates import is_day, stripped_text
 from wastelens.operators.cleaning import both_dates, passes_trimmed_date_check
 from wastelens.schemas import DATE_COLUMNS
 from wastelens.sources.lake import write_folder
@@ -36,5 +36,6 @@ def clean_strictly(raw: DataFrame, quarantine: str | None = None) -> DataFrame:
 
 
 def _to_midnight(rows: DataFrame) -> DataFrame:
-    midnights = {name: parse_day(stripped_text(F.col(name))).cast("timestamp_ntz") for name in DATE_COLUMNS}
+    """Convert dates that are known to be readable."""
+    midnights = {name: stripped_text(F.col(name)).try_cast("date").cast("timestamp_ntz") for name in DATE_COLUMNS}
     return rows.withColumns(midnights)

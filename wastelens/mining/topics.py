@@ -52,7 +52,8 @@ def cluster_notes(raw: DataFrame, topics: int, seed: int) -> DataFrame:
         .withColumns({"terms": F.array_except(words(F.col("note")), stop_words), "node": F.xxhash64("note")})
     ).where(F.col("note") != "")
     notes = materialize(with_components(notes, _variant_edges(notes)))
-    phrases = notes.groupBy("component").agg(*sums("items"), F.max_by("terms", F.struct("items", "node")).alias("terms"))
+    commonest_terms = F.max_by("terms", F.struct("items", "node"))
+    phrases = notes.groupBy("component").agg(*sums("items"), commonest_terms.alias("terms"))
     if phrases.count() <= topics:
         return notes.withColumnRenamed("component", "cluster")
     return lookup(notes, _cluster_phrases(materialize(phrases), topics, seed), ["component"])

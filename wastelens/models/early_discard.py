@@ -29,8 +29,9 @@ def predict_early(items: DataFrame, cutoff: dt.date) -> DataFrame:
     into one coefficient vector, so each one's own habit is kept as a row of a table and joined on.
     """
     timed = items.dropna(subset=[DAYS_LEFT]).withColumn("early", is_early())
-    training, rest = split_at(timed.withColumn("retailer", fold(F.col("retailer_detail"))), cutoff, F.lit(True))
-    by_retailer = materialize(training.groupBy("retailer", *FEATURES, "early").agg(item_count()))
+    training, rest = split_at(timed, cutoff, F.lit(True))
+    retailer = {"retailer": fold(F.col("retailer_detail"))}
+    by_retailer = materialize(training.groupBy("retailer_detail", *FEATURES, "early").agg(item_count()))
     pooled = by_retailer.groupBy(*FEATURES, F.col("early").cast("double").alias("label")).agg(*sums("items"))
     examples = training_layout(with_features(pooled, FEATURES), [*FEATURES, "label"])
     if examples is None:
@@ -38,9 +39,9 @@ def predict_early(items: DataFrame, cutoff: dt.date) -> DataFrame:
     penalty = 1 / examples.agg(F.sum("items")).first()[0]
     regression = LogisticRegression(weightCol="items", regParam=penalty, standardization=False, maxIter=ITERATIONS)
     model = portable(items.sparkSession, regression.fit(examples))
-    habits = _retailer_habits(_with_log_odds(by_retailer, model))
+    habits = _retailer_habits(_with_log_odds(by_retailer.withColumns(retailer), model))
     probability = _sigmoid(F.col("log_odds") + F.zeroifnull("habit"))
-    scored = lookup(_with_log_odds(rest, model), habits, ["retailer"])
+    scored = lookup(_with_log_odds(rest.withColumns(retailer), model), habits, ["retailer"])
     return scored.select(*timed.columns, probability.alias("probability"))
 
 

@@ -71,7 +71,7 @@ def correct_landed(
         if not storage.exists(spark, mark):
             landed = read_landed_items(spark, lake, table)
             if clean_items(landed).count() != warehouse.read().count():
-                raise OutdatedWarehouseError(f"Process and load {table} first, or rebuilt days would lose or gain items")
+                raise OutdatedWarehouseError(f"Process and load {table} first: its landed items have changed")
             RawTable(spark, lake, table).start(landed)
             storage.write_text(spark, mark, "")
     return apply_corrections(updates, lake, table, update_warehouse=True, compact=compact)
@@ -88,4 +88,4 @@ def rewrite_touched_days(warehouse: DayTable, stored: DataFrame, winners: DataFr
     if days:
         merged = clean_items(merge.merge_updates(stored, winners), drop=()).select(warehouse.read().columns)
         warehouse.replace_partitions(merged.where(is_one_of(DAY, days)), [[day] for day in days])
-    return days
+    return sorted(days, key=lambda day: day or dt.date.min)

@@ -34,6 +34,11 @@ class _FolderTable:
         """The table's full name in the catalog."""
         return self.lake.table_name(self.table)
 
+    @property
+    def location(self) -> str:
+        """The table's folder as the catalog records it."""
+        return storage.absolute(self.spark, self.folder)
+
     def read(self) -> DataFrame:
         """The rows that the folder holds now. Spark's cached file listing is dropped first."""
         self.spark.catalog.refreshTable(self.name)
@@ -42,8 +47,8 @@ class _FolderTable:
     def _clear_name(self) -> None:
         """Make sure that the database exists and that the table's name is free in it."""
         name = self.name
-        location = _quoted(self.lake.root)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.lake.database}` LOCATION {location}")
+        root = _quoted(storage.absolute(self.spark, self.lake.root))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.lake.database}` LOCATION {root}")
         if self.spark.catalog.tableExists(name):
             # Dropping a managed table would take its files with it, and those are somebody else's.
             if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
@@ -57,7 +62,7 @@ class ExternalTable(_FolderTable):
     def register(self) -> None:
         """Define the table with the schema that its files carry. No data is copied."""
         self._clear_name()
-        self.spark.catalog.createTable(self.name, self.folder, "parquet", pathGlobFilter="*.parquet")
+        self.spark.catalog.createTable(self.name, self.location, "parquet", pathGlobFilter="*.parquet")
 
 
 @dataclass(frozen=True)
@@ -72,7 +77,7 @@ class DayTable(_FolderTable):
         self.spark.sql(
             f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet "
             "OPTIONS (partitionOverwriteMode 'static') "
-            f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION {_quoted(self.folder)}"
+            f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION {_quoted(self.location)}"
         )
 
     def register(self, schema: StructType) -> None:

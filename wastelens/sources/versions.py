@@ -18,7 +18,7 @@ class VersionedTable:
     """Numbered Parquet folders, of which only the completely written ones count.
 
     Readers never see half a write, and a job that was stopped simply writes the same version again.
-    Superseded versions are left to the lifecycle rule of the storage.
+    No version is ever removed.
     """
 
     spark: SparkSession

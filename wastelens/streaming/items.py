@@ -1,7 +1,5 @@
 """The latest state of every item, kept from a stream of out-of-order corrections and withdrawals."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,5 +44,5 @@ class LatestItems:
         return self._winners().where(~F.col("withdrawn")).drop("withdrawn")
 
     def _winners(self) -> DataFrame:
-        recent = map(self._changes.read, range(self._snapshots.next(), self._changes.next()))
-        return latest_updates(reduce(DataFrame.unionByName, recent, self._snapshots.read()))
+        recent = self._changes.read_together(range(self._snapshots.next(), self._changes.next()))
+        return latest_updates(self._snapshots.read().unionByName(recent))

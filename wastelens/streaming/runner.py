@@ -56,7 +56,11 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every:
     off what has arrived so far and ends.
     """
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(spark, STATE_ON_DISK):
+    settings = dict(STATE_ON_DISK)
+    if spark.sparkContext.master.startswith("local"):
+        # Partitions with state are never merged, and 200 stores on one machine make every batch slow.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         return triggered.option("checkpointLocation", checkpoint).start()
 
 
