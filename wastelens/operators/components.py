@@ -33,6 +33,16 @@ def with_components(nodes: DataFrame, edges: DataFrame, edges_per_merge: int = E
     return nodes.join(stars, "node", "left").withColumn("component", F.coalesce("parent", "node")).drop("parent")
 
 
+def least_reachable(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The same for a graph in a task's memory, whose nodes are numbered from 0."""
+    root = np.arange(nodes)
+    while not np.array_equal(root[left], root[right]):
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
+
+
 def _stars(edges: DataFrame, edges_per_merge: int) -> DataFrame:
     """One row for each ``node`` that is not the least of its component, with that least one as ``parent``."""
 
@@ -88,12 +98,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
 def _merge_edges(edges: pa.Table) -> pa.RecordBatch:
     """Replace some edges by stars that connect the same nodes."""
     ids, ends = np.unique(np.concatenate([column.to_numpy() for column in edges.columns]), return_inverse=True)
-    left, right = np.split(ends, 2)
-    root = np.arange(len(ids))
-    while not np.array_equal(root[left], root[right]):
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
+    root = least_reachable(len(ids), *np.split(ends, 2))
     ids = ids.astype(np.int64)
     moved = ids != ids[root]
     return pa.record_batch({"node": ids[moved], "parent": ids[root][moved]})

@@ -37,16 +37,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 def size_in_bytes(table: DataFrame) -> int:
     """What the table takes in memory, measured on all its rows."""
-    row_bytes = sum((_value_bytes(field) for field in table.schema), F.lit(_ROW_OVERHEAD))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return table.agg(F.sum(row_bytes(table))).first()[0] or 0
+
+
+def row_bytes(table: DataFrame) -> Column:
+    """What each row of the table takes in memory."""
+    return sum((_value_bytes(field) for field in table.schema), F.lit(_ROW_OVERHEAD).cast("bigint"))
 
 
 def _value_bytes(field: StructField) -> Column:
+    value = F.col("`" + field.name.replace("`", "``") + "`")
     if isinstance(field.dataType, (StringType, BinaryType)):
-        payload = F.octet_length(field.name)
+        payload = F.octet_length(value)
     elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
         # A nested value takes at most one slot for every two characters of its JSON form.
-        payload = F.octet_length(F.to_json(field.name)) * (_SLOT_BYTES // 2)
+        payload = F.octet_length(F.to_json(value)) * (_SLOT_BYTES // 2)
     else:
         return F.lit(_SLOT_BYTES)
     return F.coalesce(payload, F.lit(0)) + _SLOT_BYTES
