@@ -117,7 +117,8 @@ def _vote(hits: DataFrame) -> DataFrame:
 def _merge_diagonals(diagonals: DataFrame, max_drift: int) -> DataFrame:
     """One row for each band of neighbouring diagonals, with its hits in the order of the text."""
     along = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > max_drift)
+    drift = F.col("diagonal") - F.lag("diagonal").over(along)
+    apart = F.col("exact") | (drift > max_drift) | (drift >= F.col("template_words"))
     bands = diagonals.withColumn("apart", apart).withColumn("band", F.count_if("apart").over(along))
     return bands.groupBy("row", *_TEMPLATE_COLUMNS, "band").agg(
         F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits")
