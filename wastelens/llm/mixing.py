@@ -9,6 +9,7 @@ Only sizes and ranks are shuffled. They yield one cut-off rank per source, which
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +19,27 @@ from wastelens.operators.lookup import lookup
 from wastelens.operators.ranking import grand_total, running_totals
 from wastelens.scratch import materialize
 
-MAX_COPIES = 3
 ADDED_COLUMNS = ("size", "source_size", "target", "copies")
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _UNIFORM_BITS = 52
 
 
+@dataclass(frozen=True)
+class MixSettings:
+    """The mix has ``share`` times the size of the corpus, and takes no document more than ``max_copies`` times.
+
+    Within a source, the inclusion odds are in proportion to the column ``preference``, such as a quality score.
+    Without one they follow the logarithm of 1 plus the size, which favours full texts over fragments without
+    letting the longest crowd out the rest.
+    """
+
+    share: float = 1.0
+    max_copies: int = 3
+    preference: str | None = None
+    seed: int = 0
+
+
 def word_count(text: str) -> Column:
     """The number of runs of anything but ASCII white space; 0 for null."""
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(_WORD)).cast("bigint")
@@ -39,47 +54,46 @@ def rotating_weights(documents: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -
 
 
 def plan_mix(
-    documents: DataFrame,
-    weights: DataFrame,
-    size: Column,
-    preference: Column | None = None,
-    share: float = 1.0,
-    max_copies: int = MAX_COPIES,
-    seed: int = 0,
+    documents: DataFrame, weights: DataFrame, size: Column, settings: MixSettings = MixSettings()
 ) -> DataFrame:
     """The documents with their ``size``, their source's ``source_size`` and ``target``, and their ``copies``.
 
-    The sources split ``share`` times the size of the corpus by ``weights`` (``source``, ``weight``). A target
-    stops at ``max_copies`` times its source, and the excess goes to the others by weight. Within a source, the
-    inclusion odds are in proportion to ``preference``, such as a quality score. By default that is the logarithm
-    of 1 plus the size, which favours full texts over fragments without letting the longest crowd out the rest.
+    The sources split the size of the mix by ``weights`` (``source``, ``weight``). A target stops where all
+    documents of its source are taken as often as they may be, and the excess goes to the others by weight.
 
     Null is a source like any other, and a source without a positive weight gives nothing. A null size counts
     as 0. A document without a positive preference gets only the certain copies. Rows that are repeated or have
     no id are each drawn on their own, and the same rows and seed give the same mix. Other columns are carried
     along unless they bear one of the four names. No rows give no rows.
     """
+    planned = _plan(documents, weights, size, settings)
+    return planned.withColumn("record", F.col("record").dropFields(*ADDED_COLUMNS)).select("record.*", *ADDED_COLUMNS)
+
+
+def apply_mix(
+    documents: DataFrame, weights: DataFrame, size: Column, settings: MixSettings = MixSettings()
+) -> DataFrame:
+    """The mixed corpus: each document, with all its columns whatever their names, as often as ``plan_mix`` says."""
+    planned = _plan(documents, weights, size, settings)
+    return planned.select("record", F.explode(F.array_repeat(F.lit(0), "copies"))).select("record.*")
+
+
+def _plan(documents: DataFrame, weights: DataFrame, size: Column, settings: MixSettings) -> DataFrame:
+    measures = {"size": F.zeroifnull(size.cast("bigint"))}
+    if settings.preference is not None:
+        measures["preference"] = F.col(settings.preference).cast("double")
     measured = documents.select(
-        F.struct("*").dropFields(*ADDED_COLUMNS).alias("record"),
-        _source_key(),
-        F.coalesce(size.cast("bigint"), F.lit(0)).alias("size"),
-        (F.lit(None) if preference is None else preference).cast("double").alias("preference"),
+        F.struct("*").alias("record"), _source_key(), *(value.alias(name) for name, value in measures.items())
     )
-    if preference is None:
+    if settings.preference is None:
         measured = measured.withColumn("preference", F.log1p("size"))
     described = ["source_key", "size", "preference"]
-    rows, summary = with_draws(measured, ["record.doc_id", *described], described, seed)
-    quotas = materialize(_quotas(summary, weights, share, max_copies))
+    rows, summary = with_draws(measured, ["record.doc_id", *described], described, settings.seed)
+    quotas = materialize(_quotas(summary, weights, settings.share, settings.max_copies))
     rules = quotas.join(_cut_offs(summary, quotas), "source_key", "left")
     sampled = F.coalesce(_pareto_rank() <= F.col("cut_off"), F.lit(False))
     copies = (F.col("certain") + sampled.cast("int")).cast("int").alias("copies")
-    return lookup(rows, rules, ["source_key"]).select("record.*", "size", "source_size", "target", copies)
-
-
-def apply_mix(planned: DataFrame) -> DataFrame:
-    """The mixed corpus: each document of a plan, as often as the plan takes it."""
-    repeated = planned.withColumn("copies", F.explode(F.array_repeat(F.lit(0), "copies")))
-    return repeated.drop(*ADDED_COLUMNS)
+    return lookup(rows, rules, ["source_key"]).select("record", "size", "source_size", "target", copies)
 
 
 def _source_key() -> Column:

@@ -6,9 +6,23 @@ The results are compact enough to audit: where an operator gives texts or ids, t
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wastelens.llm import embedding_dedup, impact_search, jaccard, licenses, mixing, packing, sharding, substrings, tokens
+from wastelens.llm import (
+    embedding_dedup,
+    impact_search,
+    jaccard,
+    licenses,
+    mixing,
+    packing,
+    sharding,
+    substrings,
+    tokens,
+    toxicity,
+)
 from wastelens.llm.license_templates import COMMON_NAMES
-from wastelens.llm.tables import read_documents, read_embeddings
+from wastelens.llm.pii.candidates import GENERATORS, KINDS
+from wastelens.llm.pii.detection import find_personal_data, fit_detector
+from wastelens.llm.pii.examples import made_up_examples
+from wastelens.llm.tables import read_documents, read_embeddings, read_labels
 from wastelens.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -62,6 +76,25 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.jaccard_classes(read_documents(spark, data_dir))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: all spans, and counts and a checksum of those that are certain."""
+
+    def of_kind(spans: str, kind: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"] == kind)
+
+    def listed(spans: str) -> Column:
+        ordered = F.concat(*(of_kind(spans, kind) for kind in KINDS))
+        return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = find_personal_data(read_documents(spark, data_dir), fit_detector(made_up_examples(spark)))
+    return found.select("doc_id", "spans", F.filter("spans", lambda span: span["certain"]).alias("certain")).select(
+        "doc_id",
+        *(F.size(of_kind("certain", kind)).cast("long").alias(f"n_{kind}") for kind, *_, rule in GENERATORS if rule),
+        F.sha2(listed("certain"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shuffled shards whose row counts are at most one apart."""
     documents = read_documents(spark, data_dir).select("doc_id", "text")
@@ -82,6 +115,14 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was kept from the model."""
+    documents = read_documents(spark, data_dir)
+    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity(documents, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes of each document, when the sources weigh 1, 2 and 3 in turn."""
     documents = read_documents(spark, data_dir)
@@ -96,3 +137,12 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
     pieces = tokens.tokenize_into_pieces(documents, path, END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True)
     summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(summed, SEQUENCE_TOKENS)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a model may learn from. A third is held out, to measure it with."""
+    return read_labels(spark, data_dir).where(~_is_held_out())
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
