@@ -19,8 +19,9 @@ _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids bina
 _BATCH_BYTES = 8 * 1024 * 1024
 _ID_LISTS = pa.list_(pa.uint32())
 _WORDS_REMEMBERED = 2_000_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 48
 _SEPARATOR = "|"
+_WORD_END = np.uint32(2**32 - 1)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,12 +41,15 @@ def tokenize_into_pieces(
     A null or empty text is ``end_id`` alone. A null id is passed on, and each repeated row gives its own pieces.
     Other columns are left out. No rows give no rows.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    kit = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = (_WordEncoder if by_word else _TextEncoder)(Tokenizer.from_str(definition.value))
+        # A worker keeps its copy of a broadcast value from task to task, and so the words that its encoder has met.
+        own = kit.value
+        if "encoder" not in own:
+            own["encoder"] = (_WordEncoder if by_word else _TextEncoder)(Tokenizer.from_str(own["definition"]))
         for batch in text_batches(batches, _BATCH_BYTES):
-            yield _cut(batch["doc_id"], *encoder.encode(batch["text"]), end_id, capacity)
+            yield _cut(batch["doc_id"], *own["encoder"].encode(batch["text"]), end_id, capacity)
 
     return documents.select(documents["doc_id"].cast("long"), "text").mapInArrow(tokenize, _PIECE_SCHEMA)
 
@@ -58,13 +62,11 @@ class _TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the texts' bounds in them."""
-        return flat(self._each(texts.fill_null("").to_pylist()))
-
-    def _each(self, texts: list[str]) -> pa.ListArray:
-        return pa.array([self._ids(text) for text in texts], _ID_LISTS)
+        return flat(pa.array([self._ids(text or "") for text in texts.to_pylist()], _ID_LISTS))
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
 
 
 class _WordEncoder(_TextEncoder):
@@ -79,23 +81,30 @@ class _WordEncoder(_TextEncoder):
         if len(self._words) > _WORDS_REMEMBERED:
             self._forget()
         words = split_words(texts.cast(pa.string()))
-        places = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy().copy()
+        # Looking up the known words among those of the batch builds the smaller of the two hash tables.
+        entries = pc.index_in(self._words, words.vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(words.vocabulary), -1)
+        places[entries[entries >= 0]] = np.flatnonzero(entries >= 0)
         new = words.vocabulary.filter(places < 0)
         places[places < 0] = np.arange(len(new)) + len(self._words)
-        calls = [new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL)]
-        self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._together, calls)])
+        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new.to_numpy(zero_copy_only=False))])
+        self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
         return words.expand(self._word_ids.take(places))
 
-    def _together(self, words: pa.Array) -> pa.ListArray:
-        """Encode many words in one call, parted by a separator, unless one of them yields that separator itself."""
-        spelled = words.to_numpy(zero_copy_only=False).tolist()
-        ids = self._ids(f" {_SEPARATOR} ".join([*spelled, ""]))
-        ends = np.flatnonzero(ids == self._separator)
-        if len(ends) != len(words):
-            return self._each(spelled)
+    def _encode_words(self, words: np.ndarray) -> pa.ListArray:
+        calls = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
+        ids = np.concatenate([np.empty(0, np.uint32), *map(self._together, calls)])
+        ends = np.flatnonzero(ids == _WORD_END)
         return lists(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
 
+    def _together(self, words: np.ndarray) -> np.ndarray:
+        """Each word's ids and ``_WORD_END``. One call does for all, unless a word yields the separator itself."""
+        ids = self._ids(f" {_SEPARATOR} ".join([*words, ""]))
+        ends = ids == self._separator
+        if np.count_nonzero(ends) == len(words):
+            return np.where(ends, _WORD_END, ids)
+        return np.concatenate([np.append(self._ids(word), _WORD_END) for word in words])
+
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
