@@ -62,14 +62,15 @@ def test_shape_replaces_ascii_only(spark):
     check(spark, text.shape, {"Mar 3é/２": "aaa 9é/２", "": "", None: None})
 
 
-def test_product_words_leave_out_the_packaging_note(spark):
+def test_a_name_is_read_to_its_end(spark):
     cases = {
-        "Chef's Low-fat\tYogurt, Twin Pack": ["chef's", "low-fat", "yogurt"],
-        "弁当 box (large)": ["弁当", "box"],
+        "Chef's Low-fat\tYogurt, Twin Pack": ["chef's", "low-fat", "yogurt", "twin", "pack"],
+        "弁当 box (large)": ["弁当", "box", "large"],
         "?": [],
         None: [],
     }
-    check(spark, text.product_words, cases)
+    check(spark, text.words, cases)
+    check(spark, text.segments, {"Acme (organic) Yogurt, 1 l": ["Acme ", "organic", " Yogurt", " 1 l"], None: []})
 
 
 def test_only_finite_numbers_are_usable(spark):

@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import random
+import time
 
 import pytest
 
@@ -70,8 +71,31 @@ def test_a_family_spans_brands_flavours_packs_and_typos(spark):
     assert_same_rows(top_families(items, limit=2), [(1, "Yogurt", 5, 49, 122.5), (2, "Rice", 1, 47, 117.5)])
 
 
+def test_any_segment_can_name_the_product_and_a_family_keeps_its_real_spelling(spark):
+    alone = ["yogurt", "sandwich", *["ham"] * 9, "twin pack", "mac & cheese", '9" pie', "acme"]
+    expected = {
+        "Acme (organic) Yogurt": "Yogurt",
+        "Ham, Egg And Cheese Sandwich": "Sandwich",
+        "Yogurt, Twin Pack": "Yogurt",
+        "Tuna Mac & Cheese (large)": "Mac & Cheese",
+        'Frozen, Seeded 9" Pie': '9" Pie',
+        "Odd Thing, Twin Pack": "Odd Thing",
+    }
+    items = processed(spark, [item(food_detail=name) for name in [*alone, *expected, *["ham, twin pack"] * 60]])
+    assert expected.items() <= dict(name_families(items).select("food_detail", "family").collect()).items()
+
+
+def test_two_pasted_texts_one_edit_apart_are_linked_quickly(spark):
+    pasted = "".join(random.Random(1).choices("abcdefgh", k=200_000))
+    names = [pasted, pasted[:70_000] + pasted[70_001:], "xx" + pasted[2:]]
+    started = time.monotonic()
+    clusters = cluster_names(frame(spark, [item(retailer_detail=name) for name in names]))
+    assert column(clusters, "cluster_names") == [1, 2, 2]
+    assert time.monotonic() - started < 120
+
+
 def test_a_name_of_thousands_of_words_finds_its_family(spark):
-    rambling = " ".join(f"word{number}" for number in range(2500)) + " yogurt"
+    rambling = " ".join(f"word{number}" for number in range(40_000)) + " yogurt"
     items = processed(spark, [item(food_detail=name) for name in ("yogurt", "yogurt", rambling)])
     assert column(name_families(items), "family") == ["Yogurt", "Yogurt"]
 
@@ -107,13 +131,22 @@ def test_notes_that_never_repeat_are_clustered_by_their_words(spark):
 
 
 def test_a_remark_does_not_move_a_sample_note_away_from_its_phrase(spark):
-    notes = cluster_notes(raw_items(spark, sample_dir("sf0.01")), topics=20, seed=0)
+    notes = cluster_notes(raw_items(spark, sample_dir("sf0.01")), topics=20)
     theme = dict(notes.select("note", "cluster").collect())
     remarked = {note: note.partition("; ")[0] for note in theme if note.count("; ") == 1}
     assert all(theme[note] == theme[phrase] for note, phrase in remarked.items())
     assert len({theme[note] for note in remarked}) == len(set(remarked.values())) > 10
 
 
+@pytest.mark.parametrize("count", [30, 3000])
+def test_one_off_notes_leave_the_sample_themes_as_they_are(spark, count):
+    sample = raw_items(spark, sample_dir("sf0.01"))
+    one_offs = frame(spark, [item(label_explanation=f"alpha{n} beta{n} gamma{n}") for n in range(count)])
+    themes = note_topics(sample.union(one_offs)).orderBy("topic").select("other", "example", "items").collect()
+    assert themes[:-1] == note_topics(sample).orderBy("topic").select("other", "example", "items").collect()
+    assert len(themes) == 17 and (themes[-1]["other"], themes[-1]["items"]) == (True, count)
+
+
 def test_every_note_counts_under_exactly_one_theme(spark, data_dir):
     noted = connect(data_dir).sql(r"SELECT count(*) FROM waste_raw WHERE regexp_matches(label_explanation, '\S')")
     assert sum(column(queries.label_explanation_topics(spark, data_dir), "items")) == noted.fetchall()[0][0]

@@ -62,6 +62,24 @@ def test_a_strict_weekly_rhythm_is_forecast_exactly_from_a_short_history(spark):
     assert [row["forecast_items"] for row in forecast] == pytest.approx([row["actual_items"] for row in forecast])
 
 
+def test_old_rows_count_but_a_stray_date_adds_no_empty_years(spark):
+    recent = [item(date_collected=str(CUTOFF - dt.timedelta(age))) for age in range(1, 15)] * 10
+
+    def forecast(*days: str) -> list[float]:
+        rows = recent + [item(date_collected=day) for day in days]
+        return column(forecast_items(processed(spark, rows), CUTOFF), "forecast_items")
+
+    assert forecast("2023-11-06") != pytest.approx(forecast(), rel=1e-3)
+    assert forecast("2000-01-01") == pytest.approx(forecast())
+
+
+def test_words_after_a_comma_change_a_predicted_price(spark):
+    prices = {"yogurt": 2.0, "yogurt, twin pack": 4.0, "rice": 1.5}
+    rows = [item(food_detail=name, **{PRICE: price}) for name, price in prices.items()] * 200
+    items = processed(spark, [*rows, item(food_detail="rice, twin pack", **LATER)])
+    assert column(predict_prices(items, CUTOFF), "predicted_value") == [pytest.approx(3, rel=0.05)]
+
+
 def test_predictions_are_valid_for_awkward_items_and_cover_all_that_did_not_train(spark, awkward_dir):
     def untrained(condition: str) -> int:
         return len(processed_rows(awkward_dir).filter(f"({DAY} < '{CUTOFF}' AND {condition}) IS NOT TRUE"))

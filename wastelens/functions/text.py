@@ -44,6 +44,6 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.ifnull(text, F.lit(""))), F.lit(f"{letters}(?:['-]{letters})*+"), 0)
 
 
-def product_words(name: Column) -> Column:
-    """The words of a product name without the packaging note that follows a comma or a bracket."""
-    return words(F.regexp_extract(name, r"[^,(]+", 0))
+def segments(name: Column) -> Column:
+    """The parts of a name between its commas and brackets; none for null."""
+    return F.regexp_extract_all(F.ifnull(name, F.lit("")), F.lit(r"[^,()]+"), 0)

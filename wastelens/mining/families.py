@@ -1,14 +1,15 @@
 """Product families: one name for a product across its brands, flavours, pack sizes and typos.
 
-Collectors put the product last ("Acme Low-fat Yogurt, Twin Pack") and often write it on its own. So a name
-belongs to whichever of its endings is most often used as a whole name. No word list is needed.
+Collectors put the product at the end of a name ("Acme (organic) Yogurt") or before a note on it ("Low-fat Yogurt,
+Twin Pack"), and often write it on its own. So the product is the last segment of a name that ends in something
+which also stands alone, and the family is the commonest such ending. No word list is needed.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wastelens.functions.measures import commonest, item_count, sums, total_value
-from wastelens.functions.text import fold, product_words
+from wastelens.functions.text import fold, segments, strip, words
 from wastelens.operators.lookup import lookup
 from wastelens.operators.ranking import top_rows
 from wastelens.operators.typos import likely_corrections
@@ -16,6 +17,8 @@ from wastelens.scratch import materialize
 
 # A word is taken for a typo of one that is a single edit away and this many times as common.
 TYPO_RATIO = 20
+# An ending stands alone if at least one in this many of its uses is as a whole name.
+ALONE_ONE_IN = 50
 
 
 def name_families(items: DataFrame) -> DataFrame:
@@ -33,40 +36,56 @@ def top_families(items: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def _names_with_family(items: DataFrame) -> DataFrame:
-    names = materialize(
-        items.dropna(subset=["food_detail"])
-        .groupBy("food_detail")
-        .agg(item_count(), total_value())
-        .withColumn("words", product_words(F.col("food_detail")))
+    totals = items.dropna(subset=["food_detail"]).groupBy("food_detail").agg(item_count(), total_value())
+    # A number stands in for each name, so that a long one is not repeated beside each of its words.
+    names = materialize(totals.withColumn("name", F.monotonically_increasing_id()))
+    worded = F.filter(segments(F.col("food_detail")), lambda part: F.size(words(part)) > 0)
+    parts = names.withColumn("parts", worded).select(
+        "name", "items", (F.size("parts") == 1).alias("only"), F.posexplode("parts").alias("segment", "text")
     )
-    endings = materialize(_endings(names))
-    whole_uses = endings.where(F.col("pos") == 0).groupBy("ending").agg(F.sum("items").alias("whole_uses"))
-    choices = (
-        lookup(endings, whole_uses, ["ending"], "inner")
-        .groupBy("food_detail")
-        .agg(commonest(F.col("ending"), F.col("whole_uses")).alias("family"))
+    endings = materialize(_endings(parts))
+
+    alone = F.when(F.col("only") & F.col("whole"), F.col("items")).otherwise(0)
+    uses = endings.groupBy("ending").agg(F.sum("items").alias("uses"), F.sum(alone).alias("alone"))
+    # If nothing in a name stands alone, its first segment is taken for the product.
+    merit = F.struct(
+        F.when(F.col("alone") * ALONE_ONE_IN >= F.col("uses"), F.col("segment")), -F.col("segment"), "alone", "length"
+    )
+    choices = lookup(endings, uses, ["ending"]).groupBy("name").agg(F.max_by("ending", merit).alias("ending"))
+    spellings = (
+        endings.where("whole")
+        .join(parts.select("name", "segment", strip(F.col("text")).alias("text")), ["name", "segment"])
+        .groupBy("ending")
+        .agg(commonest(F.col("text"), F.col("items")).alias("family"))
     )
     # A name without any word, such as "?", is a family of its own.
-    family = F.initcap(F.coalesce("family", fold(F.col("food_detail"))))
-    return names.drop("words").join(choices, "food_detail", "left").withColumn("family", family)
+    family = F.coalesce("family", fold(F.col("food_detail")))
+    return names.join(lookup(choices, spellings, ["ending"]), "name", "left").withColumn("family", family)
+
 
+def _endings(parts: DataFrame) -> DataFrame:
+    """Each segment's ``ending`` of every ``length`` in words, with typos mended, and whether it is the ``whole``.
 
-def _endings(names: DataFrame) -> DataFrame:
-    """Each name's ``ending`` from the word at every ``pos`` on, with its typos mended."""
-    words = names.select("food_detail", "items", F.posexplode("words").alias("pos", "word"))
-    from_here_on = Window.partitionBy("food_detail").orderBy(F.desc("pos"))
-    mended = F.reverse(F.collect_list(F.coalesce("correction", "word")).over(from_here_on))
-    return lookup(words, _corrections(names), ["word"]).select(
-        "food_detail", "items", "pos", F.array_join(mended, " ").alias("ending")
+    An ending is a running digest of the words from the last one back, so each takes constant time and space.
+    """
+    written = parts.select("*", F.posexplode(words(F.col("text"))).alias("pos", "word")).drop("text")
+    meant = F.posexplode(F.split(F.coalesce("correction", "word"), " ")).alias("half", "meant")
+    mended = lookup(written, _corrections(parts), ["word"]).select("*", meant)
+    backwards = Window.partitionBy("name", "segment").orderBy(F.desc("pos"), F.desc("half"))
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "meant", "length")).over(backwards) for seed in (1, 2))
+    return (
+        mended.withColumn("length", F.row_number().over(backwards))
+        .withColumns({"ending": F.struct(*halves), "whole": F.col("pos") + F.col("half") == 0})
+        .select("name", "items", "only", "segment", "length", "ending", "whole")
     )
 
 
-def _corrections(names: DataFrame) -> DataFrame:
+def _corrections(parts: DataFrame) -> DataFrame:
     """What each mistyped ``word`` was meant to be: another word, or two that lost the space between them."""
-    words = names.select("items", "words", F.posexplode("words").alias("pos", "word"))
-    with_next = F.concat("word", F.lit(" "), F.get("words", F.col("pos") + 1))
+    listed = parts.select("items", words(F.col("text")).alias("words"))
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
     counts = (
-        words.withColumn("word", F.explode(F.array("word", with_next)))
+        listed.withColumn("word", F.explode(F.concat("words", pairs)))
         .groupBy("word")
         .agg(F.sum("items").alias("count"))
         .where(F.isnotnull("word") & (~F.col("word").contains(" ") | (F.col("count") >= TYPO_RATIO)))

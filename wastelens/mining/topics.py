@@ -1,11 +1,15 @@
 """The themes of the notes that collectors write about labels.
 
 Most notes are a stock phrase with a remark or a slip added. So notes are first gathered around the phrases
-that they vary, and only if that leaves too many groups are the groups clustered by their words.
+that they vary. The heaviest phrases that are unlike each other then found the themes, and every phrase joins the
+theme that it resembles most. What resembles none, or is too rare to be a theme, is counted as "other".
 """
 
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame, Window
+import json
+import math
+
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wastelens.functions.measures import commonest, item_count, percent, sums
@@ -13,27 +17,33 @@ from wastelens.functions.text import fold, words
 from wastelens.operators.components import with_components
 from wastelens.operators.lookup import lookup
 from wastelens.operators.ranking import top_rows
-from wastelens.operators.training import with_clusters
 from wastelens.scratch import materialize
 
-HASH_BUCKETS = 2**16
+OTHER = -1
+# Phrases resemble each other from this cosine between their sets of words.
+MIN_LIKENESS = 0.5
+# A theme holds at least this share of the items with a note.
+MIN_THEME_SHARE = 0.005
+# So many of the heaviest phrases are tried as founders, for each theme that is wanted.
+CANDIDATES_PER_THEME = 50
 # A word describes a theme if it scores at least this share of what the theme's best word does.
 TELLING_SHARE = 0.25
 
 
-def note_topics(raw: DataFrame, topics: int = 20, terms: int = 5, seed: int = 0) -> DataFrame:
+def note_topics(raw: DataFrame, topics: int = 20, terms: int = 5) -> DataFrame:
     """Up to ``topics`` themes, each with its most telling words, commonest note, notes, items and share.
 
-    Every item with a note that is not blank counts under exactly one theme. ``topic`` numbers the themes from
-    the largest.
+    ``topic`` numbers the themes from the largest. Notes that fit none are counted in one more row, marked
+    ``other``, so every item with a note that is not blank counts exactly once.
     """
-    notes = cluster_notes(raw, topics, seed)
+    notes = cluster_notes(raw, topics)
     themes = notes.groupBy("cluster").agg(
         commonest(F.col("note"), F.col("items")).alias("example"), F.count("*").alias("notes"), *sums("items")
     )
-    all_themes = Window.partitionBy()
+    all_themes, is_other = Window.partitionBy(), F.col("cluster") == OTHER
     return themes.join(_telling_terms(notes, terms), "cluster", "left").select(
-        F.row_number().over(all_themes.orderBy(F.desc("items"), "example")).alias("topic"),
+        F.row_number().over(all_themes.orderBy(is_other, F.desc("items"), "example")).alias("topic"),
+        is_other.alias("other"),
         F.coalesce("top_terms", F.array()).alias("top_terms"),
         "example",
         "notes",
@@ -42,7 +52,7 @@ def note_topics(raw: DataFrame, topics: int = 20, terms: int = 5, seed: int = 0)
     )
 
 
-def cluster_notes(raw: DataFrame, topics: int, seed: int) -> DataFrame:
+def cluster_notes(raw: DataFrame, topics: int) -> DataFrame:
     """Each distinct ``note`` with its ``items``, its ``terms`` and the ``cluster`` of its theme."""
     spellings = raw.dropna(subset=["label_explanation"]).groupBy("label_explanation").agg(item_count())
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
@@ -54,9 +64,7 @@ def cluster_notes(raw: DataFrame, topics: int, seed: int) -> DataFrame:
     notes = materialize(with_components(notes, _variant_edges(notes)))
     commonest_terms = F.max_by("terms", F.struct("items", "node"))
     phrases = notes.groupBy("component").agg(*sums("items"), commonest_terms.alias("terms"))
-    if phrases.count() <= topics:
-        return notes.withColumnRenamed("component", "cluster")
-    return lookup(notes, _cluster_phrases(materialize(phrases), topics, seed), ["component"])
+    return lookup(notes, _cluster_phrases(materialize(phrases), topics), ["component"])
 
 
 def _variant_edges(notes: DataFrame) -> DataFrame:
@@ -78,13 +86,35 @@ def _variant_edges(notes: DataFrame) -> DataFrame:
     )
 
 
-def _cluster_phrases(phrases: DataFrame, topics: int, seed: int) -> DataFrame:
-    """K-means on TF-IDF directions, as notes are too short for a mixture model. Hashing spares a vocabulary."""
-    counted = HashingTF(numFeatures=HASH_BUCKETS, inputCol="terms", outputCol="counts").transform(phrases)
-    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
-    directions = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    points = directions.select("component", "items", "features")
-    return with_clusters(points, ["component"], topics, seed, weightCol="items").select("component", "cluster")
+def _cluster_phrases(phrases: DataFrame, topics: int) -> DataFrame:
+    """The ``cluster`` of each phrase's ``component``: the number of the founder that it resembles most."""
+    founders = F.from_json(F.lit(json.dumps(_founders(phrases, topics))), "array<array<string>>")
+
+    def likeness(founder: Column, number: Column) -> Column:
+        shared = F.size(F.array_intersect(founder, "terms"))
+        cosine = F.try_divide(shared, F.sqrt(F.size(founder).cast("double") * F.size("terms")))
+        return F.struct(cosine.alias("cosine"), (-number).alias("rank"))
+
+    best = F.array_max(F.transform(founders, likeness))
+    cluster = F.when(best["cosine"] >= MIN_LIKENESS, -best["rank"]).otherwise(OTHER)
+    assigned = materialize(phrases.select("component", "items", cluster.alias("cluster")))
+    sizes = dict(assigned.groupBy("cluster").agg(F.sum("items")).collect())
+    themes = [number for number, items in sizes.items() if items >= MIN_THEME_SHARE * sum(sizes.values())]
+    cluster = F.when(F.col("cluster").isin(themes), F.col("cluster")).otherwise(OTHER)
+    return assigned.select("component", cluster.alias("cluster"))
+
+
+def _founders(phrases: DataFrame, topics: int) -> list[list[str]]:
+    """The words of up to ``topics`` phrases, heaviest first, of which none resembles an earlier one."""
+    heaviest = phrases.where(F.size("terms") > 0).orderBy(F.desc("items"), "component")
+    founders: list[list[str]] = []
+    for row in heaviest.limit(topics * CANDIDATES_PER_THEME).collect():
+        own = set(row["terms"])
+        if all(len(own.intersection(other)) < MIN_LIKENESS * math.sqrt(len(own) * len(other)) for other in founders):
+            founders.append(row["terms"])
+        if len(founders) == topics:
+            break
+    return founders
 
 
 def _telling_terms(notes: DataFrame, limit: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wastelens.functions.text import fold, product_words
+from wastelens.functions.text import fold, segments, words
 
 HASH_BUCKETS = 2**16
 
@@ -27,6 +27,7 @@ def _category_token(name: str) -> Column:
 
 
 def _product_tokens() -> Column:
-    """Every word, for brand and variety, and once more the last one, which names the product itself."""
-    name = product_words(F.col("food_detail"))
-    return F.array_append(name, F.concat_ws("=", F.lit("last_word"), F.try_element_at(name, F.lit(-1))))
+    """Every word, for brand and variety, and once more those that end a segment: the product and its packaging."""
+    name = F.col("food_detail")
+    last_words = F.transform(segments(name), lambda part: F.concat(F.lit("last="), F.get(F.reverse(words(part)), 0)))
+    return F.concat(words(name), F.array_compact(last_words))

@@ -5,49 +5,54 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wastelens.functions.measures import item_count
+from wastelens.functions.measures import item_count, sums
 from wastelens.schemas import DAY, FOOD_KINDS
 
-LEVEL_DAYS = 4 * 7
-RHYTHM_DAYS = 16 * 7
+# A week counts half as much as the one so many weeks after it.
+LEVEL_HALF_LIFE = 2
+RHYTHM_HALF_LIFE = 26
+_WEEK = 7
 
 
 def forecast_items(items: DataFrame, cutoff: dt.date, horizon_days: int = 28) -> DataFrame:
     """For each kind of food and day from ``cutoff``: the items forecast, beside those actually collected.
 
-    A forecast is the kind's mean over the last four weeks, times a factor for the weekday. The weekly rhythm
-    comes from the collectors' routine and not from the food, so all kinds share one, measured over sixteen
-    weeks. Only those weeks are read, and once they are counted a few hundred rows are left.
+    A forecast is the kind's daily mean, times a factor for the weekday. Both are learned from all earlier days,
+    with weights that fade with age: quickly for the mean, and slowly for the weekly rhythm, which comes from the
+    collectors' routine and is shared by all kinds. A day without items counts as zero, but a whole week without
+    any as unknown, so a stray old date does not add years of empty days. Only the daily counts are shuffled.
     """
-    start = cutoff - dt.timedelta(days=RHYTHM_DAYS)
-    end = cutoff + dt.timedelta(days=horizon_days - 1)
-    counts = (
-        items.where(F.col(DAY).between(start, end) & F.col("food_type").isin(*FOOD_KINDS))
-        .groupBy("food_type", DAY)
-        .agg(item_count())
-    )
-    calendar = items.sparkSession.range(RHYTHM_DAYS + horizon_days).select(
-        F.date_add(F.lit(start), F.col("id").cast("int")).alias(DAY),
+    end = cutoff + dt.timedelta(days=horizon_days)
+    collected = items.where((F.col(DAY) < end) & F.col("food_type").isin(*FOOD_KINDS))
+    calendar = items.sparkSession.range(horizon_days).select(
         F.explode(F.lit(list(FOOD_KINDS))).alias("food_type"),
+        F.date_add(F.lit(cutoff), F.col("id").cast("int")).alias(DAY),
+        F.lit(0).alias("items"),
+    )
+    counts = collected.groupBy("food_type", DAY).agg(item_count())
+    series = counts.unionByName(calendar).groupBy("food_type", DAY).agg(*sums("items"))
+    # Ages count from 0 on the day before the cut-off. Later days have none, and so no weight.
+    age = F.when(F.col(DAY) < cutoff, F.datediff(F.lit(cutoff), DAY) - 1)
+    aged = series.withColumns({"age": age, "week": F.floor(age / _WEEK)})
+    everything = Window.partitionBy()
+    observed_days = F.least(F.lit(_WEEK), F.max("age").over(everything) - F.col("week") * _WEEK + 1)
+    weighted = aged.withColumns(
+        {
+            "weeks_back": F.col("week") - F.min("week").over(everything),
+            "days": observed_days / F.count("*").over(Window.partitionBy("week")),
+        }
     )
-    series = calendar.join(counts, ["food_type", DAY], "left")
-    # Days before the first collection are unknown, whereas later days without items count as zero.
-    first_collection = F.min(F.when(F.isnotnull("items"), F.col(DAY))).over(Window.partitionBy())
-    in_history = (F.col(DAY) >= first_collection) & (F.col(DAY) < cutoff)
-    series = series.withColumn("history", F.when(in_history, F.zeroifnull("items")))
-    return series.select(
-        "food_type",
-        DAY,
-        F.zeroifnull("items").alias("actual_items"),
-        (_level(cutoff) * _weekday_factor()).alias("forecast_items"),
-    ).where(F.col(DAY) >= cutoff)
-
 
-def _level(cutoff: dt.date) -> Column:
-    recent = F.when(F.col(DAY) >= cutoff - dt.timedelta(days=LEVEL_DAYS), F.col("history"))
-    return F.zeroifnull(F.avg(recent).over(Window.partitionBy("food_type")))
+    level = F.try_divide(
+        _faded("items", LEVEL_HALF_LIFE).over(Window.partitionBy("food_type")),
+        _faded("days", LEVEL_HALF_LIFE).over(everything),
+    )
+    rhythm = _faded("items", RHYTHM_HALF_LIFE)
+    factor = _WEEK * F.try_divide(rhythm.over(Window.partitionBy(F.weekday(DAY))), rhythm.over(everything))
+    return weighted.select(
+        "food_type", DAY, F.col("items").alias("actual_items"), F.zeroifnull(level * factor).alias("forecast_items")
+    ).where(F.col(DAY) >= cutoff)
 
 
-def _weekday_factor() -> Column:
-    on_weekday = F.avg("history").over(Window.partitionBy(F.weekday(DAY)))
-    return F.coalesce(F.try_divide(on_weekday, F.avg("history").over(Window.partitionBy())), F.lit(1.0))
+def _faded(amount: str, half_life: float) -> Column:
+    return F.sum(F.col(amount) * F.pow(0.5, F.col("weeks_back") / half_life))

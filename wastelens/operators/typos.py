@@ -5,26 +5,42 @@ equal, and by an insertion exactly if one is the other with a character deleted.
 texts by what is left of them after one deletion.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wastelens.operators.lookup import lookup
+from wastelens.scratch import materialize
 from wastelens.session import shuffle_partitions
 
-WHOLE_TEXT = 0
+WHOLE_TEXT = -1
 
 
 def deletions(texts: DataFrame, column: str) -> DataFrame:
-    """Each row once as it is and once for every ``place``, from 1, at which a character can be deleted.
+    """In place of each text, one row for the whole of it and one for every ``place`` that can be deleted.
 
-    ``remainder`` is a 128-bit digest of what is left, so a long text costs no more per row than a short one.
-    The texts that share a remainder are bounded by length and alphabet, not by the size of the table.
+    Texts are told apart by ``node``. ``remainder`` is a 128-bit digest of what is left: the exclusive or of a hash
+    of each character with its position. A deletion moves the later characters up by one, so a running total gives
+    each digest in constant time. The texts that share a remainder are bounded by length and alphabet.
     """
-    text, place = F.col(column), F.col("place")
-    left_over = F.concat(F.left(text, place - 1), F.substr(text, place + 1))
+    others = [name for name in texts.columns if name != column]
     # Rows multiply by the length of their text, which Spark cannot foresee when it sizes partitions.
-    spread = texts.repartition(shuffle_partitions(texts.sparkSession), column)
-    places = spread.withColumn("place", F.explode(F.sequence(F.lit(WHOLE_TEXT), F.length(text))))
-    return places.withColumn("remainder", F.unhex(F.md5(left_over)))
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "node")
+    # Deleting an added last element leaves the whole text.
+    elements = F.array_append(F.array_remove(F.split(column, ""), ""), F.lit(None).cast("string"))
+    characters = spread.select(*others, F.posexplode(elements).alias("place", "character"))
+    in_order = Window.partitionBy("node").orderBy("place")
+    up_to_here = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def digest(seed: int) -> Column:
+        hashes = (F.xxhash64(F.lit(seed), "character", F.col("place") - shift) for shift in (0, 1))
+        staying, moved = (F.when(F.isnull("character"), 0).otherwise(value) for value in hashes)
+        put_back = F.bit_xor(staying.bitwiseXOR(moved)).over(up_to_here)
+        return F.bit_xor(moved).over(everywhere).bitwiseXOR(put_back).bitwiseXOR(staying).alias(f"half_{seed}")
+
+    digested = characters.withColumn("remainder", F.struct(digest(1), digest(2)))
+    place = F.when(F.isnull("character"), WHOLE_TEXT).otherwise(F.col("place"))
+    return digested.select(*others, place.alias("place"), "remainder")
 
 
 def typo_edges(texts: DataFrame, column: str) -> DataFrame:
@@ -37,7 +53,7 @@ def typo_edges(texts: DataFrame, column: str) -> DataFrame:
     shorter_text = F.max(F.when(F.col("place") == WHOLE_TEXT, F.col("node"))).over(same_remainder)
     first_of_place = F.min("node").over(same_remainder.orderBy("place").rangeBetween(0, 0))
     return (
-        deletions(texts, column)
+        deletions(texts.select("node", column), column)
         .select(F.col("node").alias("a"), F.coalesce(shorter_text, first_of_place).alias("b"))
         .where(F.col("a") != F.col("b"))
     )
@@ -48,16 +64,20 @@ def likely_corrections(counts: DataFrame, column: str, min_ratio: float) -> Data
 
     Each text is compared only with the commonest text of each of its remainders and places.
     """
-    entry = F.struct("count", F.col(column).alias("text"))
+    # Numbers stand in for the texts, which may be long. They ascend with the texts, so that ties fall repeatably.
+    texts = materialize(materialize(counts).orderBy(column).withColumn("node", F.monotonically_increasing_id()))
+    entry = F.struct("count", "node")
     same_remainder = Window.partitionBy("remainder")
     is_whole = F.col("place") == WHOLE_TEXT
     longer = F.max(entry).over(same_remainder)
     shorter = F.max(F.when(is_whole, entry)).over(same_remainder)
     substituted = F.max(entry).over(same_remainder.orderBy("place").rangeBetween(0, 0))
-    return (
-        deletions(counts, column)
+    meant = (
+        deletions(texts.select("node", "count", column), column)
         .withColumn("neighbour", F.when(is_whole, longer).otherwise(F.greatest(shorter, substituted)))
         .where(F.col("neighbour.count") >= min_ratio * F.col("count"))
-        .groupBy(column)
-        .agg(F.max("neighbour")["text"].alias("correction"))
+        .groupBy("node")
+        .agg(F.max("neighbour")["node"].alias("meant"))
     )
+    corrections = texts.select(F.col("node").alias("meant"), F.col(column).alias("correction"))
+    return lookup(texts.join(meant, "node"), corrections, ["meant"]).select(column, "correction")
