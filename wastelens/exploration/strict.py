@@ -1,5 +1,7 @@
 """The analyst's cleaning. It forgives white space around a date, but never turns a bad date into null."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from wastelens.operators.cleaning import both_dates, passes_trimmed_date_check
 from wastelens.schemas import DATE_COLUMNS
 from wastelens.sources.lake import write_folder
 
+log = logging.getLogger(__name__)
+
 
 def has_readable_dates() -> Column:
     """Whether both dates are real ``yyyy-MM-dd`` days once white space is stripped from their ends."""
@@ -26,7 +30,8 @@ def clean_strictly(raw: DataFrame, quarantine: str | None = None) -> DataFrame:
     written there unchanged instead.
     """
     if quarantine is not None:
-        write_folder(raw.where(passes_trimmed_date_check() & ~has_readable_dates()), quarantine)
+        if set_aside := write_folder(raw.where(passes_trimmed_date_check() & ~has_readable_dates()), quarantine):
+            log.warning("%d rows with an impossible day are in %s", set_aside, quarantine)
         return readable_items(raw)
     texts = (F.col(name).cast("string") for name in DATE_COLUMNS)
     failure = F.raise_error(F.format_string("Not a pair of yyyy-MM-dd days: '%s' and '%s'", *texts))

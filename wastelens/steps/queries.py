@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wastelens.exploration.categories import count_values, profile_categories
-from wastelens.exploration.strict import readable_items
+from wastelens.exploration.strict import clean_strictly, readable_items
 from wastelens.functions.dates import parse_day, stripped_text
 from wastelens.functions.measures import bar_label, item_count
 from wastelens.operators import cleaning
@@ -132,9 +132,13 @@ def filter_trimmed_date_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_items(spark, data_dir).where(cleaning.passes_trimmed_date_check())
 
 
-def parse_timestamp_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The midnights that the analyst's cleaning makes of readable dates."""
-    return readable_items(raw_items(spark, data_dir)).select("id", *DATE_COLUMNS)
+def parse_timestamp_strict(spark: SparkSession, data_dir: str, set_aside: bool = True) -> DataFrame:
+    """The midnights that the strict parse makes of both dates.
+
+    A row with an impossible day goes to a quarantine, or without ``set_aside`` makes the run fail.
+    """
+    quarantine = Lake.scratch(spark).quarantine(DEFAULT_TABLE, "not_a_day") if set_aside else None
+    return clean_strictly(raw_items(spark, data_dir), quarantine).select("id", *DATE_COLUMNS)
 
 
 def filter_null_category(spark: SparkSession, data_dir: str) -> DataFrame:
