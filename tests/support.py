@@ -9,6 +9,7 @@ import os
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -143,6 +144,12 @@ def data_files(folder: str) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}
 
 
+def table_files(rows: DataFrame) -> dict[Path, int]:
+    """The files that a table reads, each with the time at which it was written."""
+    paths = (Path(unquote(urlparse(uri).path)) for uri in rows.inputFiles())
+    return {path: path.stat().st_mtime_ns for path in paths}
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of a data folder as views."""
     connection = duckdb.connect()

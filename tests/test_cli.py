@@ -25,7 +25,7 @@ def run(spark, lake, capsys, monkeypatch):
     def command(*arguments) -> dict:
         cli.main([*map(str, arguments), "--lake", lake.root, "--database", lake.database])
         for table in spark.catalog.listTables(lake.database) if spark.catalog.databaseExists(lake.database) else []:
-            spark.sql(f"DROP TABLE {lake.table_name(table.name)}")
+            spark.sql(f"DROP {'VIEW' if table.tableType == 'VIEW' else 'TABLE'} {lake.table_name(table.name)}")
         return json.loads(capsys.readouterr().out or "{}")
 
     return command
@@ -47,6 +47,7 @@ def test_refresh_from_archives_and_then_correct(spark, lake, run, inbox, tmp_pat
     frame(spark, [update(1, "2024-05-01", id=2, food_detail="oats")], UPDATE_SCHEMA).write.parquet(f"{tmp_path}/u")
     assert run("correct", "--updates", tmp_path / "u")["touched_days"] == ["2024-03-01"]
     assert column(read_warehouse(spark, lake), "food_detail") == ["Oats", "Yogurt"]
+    assert run("expire", "--now", "2999-01-31")["expired_rows"] == 3
 
     (inbox / "walk.csv").write_text("\n".join([HEADER, record(id=1, food_detail="ham"), record(id=2)]))
     run("refresh", "--csv", inbox)
@@ -61,7 +62,10 @@ def test_the_stages_one_by_one_and_then_retention(spark, lake, run, inbox):
     assert column(read_warehouse(spark, lake), "id") == [1, 2]
     assert run("star") == {"loaded_rows": 2}
     assert run("expire")["expired_rows"] == 0
-    assert run("expire", "--now", "2999-01-31") == {"expired_rows": 3, "first_kept_day": "2999-01-01"}
+    assert run("compact", "--rows-per-file", 1) == {"rewritten_days": ["2024-03-01"]}
+    assert run("unused") == {"folders": []}
+    expired = run("expire", "--now", "2999-01-31")
+    assert expired == {"expired_rows": 3, "undated_rows": 0, "first_kept_day": "2999-01-01"}
     assert run("process", "--replace") == {"kept_rows": 0, "removed_rows": 0}
 
 

@@ -3,9 +3,10 @@
 import datetime as dt
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import HEADER, assert_same_rows, column, data_files, frame, item, record, sheets, update
+from tests.support import HEADER, assert_same_rows, column, data_files, frame, item, record, sheets, table_files, update
 from wastelens.operators.cleaning import clean_items
 from wastelens.plans.corrections import OutdatedWarehouseError, apply_corrections, correct_landed
 from wastelens.plans.land import land
@@ -96,7 +97,7 @@ def test_only_touched_days_are_rewritten_and_emptied_ones_go(spark, lake):
     versions, warehouse = RawTable(spark, lake), warehouse_table(spark, lake)
     versions.start(raw)
     warehouse.replace_all(clean_items(raw))
-    untouched = data_files(f"{warehouse.folder}/{DAY}=2024-03-01")
+    untouched = {path: time for path, time in table_files(warehouse.read()).items() if "2024-03-01" in str(path)}
     left = [f"{DAY}=2024-03-0{day}" for day in (1, 3, 9)]
 
     touched = []
@@ -104,12 +105,31 @@ def test_only_touched_days_are_rewritten_and_emptied_ones_go(spark, lake):
         report = apply_corrections(frame(spark, updates, UPDATE_SCHEMA), lake, update_warehouse=True)
         touched.append(set(report.touched_days))
         assert_same_rows(read_warehouse(spark, lake), clean_items(versions.read()))
-        assert column(spark.sql(f"SHOW PARTITIONS {warehouse.name}"), "partition") == left
-        assert sorted(path.name for path in Path(warehouse.folder).glob(f"{DAY}=*")) == left
-        assert data_files(f"{warehouse.folder}/{DAY}=2024-03-01") == untouched
+        assert column(spark.sql(f"SHOW PARTITIONS {warehouse.current().name}"), "partition") == left
+        assert sorted(path.parent.name for path in table_files(warehouse.read())) == left
+        assert untouched and untouched.items() <= table_files(warehouse.read()).items()
     assert touched[0] == {None, dt.date(23, 11, 14), *(dt.date(2024, 3, day) for day in (2, 3, 9))}
 
 
+def test_one_update_reads_whole_rows_only_from_the_days_it_touches(spark, lake):
+    stored = [item(id=number, date_collected=f"2024-03-0{1 + number % 3}") for number in range(30)]
+    versions = RawTable(spark, lake)
+    versions.start(frame(spark, stored), by_day=True)
+    warehouse_table(spark, lake).replace_all(clean_items(frame(spark, stored)))
+    # On purpose, the product column of the other days is given a type that cannot be read as text.
+    others = list(Path(versions.folder).glob("snapshots/*/*=2024-03-0[13]/*.parquet"))
+    for path in others:
+        rows = pq.ParquetFile(path).read()
+        pq.write_table(rows.drop_columns("food_detail").append_column("food_detail", rows["collection_lat"]), path)
+        path.with_name(f".{path.name}.crc").unlink()
+
+    stored[4] = item(id=4, date_collected="2024-03-02", food_detail="ham")
+    updates = frame(spark, [update(1, "2024-05-01", **stored[4])], UPDATE_SCHEMA)
+    assert apply_corrections(updates, lake, update_warehouse=True).touched_days == [dt.date(2024, 3, 2)]
+    assert len(others) == 2
+    assert_same_rows(read_warehouse(spark, lake), clean_items(frame(spark, stored)))
+
+
 def test_a_warehouse_with_items_that_are_no_longer_landed_takes_no_corrections(spark, lake):
     warehouse_table(spark, lake).replace_all(clean_items(frame(spark, [item(id=1), item(id=2)])))
     land(sheets(spark, {"a.csv": [HEADER, record(id=2)]}), lake)

@@ -6,8 +6,10 @@ import datetime as dt
 import io
 import math
 import os
+import random
 import zipfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -25,12 +27,14 @@ from tests.support import (
 )
 from wastelens.plans import land
 from wastelens.plans.land import LandingReport
-from wastelens.plans.queries import ingest_archives_to_lake
+from wastelens.plans.process import process_raw
+from wastelens.plans.queries import archive_retention, ingest_archives_to_lake
 from wastelens.plans.retention import expire_deliveries
 from wastelens.schemas import ARCHIVE_SCHEMA, RAW_SCHEMA
 from wastelens.sources.files import read_csv_lines, read_sheet_files
-from wastelens.sources.lake import DEFAULT_TABLE, Lake
-from wastelens.sources.tables import table_path
+from wastelens.sources.lake import DEFAULT_TABLE
+from wastelens.sources.records import join_lines
+from wastelens.sources.tables import raw_items, table_path
 
 
 def quarantined(spark, lake, reason: str):
@@ -95,6 +99,67 @@ def test_a_quote_that_is_never_closed_spoils_only_its_own_line(spark, tmp_path):
     assert column(read_csv_lines(spark, [str(tmp_path)]), "line_text") == sorted(records)
 
 
+@pytest.mark.parametrize("source", ["folder", "zip", "table"])
+def test_stray_quotes_spoil_no_sound_record(spark, lake, tmp_path, source):
+    lines = [record(id=n, label_explanation="two\nlines" if n == 650 else None) for n in range(1000)]
+    for place in (10, 400, 990):
+        lines[place] = lines[place].replace("yogurt", 'pizza 12"')
+    # Cut-off lines: one before an inch mark that seems to close it, and one before a field with a line break.
+    lines = [HEADER, *lines[:300], '7,"cut sh', *lines[300:600], '8,"cut sh', *lines[600:]]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    delivery = {
+        "folder": lambda: read_sheet_files(spark, f"{tmp_path}/a.csv"),
+        "zip": lambda: archives(spark, zipped({"a.csv": "\r\n".join(lines)})),
+        "table": lambda: sheets(spark, {"a.csv": lines}),
+    }
+    assert land.land(delivery[source](), lake) == LandingReport(landed_rows=1000, malformed_rows=2, refused_files=0)
+    assert column(land.read_landed_items(spark, lake).where("food_detail = 'pizza 12\"'"), "id") == [10, 400, 990]
+    assert column(quarantined(spark, lake, "malformed"), "line_no") == [302, 603]
+
+
+def test_splits_give_the_same_records_as_reading_in_one_go_whatever_the_quotes(spark, tmp_path, configure):
+    chance, expected = random.Random(5), []
+    for number, pieces in enumerate([['"', '""', ",", "a", "\n", "\n"], ['"\n'], [',"', '",', *["abc\n"] * 30]]):
+        text = "".join(chance.choices(pieces, k=1500)).encode() + b"end"
+        (tmp_path / f"{number}.csv").write_bytes(text)
+        for run in join_lines([pa.array(text.split(b"\n"))], max_bytes=100):
+            expected += zip(run.numbers + 1, run.texts.cast("string").to_pylist(), strict=True)
+    configure("spark.sql.files.maxPartitionBytes", "150")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    found = read_csv_lines(spark, [str(tmp_path)], max_joined_bytes=100).select("line_no", "line_text")
+    assert_same_rows(found, [(int(number), text) for number, text in expected])
+
+
+def test_a_stray_quote_holds_back_no_more_than_the_limit():
+    def chunks():
+        yield pa.array([b'1,"never closed'])
+        for fed in range(1000):
+            assert fed <= delivered + 21
+            yield pa.array([b"2,abc"])
+
+    delivered = 0
+    for run in join_lines(chunks(), max_bytes=120):
+        delivered += len(run.texts)
+    assert delivered == 1001
+
+
+def test_exported_items_land_as_the_standard_library_reads_them(spark, lake, tmp_path, awkward_dir):
+    text = "\n".join([HEADER, *(record(**row.asDict()) for row in raw_items(spark, awkward_dir).collect())])
+    (tmp_path / "export.csv").write_bytes(text.encode())
+    assert land.land(read_sheet_files(spark, f"{tmp_path}/export.csv"), lake).malformed_rows == 0
+    assert_same_rows(land.read_landed_items(spark, lake), read_with_csv_module(text))
+
+
+def test_sheets_in_sub_folders_land_and_hidden_ones_are_reported(spark, lake, tmp_path):
+    inbox = tmp_path / "inbox"
+    for number, name in enumerate(["a.csv", "march/c.csv", "_b.csv", "march/.drafts/d.csv"]):
+        (inbox / name).parent.mkdir(exist_ok=True)
+        (inbox / name).write_text(f"{HEADER}\n{record(id=number)}\n")
+    assert land.land(read_sheet_files(spark, str(inbox)), lake) == LandingReport(2, 0, 2)
+    refused = column(quarantined(spark, lake, "refused"), "file_name")
+    assert [path.partition("/inbox/")[2] for path in refused] == ["_b.csv", "march/.drafts/d.csv"]
+
+
 def test_a_folder_of_files_lands_like_a_table_of_lines(spark, lake, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -157,9 +222,7 @@ def test_members_keep_their_own_headers_and_their_line_breaks(spark, lake):
     assert_same_rows(quarantined(spark, lake, "malformed").select("member_name", "line_no"), [("deep/b.csv", 20_002)])
 
 
-@pytest.mark.parametrize("made_by_this_run", [True, False])
-def test_retention_takes_exactly_the_sheets_that_are_old_enough(spark, lake, made_by_this_run):
-    lake = Lake.scratch(spark) if made_by_this_run else lake
+def test_retention_takes_exactly_the_sheets_that_are_old_enough_from_every_reader(spark, lake):
     tick = dt.timedelta(microseconds=1)
     received = {
         "old.csv": RECEIVED - dt.timedelta(days=3),
@@ -169,15 +232,35 @@ def test_retention_takes_exactly_the_sheets_that_are_old_enough(spark, lake, mad
     }
     files = {name: [HEADER, record(id=number)] for number, name in enumerate(received)}
     land.land_sheets(sheets(spark, files, received), lake)
-    land.land_sheets(sheets(spark, {"streamed.csv": [HEADER, record(id=9)]}), lake, batch=1)
+    land.land_sheets(sheets(spark, {"streamed.csv": [HEADER, record(id=9)]}), lake, batch="later")
     folder = lake.raw(DEFAULT_TABLE).removeprefix("file:")
     young = {name: time for name, time in data_files(folder).items() if "2024-03-06" in name}
     now = RECEIVED + dt.timedelta(days=30)
 
     assert expire_deliveries(spark, lake, now).expired_rows == 3
     assert column(land.read_landed_items(spark, lake), "id") == [2, 3]
-    assert column(spark.read.parquet(folder), "id") == ([2, 3] if made_by_this_run else [0, 1, 2, 3, 9])
+    assert process_raw(spark, folder, lake).kept_rows == 2
+    assert process_raw(spark, f"{folder}/received_day=2024-03-01", lake, replace=True).kept_rows == 1
     after = data_files(folder)
     assert young and young.items() <= after.items()
     assert expire_deliveries(spark, lake, now).expired_rows == 0
     assert data_files(folder) == after
+
+
+def test_archives_expire_by_the_day_in_their_name_and_those_without_one_stay(spark, tmp_path):
+    names = ["a_20240131.zip", "123456789_20240101_20240131.zip", "20240102.zip", "20240230_20240101.zip", "x.zip"]
+    content = zipped({"a.csv": f"{HEADER}\n{record()}"})
+    rows = [{"archive_id": n, "archive_name": name, "zip_bytes": content} for n, name in enumerate(names)]
+    rows.append({"archive_id": 5, "archive_name": "20231201.zip"})
+    frame(spark, rows, ARCHIVE_SCHEMA).write.parquet(table_path(str(tmp_path), "source_archives"))
+    assert_same_rows(
+        archive_retention(spark, str(tmp_path)).drop("received_on"),
+        [
+            (0, 0, False, 1, 1),
+            (1, 30, True, 1, 0),
+            (2, 29, False, 1, 1),
+            (3, None, False, 1, 1),
+            (4, None, False, 1, 1),
+            (5, 61, True, 0, 0),
+        ],
+    )

@@ -4,16 +4,31 @@ import datetime as dt
 import os
 import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import HEADER, assert_same_rows, column, data_files, frame, item, processed, record, sheets
+from tests.support import (
+    HEADER,
+    assert_same_rows,
+    column,
+    data_files,
+    frame,
+    item,
+    processed,
+    processed_rows,
+    record,
+    sheets,
+    table_files,
+)
+from wastelens.plans.compaction import compact_days
 from wastelens.plans.load import external_table, load_warehouse, read_warehouse, warehouse_table
 from wastelens.plans.lock import TableBusyError, sole_writer
 from wastelens.plans.process import ProcessingReport, append_processed, process_raw, read_processed
+from wastelens.plans.queries import compact_warehouse_files
 from wastelens.plans.refresh import RefreshReport, refresh, refresh_stages, run_stages
 from wastelens.reports.trends import totals_between
 from wastelens.schemas import DAY, PROCESSED_SCHEMA
@@ -37,7 +52,7 @@ def process(spark, lake, rows, **options) -> ProcessingReport:
 
 
 def partitions(spark, lake) -> list[str]:
-    return column(spark.sql(f"SHOW PARTITIONS {lake.table_name(DEFAULT_TABLE)}"), "partition")
+    return column(spark.sql(f"SHOW PARTITIONS {warehouse_table(spark, lake).current().name}"), "partition")
 
 
 def watched_stages(spark, lake, attempts: Counter, **errors: list[type[BaseException]]) -> dict:
@@ -78,7 +93,8 @@ def test_a_load_leaves_nothing_of_the_one_before_and_only_reads_its_source(spark
     assert partitions(spark, lake) == [f"{DAY}=2024-03-01", f"{DAY}=__HIVE_DEFAULT_PARTITION__"]
     assert read_warehouse(spark, lake).schema == PROCESSED_SCHEMA
     assert_same_rows(read_warehouse(spark, lake), read_processed(spark, lake))
-    assert spark.read.parquet(lake.warehouse(DEFAULT_TABLE)).count() == 2
+    assert spark.read.parquet(warehouse_table(spark, lake).load_folder()).count() == 2
+    assert column(spark.read.parquet(*warehouse_table(spark, lake).unused_folders()), DAY) == [dt.date(2024, 1, 1)]
     assert data_files(lake.processed(DEFAULT_TABLE)) == source_files
 
 
@@ -96,7 +112,7 @@ def test_the_external_table_sees_added_files_and_ignores_other_endings(spark, la
 def test_a_day_range_opens_no_file_of_another_day(spark, lake):
     process(spark, lake, [item(date_collected=f"2024-03-0{day}") for day in (1, 2, 3)])
     load_warehouse(spark, lake)
-    next(Path(lake.warehouse(DEFAULT_TABLE), f"{DAY}=2024-03-03").glob("*.parquet")).write_bytes(b"unreadable")
+    next(Path(lake.warehouse(DEFAULT_TABLE)).glob(f"*/{DAY}=2024-03-03/*.parquet")).write_bytes(b"unreadable")
     totals = totals_between(read_warehouse(spark, lake), dt.date(2024, 3, 1), dt.date(2024, 3, 2))
     assert column(totals, "items") == [1, 1]
 
@@ -107,7 +123,7 @@ def test_a_hot_day_is_written_by_several_tasks_and_a_quiet_day_by_one(spark, lak
     offset = F.when(F.col("id") % 1000 == 0, 1).otherwise(0)
     rows = spark.range(0, 200_000, 1, 8).withColumn(DAY, F.date_add(F.lit(dt.date(2024, 3, 1)), offset))
     warehouse_table(spark, lake).replace_all(rows)
-    files_per_day = Counter(name.partition("/")[0] for name in data_files(lake.warehouse(DEFAULT_TABLE)))
+    files_per_day = Counter(path.parent.name for path in table_files(read_warehouse(spark, lake)))
     assert files_per_day[f"{DAY}=2024-03-01"] > 1
     assert files_per_day[f"{DAY}=2024-03-02"] == 1
 
@@ -119,10 +135,69 @@ def test_a_new_session_finds_a_finished_load_even_if_empty_and_no_unfinished_one
     with pytest.raises(LookupError, match="no finished load"):
         read_warehouse(spark, lake)
     table.replace_all(items.where("id = 0"))
-    spark.sql(f"DROP TABLE {table.name}")
+    spark.sql(f"DROP VIEW {table.name}")
     assert read_warehouse(spark, lake).isEmpty()
 
 
+def test_a_load_that_fails_in_its_write_tasks_leaves_the_old_rows_also_for_a_new_catalog(spark, lake):
+    table, old = warehouse_table(spark, lake), processed(spark, [item(id=1), item(id=2)])
+    table.replace_all(old)
+    failing = spark.range(0, 1000, 1, 4).withColumns(
+        {DAY: F.lit(dt.date(2024, 3, 1)), "check": F.assert_true(F.col("id") < 999, "made-up failure").cast("string")}
+    )
+    with pytest.raises(Exception, match="made-up failure"):
+        table.replace_all(table.stage_as_arranged(failing))
+    Path(table.folder, "_layouts", "2").write_text('{"version": 2, "cut sh')
+    assert column(spark.table(table.name), "id") == [1, 2]
+    assert column(read_warehouse(spark.newSession(), Lake(lake.root, f"{lake.database}_new")), "id") == [1, 2]
+
+
+def test_a_reader_always_finds_one_whole_load(spark, lake):
+    table, reader, seen = warehouse_table(spark, lake), spark.newSession(), set()
+
+    def load(number: int) -> None:
+        table.replace_all(processed(spark, [item(id=number, date_collected=f"2024-0{number}-0{n}") for n in (1, 2)]))
+
+    load(1)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        loads = [pool.submit(load, number) for number in (2, 3, 4)]
+        while not loads[-1].done():
+            seen.add(tuple(column(reader.table(table.name), "id")))
+    assert seen <= {(number, number) for number in range(1, 5)}
+    assert column(reader.table(table.name), "id") == [4, 4]
+
+
+def test_compaction_rewrites_only_what_is_not_compact_and_survives_a_stop(spark, lake, monkeypatch):
+    table = warehouse_table(spark, lake)
+    batches = [["2024-03-01"] * 7 + ["2024-03-02"] * 3, *(["2024-03-03", "2024-02-30"] * n for n in (1, 1, 2))]
+    first, *later = (processed(spark, [item(date_collected=day) for day in days]) for days in batches)
+    table.replace_all(first)
+    for rows in later:
+        table.append(rows)
+    rows, files = table.read().collect(), table_files(table.read())
+
+    def stop(*_) -> None:
+        raise Stop
+
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr(type(table), "replace_days", stop)
+        compact_days(table, rows_per_file=3)
+    assert len(rows) == 18 and table_files(table.read()) == files
+
+    assert compact_days(table, rows_per_file=3).rewritten_days == [None, dt.date(2024, 3, 1), dt.date(2024, 3, 3)]
+    compacted = table_files(table.read())
+    assert_same_rows(table.read(), rows)
+    assert sorted(Counter(path.parent.name for path in compacted).values()) == [1, 2, 2, 3]
+    assert [path.parent.name for path, _ in files.items() & compacted.items()] == [f"{DAY}=2024-03-02"]
+    assert compact_days(table, rows_per_file=3).rewritten_days == [] and table_files(table.read()) == compacted
+
+
+def test_the_compaction_query_ends_with_one_file_a_day_and_all_items(spark, data_dir):
+    expected = processed_rows(data_dir).aggregate(f"{DAY}, true, 1, count(*)", DAY).fetchall()
+    days = compact_warehouse_files(spark, data_dir)
+    assert_same_rows(days.select(DAY, F.col("files_before").between(1, 4), "files_after", "items"), expected)
+
+
 def test_a_load_never_drops_a_managed_table_of_the_same_name(spark, lake, tmp_path):
     spark.sql(f"CREATE DATABASE {lake.database} LOCATION '{tmp_path}/managed'")
     spark.range(3).write.saveAsTable(lake.table_name(DEFAULT_TABLE))

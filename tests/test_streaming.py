@@ -10,18 +10,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import HEADER, assert_matches_sql, assert_same_rows, column, connect, frame, item, record, update
-from wastelens.plans.land import read_landed_items, read_landed_sheets
+from wastelens.plans.land import land, read_landed_items, read_landed_sheets
 from wastelens.plans.load import read_warehouse
 from wastelens.plans.process import ProcessingReport
 from wastelens.quality.queries import rejected_row_count
 from wastelens.schemas import RAW_COLUMNS, RAW_SCHEMA, UPDATE_SCHEMA
+from wastelens.sources import storage
+from wastelens.sources.files import read_sheet_files
 from wastelens.sources.lake import DEFAULT_TABLE
 from wastelens.sources.tables import TABLE_SCHEMAS, read_table, table_path
+from wastelens.sources.versions import ChangeLog
 from wastelens.statements import statement
 from wastelens.streaming import totals, updates
 from wastelens.streaming.items import LatestItems
 from wastelens.streaming.landing import land_arriving_sheets, lines_in_files, lines_in_table, watch_folder
-from wastelens.streaming.runner import STATE_ON_DISK, await_all, read_feed, replay
+from wastelens.streaming.runner import STATE_ON_DISK, await_all, highest_counts, read_feed, replay
 from wastelens.streaming.warehouse import LIVE_TABLE, load_arriving_items, loading_report
 
 
@@ -74,6 +77,19 @@ def test_files_in_a_watched_folder_land_once(spark, lake, tmp_path):
     assert_same_rows(read_landed_items(spark, lake), [item(id=0), item(id=2)])
 
 
+def test_a_stream_adds_to_what_a_full_landing_put_there_on_the_same_day(spark, lake, tmp_path):
+    for number, name in enumerate(["delivery", "inbox"]):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "walk.csv").write_text(f"{HEADER}\n{record(id=number)}\ncut short in {name}\n")
+    land(read_sheet_files(spark, f"{tmp_path}/delivery"), lake)
+    for _ in range(2):
+        land_arriving_sheets(watch_folder(spark, f"{tmp_path}/inbox"), lines_in_files, lake).awaitTermination()
+        forget_last_commits(lake)
+    assert column(read_landed_items(spark, lake), "id") == [0, 1]
+    malformed = spark.read.parquet(lake.quarantine(DEFAULT_TABLE, "malformed"))
+    assert column(malformed, "line_text") == ["cut short in delivery", "cut short in inbox"]
+
+
 def test_items_reach_the_warehouse_once_and_removed_ones_are_counted_once(spark, lake, awkward_dir, rough_feed):
     rough_feed("waste_raw", partial(load_arriving_items, lake=lake))
     # A file that the stream's log does not list, as a task that died would leave it.
@@ -92,6 +108,25 @@ def test_daily_totals_count_each_item_once(spark, lake, awkward_dir, rough_feed)
     assert so_far[0] < so_far[1] < so_far[2]
 
 
+def test_a_batch_stores_only_the_totals_that_it_changes(spark, lake, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    for kinds in (["perishable", "packaged"], ["packaged"]):
+        frame(spark, [item(food_type=kind) for kind in kinds]).write.parquet(inbox, mode="append")
+        totals.keep_daily_totals(read_feed(spark, inbox, RAW_SCHEMA), lake).awaitTermination()
+    table = totals.daily_totals_table(spark, lake)
+    assert_same_rows(table.changes.read(1).select("food_type", "items"), [("Packaged", 2)])
+    assert_same_rows(table.read().select("food_type", "items"), [("Packaged", 2), ("Perishable", 1)])
+
+
+def test_reading_after_many_batches_lists_no_folder_and_opens_few(spark, tmp_path, monkeypatch):
+    table = ChangeLog(spark, str(tmp_path), "key long, n long", highest_counts("n", by=["key"]), snapshot_every=3)
+    for batch in range(8):
+        table.write(frame(spark, [{"key": batch % 5, "n": batch}], "key long, n long"), batch)
+    monkeypatch.delattr(storage, "list_folder")
+    assert column(table.read(), "n") == [3, 4, 5, 6, 7]
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 3
+
+
 def test_top_products_keep_their_counts(spark, lake, awkward_dir, rough_feed):
     rough_feed("waste_raw", partial(totals.keep_top_products, lake=lake))
     assert_as_stated(totals.top_products_table(spark, lake).read(), "stream_top_products", awkward_dir)

@@ -12,9 +12,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wastelens import registry
+from wastelens.plans.compaction import ROWS_PER_FILE, compact_days
 from wastelens.plans.corrections import correct_landed
 from wastelens.plans.land import land
-from wastelens.plans.load import load_warehouse, read_warehouse
+from wastelens.plans.load import attach_warehouse, load_warehouse, read_warehouse
 from wastelens.plans.lock import sole_writer
 from wastelens.plans.process import process_landed, process_raw
 from wastelens.plans.publish import REPORTS, publish_reports
@@ -83,6 +84,9 @@ def _parser() -> argparse.ArgumentParser:
     correct = command("correct", _correct, lake, table)
     correct.add_argument("--updates", required=True, metavar="PATH", help="Parquet data with the updates")
     correct.add_argument("--compact", action="store_true", help="also write out the merged raw table in full")
+    compact = command("compact", _compact, lake, table)
+    compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    command("unused", _unused, lake, table)
     expire = command("expire", _expire, lake, table)
     expire.add_argument("--now", type=dt.datetime.fromisoformat, help="the present moment in UTC")
     expire.add_argument("--keep-days", type=int, default=RETENTION_DAYS)
@@ -161,8 +165,22 @@ def _correct(spark: SparkSession, arguments: Arguments) -> None:
     _print(correct_landed(messages, _lake(arguments), arguments.table, arguments.compact))
 
 
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge the small files in the days of the warehouse table."""
+    lake, table = _lake(arguments), arguments.table
+    with sole_writer(spark, lake, table):
+        _print(compact_days(attach_warehouse(spark, lake, table), arguments.rows_per_file))
+
+
+def _unused(spark: SparkSession, arguments: Arguments) -> None:
+    """Name the folders of replaced and failed loads, which the warehouse table no longer reads."""
+    lake, table = _lake(arguments), arguments.table
+    with sole_writer(spark, lake, table):
+        print(json.dumps({"folders": attach_warehouse(spark, lake, table).unused_folders()}))
+
+
 def _expire(spark: SparkSession, arguments: Arguments) -> None:
-    """Take the sheets that have outlived the retention period out of the raw area."""
+    """Take the deliveries that have outlived the retention period out of the raw area."""
     now = arguments.now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     _print(expire_deliveries(spark, _lake(arguments), now, arguments.table, arguments.keep_days))
 

@@ -4,10 +4,11 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wastelens.functions.dates import is_one_of
 from wastelens.operators import merge
 from wastelens.operators.cleaning import clean_items
+from wastelens.operators.layout import cluster_by
 from wastelens.plans.land import read_landed_items
 from wastelens.plans.load import attach_warehouse
 from wastelens.plans.lock import sole_writer
@@ -49,10 +50,10 @@ def apply_corrections(
         days = []
         if update_warehouse:
             winners = materialize(winners)
-            days = rewrite_touched_days(attach_warehouse(spark, lake, table), raw.read(), winners)
+            days = rewrite_touched_days(attach_warehouse(spark, lake, table), raw, winners)
         version = raw.add(winners)
         if compact:
-            raw.compact()
+            raw.compact(by_day=update_warehouse)
     return CorrectionReport(version, set_aside, days)
 
 
@@ -62,30 +63,32 @@ def correct_landed(
     """``apply_corrections`` for a warehouse table that was loaded from the landed items.
 
     The first call after a full load starts the ``RawTable`` afresh from those items. It leaves a mark among
-    the warehouse's files, which the next full load replaces along with them.
+    the files of that load.
     """
     spark = updates.sparkSession
     warehouse = attach_warehouse(spark, lake, table)
-    mark = f"{warehouse.folder}/_TAKES_CORRECTIONS"
+    mark = f"{warehouse.load_folder()}/_TAKES_CORRECTIONS"
     with sole_writer(spark, lake, table):
         if not storage.exists(spark, mark):
             landed = read_landed_items(spark, lake, table)
             if clean_items(landed).count() != warehouse.read().count():
                 raise OutdatedWarehouseError(f"Process and load {table} first: its landed items have changed")
-            RawTable(spark, lake, table).start(landed)
+            RawTable(spark, lake, table).start(landed, by_day=True)
             storage.write_text(spark, mark, "")
     return apply_corrections(updates, lake, table, update_warehouse=True, compact=compact)
 
 
-def rewrite_touched_days(warehouse: DayTable, stored: DataFrame, winners: DataFrame) -> list[dt.date | None]:
-    """Update a warehouse table that was loaded from ``stored``, and return the days that this touched.
+def rewrite_touched_days(warehouse: DayTable, raw: RawTable, winners: DataFrame) -> list[dt.date | None]:
+    """Update a warehouse table that agrees with ``raw``, and return the days that this touched.
 
-    The warehouse has no ids, so a day that loses or gains an item is rebuilt from the merged raw rows. An
-    item that moves touches both its days. The calendar bounds the list of days, however many items change.
+    The warehouse has no ids, so a day that loses or gains an item is rebuilt from the merged raw rows. An item
+    that moves touches both its days. Finding the days reads just ids and dates, and only in the range of the
+    updated ids; whole rows are read once, from those days alone. The calendar bounds their number.
     """
-    changed = merge.superseded_items(stored, winners).unionByName(merge.stated_items(winners))
+    nearby = raw.read().where(F.col("id").between(*winners.agg(F.min("id"), F.max("id")).first()))
+    changed = merge.superseded_items(nearby, winners).unionByName(merge.stated_items(winners))
     days = [row[DAY] for row in clean_items(changed).select(DAY).distinct().collect()]
     if days:
-        merged = clean_items(merge.merge_updates(stored, winners), drop=()).select(warehouse.read().columns)
-        warehouse.replace_partitions(merged.where(is_one_of(DAY, days)), [[day] for day in days])
+        merged = clean_items(merge.merge_updates(raw.read(days=days), winners), drop=())
+        warehouse.replace_days(warehouse.stage_as_arranged(cluster_by(merged[warehouse.read().columns], [DAY])), days)
     return sorted(days, key=lambda day: day or dt.date.min)

@@ -4,20 +4,23 @@ Nothing is lost on the way. What cannot be landed goes to the lake's quarantine,
 files and under ``malformed`` for single records.
 """
 
+import contextlib
 import datetime as dt
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from wastelens.functions.dates import moment
+from wastelens.operators.layout import cluster_by
 from wastelens.schemas import ARCHIVE_SCHEMA, FILE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from wastelens.sources import sheets as csv
 from wastelens.sources import storage
-from wastelens.sources.archives import archive_records, unpack_archives
+from wastelens.sources.archives import archive_records, unpack_archives, without_void_rows
 from wastelens.sources.files import literal_path, read_sheet_files
 from wastelens.sources.lake import DEFAULT_TABLE, Lake, write_folder
 from wastelens.sources.sheets import CSV_ENDING, PARQUET_ENDING, Sheets
@@ -27,6 +30,7 @@ BATCH = "batch"
 SHEET_PARTITIONS = (RECEIVED_DAY, BATCH)
 SHEET_ORIGIN = ("file_id", "received_at")
 ARCHIVE_ORIGIN = ("archive_id", "member_name")
+_WHOLE_DELIVERY = "all"
 _EXPIRIES = "_expiries"
 
 LANDED_SHEET_SCHEMA = StructType(
@@ -34,11 +38,11 @@ LANDED_SHEET_SCHEMA = StructType(
         *(FILE_SCHEMA[name] for name in SHEET_ORIGIN),
         *RAW_SCHEMA,
         StructField(RECEIVED_DAY, DateType()),
-        StructField(BATCH, IntegerType()),
+        StructField(BATCH, StringType()),
     ]
 )
 LANDED_ARCHIVE_SCHEMA = StructType(
-    [ARCHIVE_SCHEMA["archive_id"], StructField("member_name", StringType()), *RAW_SCHEMA]
+    [ARCHIVE_SCHEMA["archive_id"], StructField("member_name", StringType()), *RAW_SCHEMA, FILE_SCHEMA["received_at"]]
 )
 
 
@@ -56,45 +60,65 @@ def land(source: Sheets | DataFrame, lake: Lake, name: str = DEFAULT_TABLE) -> L
     return land_sheets(source, lake, name) if isinstance(source, Sheets) else land_archives(source, lake, name)
 
 
-def land_sheets(sheets: Sheets, lake: Lake, name: str = DEFAULT_TABLE, batch: int | None = None) -> LandingReport:
+def land_sheets(sheets: Sheets, lake: Lake, name: str = DEFAULT_TABLE, batch: str | None = None) -> LandingReport:
     """Land the records of all ``.csv`` sheets in ``raw/<name>``, each read by its own header.
 
-    They replace whatever the folder held. With a ``batch`` number they replace only an earlier attempt at
-    that batch, and so add to the folder. It is partitioned by day of receipt, for the sake of retention.
-    A sheet's lines lie together and share that day, so every task writes what it has read.
+    They replace whatever the folder held. With a ``batch`` name they replace only an earlier attempt at that
+    batch, and so add to the folder. It is partitioned by day of receipt, for the sake of retention.
     """
 
     def write(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> int:
         replace = "everything" if batch is None else "partitions"
-        return write_folder(rows.withColumn(BATCH, F.lit(batch or 0)), folder, replace, partition_by)
+        return write_folder(rows.withColumn(BATCH, F.lit(batch or _WHOLE_DELIVERY)), folder, replace, partition_by)
 
-    records = sheets.records()
-    items = csv.parse_records(records, SHEET_ORIGIN).withColumn(RECEIVED_DAY, F.to_date("received_at"))
-    malformed = csv.malformed_records(records, SHEET_ORIGIN)
-    return LandingReport(
-        landed_rows=write(items, lake.raw(name), SHEET_PARTITIONS),
-        malformed_rows=write(malformed, lake.quarantine(name, "malformed"), [BATCH]),
-        refused_files=write(sheets.refused(), lake.quarantine(name, "refused"), [BATCH]),
-    )
+    with _held(csv.sort_out(sheets.records(), SHEET_ORIGIN)) as records:
+        items = _items(records).withColumn(RECEIVED_DAY, F.to_date("received_at"))
+        # A task that reads files meets few days. One that reads a table of lines may meet them all.
+        arranged = items if sheets.from_files else cluster_by(items, [RECEIVED_DAY])
+        return LandingReport(
+            landed_rows=write(arranged, lake.raw(name), SHEET_PARTITIONS),
+            malformed_rows=write(_faults(records, SHEET_ORIGIN), lake.quarantine(name, "malformed"), [BATCH]),
+            refused_files=write(sheets.refused(), lake.quarantine(name, "refused"), [BATCH]),
+        )
 
 
 def land_archives(archives: DataFrame, lake: Lake, name: str = DEFAULT_TABLE) -> LandingReport:
-    """Replace ``raw/<name>`` with the records of the ``.csv`` members of all sound archives."""
+    """Replace ``raw/<name>`` with the records of the ``.csv`` members of all sound archives.
+
+    An archive counts as received at the start of its day of receipt, which may be unknown.
+    """
+
+    def write(rows: DataFrame, folder: str) -> int:
+        return write_folder(rows, folder, "everything")
+
     # One task has to inflate a whole archive, but the rebalance shares out the parsing of a large one.
-    # The lines feed three outputs, so they are held until all are written instead of being inflated again.
-    unpacked = unpack_archives(archives).hint("rebalance").persist(StorageLevel.DISK_ONLY)
+    with _held(unpack_archives(archives).hint("rebalance")) as unpacked:
+        runs = without_void_rows(unpacked).withColumnRenamed("received_on", RECEIVED_DAY)
+        refused = runs.where(F.isnotnull("problem")).select(*ARCHIVE_ORIGIN, "problem")
+        with _held(csv.sort_out(archive_records(runs), [*ARCHIVE_ORIGIN, RECEIVED_DAY])) as records:
+            items = _items(records).withColumn("received_at", F.col(RECEIVED_DAY).cast("timestamp_ntz"))
+            return LandingReport(
+                landed_rows=write(items, lake.raw(name)),
+                malformed_rows=write(_faults(records, ARCHIVE_ORIGIN), lake.quarantine(name, "malformed")),
+                refused_files=write(refused, lake.quarantine(name, "refused")),
+            )
+
+
+@contextlib.contextmanager
+def _held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows that feed several outputs, kept on the executors' disks meanwhile instead of being computed for each."""
     try:
-        records = archive_records(unpacked)
-        items = csv.parse_records(records, ARCHIVE_ORIGIN)
-        malformed = csv.malformed_records(records, ARCHIVE_ORIGIN)
-        refused = unpacked.where(F.isnotnull("problem")).select(*ARCHIVE_ORIGIN, "problem")
-        return LandingReport(
-            landed_rows=write_folder(items, lake.raw(name), "everything"),
-            malformed_rows=write_folder(malformed, lake.quarantine(name, "malformed"), "everything"),
-            refused_files=write_folder(refused, lake.quarantine(name, "refused"), "everything"),
-        )
+        yield rows.persist(StorageLevel.DISK_ONLY)
     finally:
-        unpacked.unpersist()
+        rows.unpersist()
+
+
+def _items(records: DataFrame) -> DataFrame:
+    return records.where(F.isnull("fault")).drop("fault")
+
+
+def _faults(records: DataFrame, origin: Sequence[str]) -> DataFrame:
+    return records.where(F.isnotnull("fault")).select(*origin, "fault.*")
 
 
 def convert_csv_file(spark: SparkSession, path: str, lake: Lake) -> str:
@@ -107,9 +131,23 @@ def convert_csv_file(spark: SparkSession, path: str, lake: Lake) -> str:
     return lake.raw(name)
 
 
-def record_expiry(spark: SparkSession, lake: Lake, name: str, cutoff: dt.datetime) -> None:
-    """Make readers skip the sheets received up to ``cutoff``. A file's name cannot be half written, its text can."""
-    storage.write_text(spark, f"{lake.raw(name)}/{_EXPIRIES}/{cutoff.isoformat().replace(':', '_')}", "")
+def record_expiry(spark: SparkSession, folder: str, cutoff: dt.datetime) -> None:
+    """Make readers skip the rows received up to ``cutoff``. A file's name cannot be half written, its text can."""
+    storage.write_text(spark, f"{folder}/{_EXPIRIES}/{cutoff.isoformat().replace(':', '_')}", "")
+
+
+def without_expired(rows: DataFrame, path: str) -> DataFrame:
+    """Rows that were read from ``path``, less those that have expired if that is a landed folder or a part of one."""
+    if "received_at" not in rows.columns:
+        return rows
+    folder = re.sub(rf"/(?:{RECEIVED_DAY}=.*|part-[^/]*|\*.*)$", "", path)
+    expiries = storage.list_folder(rows.sparkSession, f"{folder}/{_EXPIRIES}")
+    if not expiries:
+        return rows
+    cutoff = moment(dt.datetime.fromisoformat(max(expiries).replace("_", ":")))
+    if RECEIVED_DAY in rows.columns:
+        rows = rows.where(F.isnull(RECEIVED_DAY) | (F.col(RECEIVED_DAY) >= F.to_date(cutoff)))
+    return rows.where(F.isnull("received_at") | (F.col("received_at") > cutoff))
 
 
 def read_landed_items(spark: SparkSession, lake: Lake, name: str = DEFAULT_TABLE) -> DataFrame:
@@ -119,14 +157,13 @@ def read_landed_items(spark: SparkSession, lake: Lake, name: str = DEFAULT_TABLE
 
 def read_landed_sheets(spark: SparkSession, lake: Lake, name: str = DEFAULT_TABLE) -> DataFrame:
     """The raw items of the sheets that have not expired, with the file and the time of their delivery."""
-    rows = spark.read.schema(LANDED_SHEET_SCHEMA).parquet(literal_path(lake.raw(name)))
-    expiries = storage.list_folder(spark, f"{lake.raw(name)}/{_EXPIRIES}")
-    if not expiries:
-        return rows
-    cutoff = moment(dt.datetime.fromisoformat(max(expiries).replace("_", ":")))
-    return rows.where((F.col(RECEIVED_DAY) >= F.to_date(cutoff)) & (F.col("received_at") > cutoff))
+    return _read_landed(spark, lake.raw(name), LANDED_SHEET_SCHEMA)
 
 
 def read_landed_archives(spark: SparkSession, lake: Lake, name: str = DEFAULT_TABLE) -> DataFrame:
-    """The raw items that came from archives, with their archive and member."""
-    return spark.read.schema(LANDED_ARCHIVE_SCHEMA).parquet(literal_path(lake.raw(name)))
+    """The raw items of the archives that have not expired, with their archive and member."""
+    return _read_landed(spark, lake.raw(name), LANDED_ARCHIVE_SCHEMA).drop("received_at")
+
+
+def _read_landed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    return without_expired(spark.read.schema(schema).parquet(literal_path(folder)), folder)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wastelens.operators.cleaning import clean_items, passes_date_check
-from wastelens.plans.land import read_landed_items
+from wastelens.plans.land import read_landed_items, without_expired
 from wastelens.schemas import DROPPED_COLUMNS
 from wastelens.sources import storage
 from wastelens.sources.lake import DEFAULT_TABLE, Lake
@@ -42,10 +42,10 @@ def process_raw(
 ) -> ProcessingReport:
     """Clean the Parquet data at ``raw_path`` into ``processed/<table>``, in one scan and without a shuffle.
 
-    An existing output folder is an error unless ``replace`` is set.
+    Expired deliveries are left out. An existing output folder is an error unless ``replace`` is set.
     """
     mode = "overwrite" if replace else "errorifexists"
-    return _write_cleaned(spark.read.parquet(raw_path), drop, lake.processed(table), mode)
+    return _write_cleaned(without_expired(spark.read.parquet(raw_path), raw_path), drop, lake.processed(table), mode)
 
 
 def process_landed(

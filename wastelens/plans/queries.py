@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wastelens.functions.dates import is_one_of
-from wastelens.functions.measures import price
+from wastelens.functions.measures import item_count, price, total_value
 from wastelens.plans import land, load, retention
+from wastelens.plans.compaction import compact_days
 from wastelens.plans.corrections import apply_corrections
 from wastelens.plans.process import append_processed, read_processed
 from wastelens.plans.product_totals import OPENING_VERSION, ProductTotals
@@ -18,10 +19,14 @@ from wastelens.plans.star import StarModel
 from wastelens.quality.duplicates import diff_versions
 from wastelens.schemas import DAY, RAW_COLUMNS
 from wastelens.scratch import materialize
+from wastelens.sources.archives import day_of_receipt
+from wastelens.sources.catalog import FILE
 from wastelens.sources.lake import Lake
 from wastelens.sources.sheets import parse_records
 from wastelens.sources.tables import delivered_sheets, item_updates, processed_items, raw_items, read_table
 
+APPENDED_BATCHES = 4
+
 
 def ingest_csv_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivered CSV sheets as raw Parquet; one row per well-formed record."""
@@ -80,7 +85,7 @@ def raw_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite only the warehouse days that the updates touch; each day's items before and after."""
     lake = warehouse_lake(spark, data_dir)
-    RawTable(spark, lake).start(raw_items(spark, data_dir))
+    RawTable(spark, lake).start(raw_items(spark, data_dir), by_day=True)
     warehouse = load.warehouse_table(spark, lake)
     before = materialize(warehouse.read().groupBy(DAY).agg(F.count("*").alias("items_before")))
     report = apply_corrections(item_updates(spark, data_dir), lake, update_warehouse=True)
@@ -127,6 +132,40 @@ def lake_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expire the archives that are 30 days older than the latest one; each one's age and rows before and after."""
+    lake = Lake.scratch(spark)
+    archives = read_table(spark, data_dir, "source_archives")
+    land.land_archives(archives, lake)
+
+    def rows_per_archive(name: str) -> DataFrame:
+        return land.read_landed_archives(spark, lake).groupBy("archive_id").agg(F.count("*").alias(name))
+
+    before = materialize(rows_per_archive("rows_before"))
+    dated = archives.select("archive_id", day_of_receipt(archives).alias("received_on"))
+    today = dated.agg(F.max("received_on")).first()[0] or dt.date.today()
+    retention.expire_deliveries(spark, lake, dt.datetime.combine(today, dt.time()))
+    age = F.datediff(F.lit(today), "received_on")
+    return (
+        dated.withColumns({"age_days": age, "expired": (age >= retention.RETENTION_DAYS).eqNullSafe(True)})
+        .join(_side_by_side(before, rows_per_archive("rows_after"), "archive_id"), "archive_id", "left")
+        .fillna(0, ["rows_before", "rows_after"])
+    )
+
+
+def compact_warehouse_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the warehouse table in several appends and merge their small files; each day's files before and after."""
+    table = load.warehouse_table(spark, Lake.scratch(spark))
+    items = processed_items(spark, data_dir)
+    table.replace_all(items.limit(0))
+    for batch in range(APPENDED_BATCHES):
+        table.append(items.where(F.pmod(F.hash(*items.columns), F.lit(APPENDED_BATCHES)) == batch))
+    before = materialize(table.read_with_files().groupBy(DAY).agg(F.count_distinct(FILE).alias("files_before")))
+    compact_days(table)
+    figures = F.count_distinct(FILE).alias("files_after"), item_count(), total_value()
+    return _side_by_side(before, table.read_with_files().groupBy(DAY).agg(*figures), DAY)
+
+
 def dashboard_star_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the processed items as a fact table and three dimensions; the facts joined back together."""
     model = StarModel(spark, Lake.scratch(spark))

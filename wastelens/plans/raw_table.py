@@ -1,25 +1,35 @@
 """The stored raw table that takes corrections."""
 
+import datetime as dt
+from collections.abc import Collection
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
+from wastelens.functions.dates import is_one_of, parse_day
 from wastelens.operators import merge
-from wastelens.schemas import RAW_SCHEMA, UPDATE_SCHEMA
+from wastelens.operators.layout import cluster_by
+from wastelens.schemas import DAY, RAW_SCHEMA, UPDATE_SCHEMA
 from wastelens.sources.lake import DEFAULT_TABLE, Lake
 from wastelens.sources.versions import VersionedTable
 
+_PARSED_DAY = "parsed_day"
+_SNAPSHOT_SCHEMA = StructType([*RAW_SCHEMA, StructField(_PARSED_DAY, DateType())])
+
 
 class RawTable:
     """Raw items in numbered versions, all of which stay readable.
 
     Rewriting the table for every merge would cost as much as the table is large. So a merge stores only the
     updates that take effect, and readers lay those over the last full snapshot. ``compact`` takes a new one.
+    A snapshot ``by_day`` is partitioned like the warehouse table, so that single days can be read on their own.
     """
 
     def __init__(self, spark: SparkSession, lake: Lake, table: str = DEFAULT_TABLE) -> None:
         self.folder = lake.raw(f"{table}_versions")
-        self._snapshots = VersionedTable(spark, f"{self.folder}/snapshots", RAW_SCHEMA)
+        self._snapshots = VersionedTable(spark, f"{self.folder}/snapshots", _SNAPSHOT_SCHEMA)
         self._changes = VersionedTable(spark, f"{self.folder}/changes", UPDATE_SCHEMA)
 
     def latest(self) -> int:
@@ -29,9 +39,9 @@ class RawTable:
             raise LookupError(f"{self.folder} has no version yet")
         return versions - 1
 
-    def start(self, items: DataFrame) -> int:
+    def start(self, items: DataFrame, by_day: bool = False) -> int:
         """Store ``items`` as the next version. Updates that were merged before have no bearing on it."""
-        return self._snapshots.write(items, self._next())
+        return self._take_snapshot(items, self._next(), by_day)
 
     def effective(self, updates: DataFrame) -> DataFrame:
         """Each item's latest update, unless that one or a later one has been merged already."""
@@ -43,16 +53,19 @@ class RawTable:
         """Make the next version by merging ``effective`` updates, and return its number."""
         return self._changes.write(winners, self.latest() + 1)
 
-    def compact(self) -> None:
+    def compact(self, by_day: bool = False) -> None:
         """Write out the newest version in full, so that reading it takes no join."""
-        self._snapshots.write(self.read(), self.latest())
+        self._take_snapshot(self.read(), self.latest(), by_day)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The items of one version, by default the newest."""
+    def read(self, version: int | None = None, days: Collection[dt.date | None] | None = None) -> DataFrame:
+        """The items of one version, by default the newest; with ``days``, only those that were collected on them."""
         version = self.latest() if version is None else self._checked(version)
         base = self._snapshots.latest(up_to=version)
-        items = self._snapshots.read(base)
-        return items if base == version else merge.merge_updates(items, self._winners(base, version))
+        wanted = F.lit(True) if days is None else is_one_of(_PARSED_DAY, days)
+        items = self._snapshots.read(base).where(wanted)
+        if base < version:
+            items = _with_day(merge.merge_updates(items, self._winners(base, version))).where(wanted)
+        return items.drop(_PARSED_DAY)
 
     def touched_between(self, old: int, new: int) -> tuple[DataFrame, DataFrame]:
         """The rows of two versions that can differ. Items that no update in between names are left out."""
@@ -61,6 +74,13 @@ class RawTable:
         winners = self._winners(old, new)
         return merge.superseded_items(self.read(old), winners), merge.stated_items(winners)
 
+    def _take_snapshot(self, items: DataFrame, version: int, by_day: bool) -> int:
+        if not by_day:
+            return self._snapshots.write(_with_day(items), version)
+        # In the order of their ids, so that Parquet's statistics lead from an id to its day.
+        arranged = cluster_by(_with_day(items), [_PARSED_DAY]).sortWithinPartitions(_PARSED_DAY, "id")
+        return self._snapshots.write(arranged, version, [_PARSED_DAY])
+
     def _winners(self, after: int, through: int) -> DataFrame:
         changes = self._changes.read_together(range(after + 1, through + 1))
         return changes if through == after + 1 else merge.latest_updates(changes)
@@ -72,3 +92,7 @@ class RawTable:
         if not 0 <= version <= self.latest():
             raise LookupError(f"{self.folder} has no version {version}")
         return version
+
+
+def _with_day(items: DataFrame) -> DataFrame:
+    return items.withColumn(_PARSED_DAY, parse_day(F.col(DAY)))

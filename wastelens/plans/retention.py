@@ -1,6 +1,7 @@
 """Expiring landed deliveries once they have been in the lake for the retention period."""
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, SparkSession
@@ -9,18 +10,22 @@ from pyspark.sql import functions as F
 from wastelens.functions.dates import moment
 from wastelens.plans import land
 from wastelens.plans.lock import sole_writer
-from wastelens.scratch import materialize
-from wastelens.sources.catalog import DayTable
-from wastelens.sources.lake import DEFAULT_TABLE, Lake, ScratchLake
+from wastelens.sources.lake import DEFAULT_TABLE, Lake
+
+log = logging.getLogger(__name__)
 
 RETENTION_DAYS = 30
 
 
 @dataclass(frozen=True)
 class RetentionReport:
-    """The rows that one run took out of the lake. No job reads the days of receipt before ``first_kept_day``."""
+    """The rows that one run took out of the lake, and those that stay because their age is unknown.
+
+    No job reads the days of receipt before ``first_kept_day``.
+    """
 
     expired_rows: int
+    undated_rows: int
     first_kept_day: dt.date
 
 
@@ -32,24 +37,22 @@ def age_in_days(received_at: Column, now: dt.datetime) -> Column:
 def expire_deliveries(
     spark: SparkSession, lake: Lake, now: dt.datetime, name: str = DEFAULT_TABLE, keep_days: int = RETENTION_DAYS
 ) -> RetentionReport:
-    """Take the sheets received ``keep_days`` or more before ``now`` out of ``raw/<name>``.
+    """Take the sheets and archives received ``keep_days`` or more before ``now`` out of ``raw/<name>``.
 
-    Younger days of receipt are not even read, and the dates inside the records play no role. In a lake that
-    this run made, the old days are rewritten without the expired sheets. Any other lake holds files of
-    earlier runs, which a mistyped ``now`` must not destroy: there the expiry is put on record, every reader
-    skips those sheets from then on, and freeing the space is left to the lifecycle rule of the storage.
+    The dates inside the records play no role. The expiry is put on record in the folder, and every job that reads
+    the folder leaves those rows out from then on. No file is deleted, so a mistyped ``now`` destroys nothing;
+    freeing the space is left to the lifecycle rule of the storage.
     """
     if keep_days < 1:
         raise ValueError(f"keep_days must be at least 1, not {keep_days}")
     cutoff = now - dt.timedelta(days=keep_days)
-    expired = F.col("received_at") <= moment(cutoff)
+    day = F.col(land.RECEIVED_DAY)
     with sole_writer(spark, lake, name):
-        old_days = land.read_landed_sheets(spark, lake, name).where(F.col(land.RECEIVED_DAY) <= cutoff.date())
-        stale = dict(old_days.where(expired).groupBy(F.struct(*land.SHEET_PARTITIONS)).count().collect())
-        if stale and isinstance(lake, ScratchLake):
-            landed = DayTable(spark, lake, f"{name}_landed", lake.raw(name), land.SHEET_PARTITIONS)
-            landed.register(land.LANDED_SHEET_SCHEMA)
-            landed.replace_partitions(materialize(old_days.where(~expired)), stale)
-        elif stale:
-            land.record_expiry(spark, lake, name, cutoff)
-    return RetentionReport(sum(stale.values()), cutoff.date())
+        not_young = land.read_landed_sheets(spark, lake, name).where(day.isNull() | (day <= cutoff.date()))
+        counts = F.count_if(F.col("received_at") <= moment(cutoff)), F.count_if(day.isNull())
+        expired, undated = not_young.agg(*counts).first()
+        if expired:
+            land.record_expiry(spark, lake.raw(name), cutoff)
+    if undated:
+        log.warning("%d rows in %s have no day of receipt and never expire", undated, lake.raw(name))
+    return RetentionReport(expired, undated, cutoff.date())

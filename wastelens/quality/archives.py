@@ -14,16 +14,17 @@ def audit_archives(archives: DataFrame) -> DataFrame:
     Landing counts an archive that was downloaded twice both times. ``copy_of`` names the first archive with
     the same bytes, so that such copies can be left out.
     """
-    about_member = F.isnotnull("member_name")
+    readable = F.every(F.isnotnull("member_name"))
+    is_record = F.zip_with("line_numbers", "lines", lambda number, line: (number != HEADER_LINE) & (line != ""))
+    figures = {
+        "sheets": F.count_if(F.col("line_numbers")[0] == HEADER_LINE),
+        "records": F.sum(F.array_size(F.array_remove(is_record, False))),
+        "refused_members": F.count("problem"),
+    }
     contents = (
         unpack_archives(archives)
         .groupBy("archive_id")
-        .agg(
-            F.every(about_member).alias("readable"),
-            F.count_if(F.col("first_line") == HEADER_LINE + 1).alias("sheets"),
-            F.sum(F.array_size(F.array_remove("lines", ""))).alias("records"),
-            F.count_if(about_member & F.isnotnull("problem")).alias("refused_members"),
-        )
+        .agg(readable.alias("readable"), *(F.when(readable, figure).alias(name) for name, figure in figures.items()))
     )
     digests = archives.select("archive_id", "archive_name", F.sha2("zip_bytes", 256).alias("digest"))
     originals = digests.groupBy("digest").agg(F.when(F.count("*") > 1, F.min("archive_id")).alias("copy_of")).dropna()

@@ -1,21 +1,25 @@
 """Catalog tables over folders of the lake."""
 
+import datetime as dt
 import json
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+import uuid
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wastelens.operators.layout import cluster_evenly
+from wastelens.operators.layout import cluster_by, cluster_evenly
 from wastelens.schemas import DAY
 from wastelens.sources import storage
 from wastelens.sources.lake import Lake
 
+FILE, PLACE_IN_FILE = "_file", "_place_in_file"
+
 _STREAM_LOG = "_spark_metadata"
-# Written last by a full load. It holds the schema, which a table without rows has no other file to carry.
-_LOADED = "_LOADED"
+_LAYOUTS = "_layouts"
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_VIEW_COMMENT = "The current version of a wastelens table"
 
 
 def _quoted(text: str) -> str:
@@ -44,6 +48,10 @@ class _FolderTable:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def _is_own_view(self) -> bool:
+        catalog = self.spark.catalog
+        return catalog.tableExists(self.name) and catalog.getTable(self.name).description == _VIEW_COMMENT
+
     def _clear_name(self) -> None:
         """Make sure that the database exists and that the table's name is free in it."""
         name = self.name
@@ -66,86 +74,148 @@ class ExternalTable(_FolderTable):
 
 
 @dataclass(frozen=True)
+class StagedRows:
+    """Rows that are written to the sub-folder ``name`` of a ``DayTable``, and have not taken effect yet."""
+
+    name: str
+    columns: str
+    days: list[str]
+    rows: int
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """One version of a ``DayTable``: the sub-folder of its last full ``load``, and the one that holds each day."""
+
+    version: int
+    columns: str
+    load: str
+    days: dict[str, str]
+
+
 class DayTable(_FolderTable):
-    """A Parquet table partitioned by a day, and perhaps further. Rows without a day form a partition too."""
+    """A Parquet table partitioned by collection day. Rows without a day form a partition too.
 
-    partition_by: tuple[str, ...] = (DAY,)
+    Replacing rows overwrites nothing. They are written to a new sub-folder, and the next version of the table,
+    ``<table>_v<n>``, takes its days from there. The table's own name is a view, which one statement then switches
+    over. So readers see all old rows or all new ones at any moment, and a failed write is never seen.
+    """
 
-    def define(self, schema: StructType) -> None:
-        """Name the table in the catalog. That is enough for a folder in which a stream logs its files."""
+    def define(self, columns: str) -> None:
+        """Name the folder in the catalog as it is. That is enough for one in which a stream logs its files."""
         self._clear_name()
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet "
-            "OPTIONS (partitionOverwriteMode 'static') "
-            f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION {_quoted(self.location)}"
+            f"CREATE TABLE {self.name} ({columns}) USING parquet "
+            f"PARTITIONED BY ({DAY}) LOCATION {_quoted(self.location)}"
         )
 
-    def register(self, schema: StructType) -> None:
-        """Define the table over the partitions that its folder already has."""
-        self.define(schema)
-        self.spark.catalog.recoverPartitions(self.name)
-
     def attach(self) -> None:
-        """Make the table known to a catalog that does not remember it, unless its last load was cut short."""
+        """Make the table known to a catalog that does not remember it."""
         if self.spark.catalog.tableExists(self.name):
             return
-        loaded = f"{self.folder}/{_LOADED}"
-        if storage.exists(self.spark, loaded):
-            self.register(StructType.fromJson(json.loads(storage.read_text(self.spark, loaded))))
-        elif storage.exists(self.spark, f"{self.folder}/{_STREAM_LOG}"):
-            self.define(self.spark.read.parquet(self.folder).schema)
+        if storage.exists(self.spark, f"{self.folder}/{_STREAM_LOG}"):
+            self.define(self.spark.read.parquet(self.folder).schema.toDDL())
         else:
-            raise LookupError(f"{self.folder} holds no finished load")
+            self._switch_to(self._layout())
+
+    def current(self) -> "DayTable":
+        """The partitioned table that the name stands for now."""
+        return self._version(self._layout().version)
+
+    def load_folder(self) -> str:
+        """The folder that the last full load wrote."""
+        return f"{self.folder}/{self._layout().load}"
+
+    def read_with_files(self) -> DataFrame:
+        """The rows, each with the path of its file and its place in that."""
+        origin = {FILE: F.col("_metadata.file_path"), PLACE_IN_FILE: F.col("_metadata.row_index")}
+        return self.current().read().withColumns(origin)
+
+    def replace_all(self, rows: DataFrame | StagedRows) -> int:
+        """Make ``rows`` the table's whole content and return their number."""
+        staged = rows if isinstance(rows, StagedRows) else self.stage(rows)
+        self._commit(staged.columns, staged.name, dict.fromkeys(staged.days, staged.name))
+        return staged.rows
+
+    def replace_days(self, staged: StagedRows, stale: Iterable[dt.date | None]) -> None:
+        """Put the rows in the place of the ``stale`` days. One that gets no rows goes, and other days stay."""
+        layout, gone = self._layout(), set(map(_partition_value, stale))
+        kept = {day: name for day, name in layout.days.items() if day not in gone}
+        self._commit(layout.columns, layout.load, kept | dict.fromkeys(staged.days, staged.name))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as further files of their days."""
+        layout = self._layout()
+        new_days = {_partition_value(day) for (day,) in rows.select(DAY).distinct().collect()} - layout.days.keys()
+        if new_days:
+            self._commit(layout.columns, layout.load, layout.days | dict.fromkeys(new_days, _new_name()))
+        target = self.current()
+        cluster_by(rows.select(target.read().columns), [DAY]).write.insertInto(target.name)
+
+    def stage(self, rows: DataFrame) -> StagedRows:
+        """Write rows where no reader looks yet, a hot day by many tasks and a quiet one as one file."""
+        return self.stage_as_arranged(cluster_evenly(rows, [DAY]))
+
+    def stage_as_arranged(self, rows: DataFrame, rows_per_file: int = 0) -> StagedRows:
+        """``stage`` for rows that are already dealt to their tasks, optionally with a limit on the rows of a file."""
+        name, written = _new_name(), Observation()
+        writer = rows.observe(written, F.count("*").alias("rows")).write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(f"{self.folder}/{name}", partitionBy=DAY)
+        folders = storage.list_folder(self.spark, f"{self.folder}/{name}")
+        days = [folder.removeprefix(f"{DAY}=") for folder in folders if folder.startswith(f"{DAY}=")]
+        return StagedRows(name, rows.schema.toNullable().toDDL(), days, written.get["rows"])
+
+    def unused_folders(self) -> list[str]:
+        """The sub-folders of replaced and failed writes. Their owner may delete them while no job is running."""
+        layout = self._layout()
+        unused = storage.list_folder(self.spark, self.folder).keys() - {_LAYOUTS, layout.load, *layout.days.values()}
+        return [f"{self.folder}/{name}" for name in sorted(unused)]
+
+    def _commit(self, columns: str, load: str, days: dict[str, str]) -> None:
+        """Put the next version on record, which is what a new session goes by, and then switch the catalog."""
+        layout = _Layout(max(self._versions(), default=0) + 1, columns, load, days)
+        storage.write_text(self.spark, f"{self.folder}/{_LAYOUTS}/{layout.version}", json.dumps(asdict(layout)))
+        self._switch_to(layout)
+
+    def _switch_to(self, layout: _Layout) -> None:
+        version = self._version(layout.version)
+        version.define(layout.columns)
+        root = self.location
+        partitions = [
+            f"PARTITION ({DAY} = {'NULL' if day == _NO_DAY else _quoted(day)}) "
+            f"LOCATION {_quoted(f'{root}/{name}/{DAY}={day}')}"
+            for day, name in layout.days.items()
+        ]
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {version.name} ADD {' '.join(partitions)}")
+        if self._is_own_view():
+            self.spark.sql(f"ALTER VIEW {self.name} AS TABLE {version.name}")
+        else:
+            self._clear_name()
+            self.spark.sql(f"CREATE VIEW {self.name} COMMENT {_quoted(_VIEW_COMMENT)} AS TABLE {version.name}")
+        # The version just replaced keeps its name, for readers that have looked up the view a moment ago.
+        if layout.version > 2:
+            self._version(layout.version - 2)._clear_name()
 
-    def replace_all(self, rows: DataFrame) -> int:
-        """Make ``rows`` the table's whole content and return their number.
+    def _version(self, number: int) -> "DayTable":
+        return replace(self, table=f"{self.table}_v{number}")
 
-        The table is filled under another name, so a reader can fail but never sees half a load.
-        """
-        self._clear_name()
-        loading = replace(self, table=f"{self.table}_loading")
-        loading.define(rows.schema)
-        written = Observation()
-        (
-            cluster_evenly(rows.select(self.spark.table(loading.name).columns), self.partition_by)
-            .observe(written, F.count("*").alias("rows"))
-            .write.insertInto(loading.name, overwrite=True)
-        )
-        storage.write_text(self.spark, f"{self.folder}/{_LOADED}", rows.schema.json())
-        self.spark.sql(f"ALTER TABLE {loading.name} RENAME TO {self.name}")
-        return written.get["rows"]
-
-    def replace_partitions(self, rows: DataFrame, stale: Iterable[Sequence]) -> None:
-        """Put ``rows`` in the place of the ``stale`` partitions, each given by its values.
-
-        A stale partition that gets no rows is dropped, and the files of all others stay as they are.
-        Repeating the call gives the same table.
-        """
-        values = F.array(*(F.col(name).cast("string") for name in self.partition_by))
-        written = Observation()
-        (
-            cluster_evenly(rows, self.partition_by)
-            .observe(written, F.to_json(F.collect_set(values)).alias("partitions"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.folder, "overwrite", list(self.partition_by))
-        )
-        filled = {self._partition(values) for values in json.loads(written.get["partitions"])}
-        if filled:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(filled)}")
-        emptied = {self._partition(values) for values in stale} - filled
-        if emptied:
-            self._drop_partitions(emptied)
-
-    def _drop_partitions(self, partitions: set[str]) -> None:
-        """Empty them before they leave the catalog, or a reader of the folder would still find their rows."""
-        nulls = ", ".join("NULL" for name in self.spark.table(self.name).columns if name not in self.partition_by)
-        for partition in partitions:
-            self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(partitions)}")
-
-    def _partition(self, values: Sequence) -> str:
-        terms = (
-            f"{name} = {'NULL' if value is None else _quoted(str(value))}"
-            for name, value in zip(self.partition_by, values, strict=True)
-        )
-        return f"PARTITION ({', '.join(terms)})"
+    def _versions(self) -> list[int]:
+        return sorted(map(int, storage.list_folder(self.spark, f"{self.folder}/{_LAYOUTS}")), reverse=True)
+
+    def _layout(self) -> _Layout:
+        """The newest version whose record was written to its end."""
+        for version in self._versions():
+            try:
+                return _Layout(**json.loads(storage.read_text(self.spark, f"{self.folder}/{_LAYOUTS}/{version}")))
+            except json.JSONDecodeError:
+                continue
+        raise LookupError(f"{self.folder} holds no finished load")
+
+
+def _new_name() -> str:
+    return f"write-{uuid.uuid4().hex}"
+
+
+def _partition_value(day: dt.date | None) -> str:
+    return _NO_DAY if day is None else day.isoformat()

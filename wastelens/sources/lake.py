@@ -30,9 +30,9 @@ class Lake:
     processed_folder: str = "processed"
 
     @staticmethod
-    def scratch(spark: SparkSession) -> "ScratchLake":
+    def scratch(spark: SparkSession) -> "Lake":
         """An empty lake of its own in the session's shared folder."""
-        return ScratchLake(new_folder(spark, "lake"), database=f"wastelens_{uuid.uuid4().hex}")
+        return Lake(new_folder(spark, "lake"), database=f"wastelens_{uuid.uuid4().hex}")
 
     def raw(self, name: str) -> str:
         """Items as they were delivered."""
@@ -68,10 +68,6 @@ class Lake:
         return "/".join((self.root.rstrip("/"), *names))
 
 
-class ScratchLake(Lake):
-    """A lake that ``Lake.scratch`` made, so that every file in it comes from the present run."""
-
-
 def write_folder(
     rows: DataFrame, folder: str, replace: Replace = "nothing", partition_by: Sequence[str] = ()
 ) -> int:

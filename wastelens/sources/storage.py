@@ -59,3 +59,23 @@ def transient_file(spark: SparkSession, folder: str) -> Iterator[str]:
         yield name
     finally:
         file_system.delete(own_file, False)
+
+
+def hidden_files(spark: SparkSession, pattern: str, ending: str) -> list[str]:
+    """The files with this ending that Spark's readers pass over below a folder, or below those that fit a pattern.
+
+    It does so where the name of the file, or of a folder on the way to it, starts with ``_`` or ``.``.
+    """
+
+    def matches(*names: str) -> list:
+        file_system, location = _locate(spark, "/".join([pattern, *names]))
+        return file_system.globStatus(location) or []
+
+    found, depth = set(), 1
+    while len(matches(*["*"] * depth)):
+        for level in range(depth):
+            names = ["[_.]*" if place == level else "*" for place in range(depth)]
+            statuses = matches(*names[:-1], names[-1] + ending)
+            found.update(status.getPath().toString() for status in statuses if status.isFile())
+        depth += 1
+    return sorted(found)

@@ -1,9 +1,10 @@
-"""A table that is replaced by writing its next version, while earlier versions stay readable."""
+"""Tables that change by writing their next version, while earlier versions stay readable."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -11,6 +12,7 @@ from wastelens.sources import storage
 
 _PREFIX = "version="
 _COMPLETE = "_COMPLETE"
+_NEWEST = "_NEWEST"
 
 
 @dataclass(frozen=True)
@@ -26,7 +28,13 @@ class VersionedTable:
     schema: StructType | str
 
     def latest(self, up_to: float = math.inf) -> int | None:
-        """The number of the newest complete version, or of the newest one not above ``up_to``."""
+        """The number of the newest complete version, or of the newest one not above ``up_to``.
+
+        A note names it, so the ever growing folder is listed only to look back, or after a write was cut short.
+        """
+        noted = self._noted()
+        if 0 <= noted <= up_to and self.has(noted):
+            return noted
         names = storage.list_folder(self.spark, self.folder)
         started = (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
         newest_first = sorted((version for version in started if version <= up_to), reverse=True)
@@ -53,7 +61,7 @@ class VersionedTable:
         """The rows of several complete versions, in one scan."""
         return self.spark.read.schema(self.schema).parquet(*map(self.path, versions))
 
-    def write(self, rows: DataFrame, version: int | None = None) -> int:
+    def write(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> int:
         """Store ``rows`` as a version, by default the next, and return its number.
 
         A complete version never changes: writing it again does nothing.
@@ -61,10 +69,62 @@ class VersionedTable:
         if version is None:
             version = self.next()
         if not self.has(version):
-            rows.write.parquet(self.path(version), mode="overwrite")
+            writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+            writer.parquet(self.path(version), mode="overwrite")
+            storage.write_text(self.spark, f"{self.folder}/{_NEWEST}", f"{max(version, self._noted())}\n")
             storage.write_text(self.spark, f"{self.path(version)}/{_COMPLETE}", "")
         return version
 
     def path(self, version: int) -> str:
         """The folder of one version."""
         return f"{self.folder}/{_PREFIX}{version}"
+
+    def _noted(self) -> int:
+        """The highest version that a writer was about to complete; -1 if the note is missing or being rewritten."""
+        note = f"{self.folder}/{_NEWEST}"
+        try:
+            text = storage.read_text(self.spark, note) if storage.exists(self.spark, note) else ""
+        except Py4JJavaError:
+            return -1
+        return int(text) if text.endswith("\n") else -1
+
+
+class ChangeLog:
+    """A table of keyed rows that a stream updates batch by batch.
+
+    Rewriting it for every batch would cost as much as it is large. So a batch stores only the rows that it changes,
+    and every ``snapshot_every`` batches the whole is written once. A reader combines the last snapshot with the
+    changes since; ``newest`` picks the current row of each key from several.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        newest: Callable[[DataFrame], DataFrame],
+        snapshot_every: int = 20,
+    ) -> None:
+        self.changes = VersionedTable(spark, f"{folder}/changes", schema)
+        self._snapshots = VersionedTable(spark, f"{folder}/snapshots", schema)
+        self._newest = newest
+        self._snapshot_every = snapshot_every
+
+    def has(self, batch: int) -> bool:
+        """Whether the batch's changes are stored."""
+        return self.changes.has(batch)
+
+    def write(self, changed: DataFrame, batch: int) -> None:
+        """Store the changes of a batch. Batches count from 0 without gaps, and a replayed one changes nothing."""
+        self.changes.write(changed, batch)
+        if batch + 1 - self._snapshots.next() >= self._snapshot_every:
+            self._snapshots.write(self.read(batch), batch)
+
+    def read(self, batch: int | None = None) -> DataFrame:
+        """The table after a batch, by default after the last."""
+        last = self.changes.next() - 1 if batch is None else batch
+        base = self._snapshots.latest(up_to=last)
+        if base is None:
+            return self._newest(self.changes.read_together(range(last + 1)))
+        recent = self.changes.read_together(range(base + 1, last + 1))
+        return self._newest(self._snapshots.read(base).unionByName(recent))

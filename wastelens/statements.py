@@ -9,8 +9,12 @@ from importlib import resources
 
 
 def statement(package: str, name: str) -> str:
-    """A package's statement, ready to run: preceded by the definitions of the shared relations it needs."""
-    body = _read(package, name)
+    """A package's statement, ready to run."""
+    return with_shared_relations(_read(package, name))
+
+
+def with_shared_relations(body: str) -> str:
+    """A statement, preceded by the definitions of the shared relations that it needs."""
     definitions: list[str] = []
     for relation, definition in reversed(_shared_relations().items()):
         if re.search(rf"\b{relation}\b", " ".join([body, *definitions])):

@@ -7,24 +7,20 @@ from pyspark.sql.streaming import StreamingQuery
 from wastelens.operators.merge import latest_updates, without_id
 from wastelens.schemas import UPDATE_SCHEMA
 from wastelens.sources.lake import Lake
-from wastelens.sources.versions import VersionedTable
+from wastelens.sources.versions import ChangeLog
 from wastelens.streaming.runner import start
 
 
 class LatestItems:
     """A stored table with the winning update of each id.
 
-    Rewriting the table for every batch would cost as much as the table is large. So a batch stores only its
-    own winners, readers combine those with the last snapshot, and every ``snapshot_every`` batches a new
-    snapshot is taken. Withdrawals are kept, so that an older update which arrives later stays beaten.
+    Withdrawals are kept, so that an older update which arrives later stays beaten.
     """
 
     def __init__(self, spark: SparkSession, lake: Lake, table: str = "latest_items", snapshot_every: int = 20):
         self._lake = lake
         self._table = table
-        self._snapshot_every = snapshot_every
-        self._changes = VersionedTable(spark, f"{lake.raw(table)}/changes", UPDATE_SCHEMA)
-        self._snapshots = VersionedTable(spark, f"{lake.raw(table)}/snapshots", UPDATE_SCHEMA)
+        self._winners = ChangeLog(spark, lake.raw(table), UPDATE_SCHEMA, latest_updates, snapshot_every)
 
     def follow(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Merge every batch of a stream of updates into the table."""
@@ -35,14 +31,8 @@ class LatestItems:
         """Merge one batch and quarantine its updates without an id. A replayed batch changes nothing."""
         quarantine = self._lake.quarantine(self._table, "without_id")
         without_id(updates).write.parquet(f"{quarantine}/batch={batch_id}", mode="overwrite")
-        self._changes.write(latest_updates(updates), batch_id)
-        if (batch_id + 1) % self._snapshot_every == 0:
-            self._snapshots.write(self._winners(), batch_id)
+        self._winners.write(latest_updates(updates), batch_id)
 
     def read(self) -> DataFrame:
         """The items that are not withdrawn, each as its winning update states it."""
-        return self._winners().where(~F.col("withdrawn")).drop("withdrawn")
-
-    def _winners(self) -> DataFrame:
-        recent = self._changes.read_together(range(self._snapshots.next(), self._changes.next()))
-        return latest_updates(self._snapshots.read().unionByName(recent))
+        return self._winners.read().where(~F.col("withdrawn")).drop("withdrawn")

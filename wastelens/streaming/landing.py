@@ -4,13 +4,17 @@ What streams is the listing of complete files, and each batch fetches the lines
 never arrives without its header, and a large one is still read by many tasks.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wastelens.operators.lookup import lookup
 from wastelens.plans.land import land_sheets
+from wastelens.scratch import materialize
+from wastelens.sources import storage
 from wastelens.sources.files import describe_files, literal_path, read_csv_lines
 from wastelens.sources.lake import DEFAULT_TABLE, Lake
 from wastelens.sources.sheets import Sheets
@@ -26,17 +30,29 @@ def land_arriving_sheets(
     name: str = DEFAULT_TABLE,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Add each listed file to ``raw/<name>`` exactly once. ``lines_of`` gives the lines of a batch of files."""
+    """Add each listed file to ``raw/<name>`` exactly once. ``lines_of`` gives the lines of a batch of files.
+
+    A batch is named by its number and by the identity in the stream's checkpoint. A replay thus replaces its own
+    first attempt, and never what a full landing or another stream wrote.
+    """
+    spark, checkpoint = listing.sparkSession, lake.state(name, "landing")
 
     def land(files: DataFrame, batch_id: int) -> None:
-        land_sheets(Sheets(files.drop("path"), lines_of(files)), lake, name, batch_id)
+        stream_id = json.loads(storage.read_text(spark, f"{checkpoint}/metadata"))["id"]
+        sheets = Sheets(files.drop("path"), lines_of(files), from_files="path" in files.columns)
+        land_sheets(sheets, lake, name, f"{stream_id}-{batch_id}")
 
-    return start(listing.sparkSession, listing.writeStream.foreachBatch(land), lake.state(name, "landing"), every)
+    return start(spark, listing.writeStream.foreachBatch(land), checkpoint, every)
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The listing of a folder as a stream. Files have to be moved into the folder once they are complete."""
-    return describe_files(read_feed(spark, folder, _BINARY_FILE_SCHEMA, files_per_batch, "binaryFile"))
+    """The listing of a folder and its sub-folders as a stream.
+
+    A file counts as complete as soon as it is there, unless its name starts with ``_`` or ``.``. So upload it
+    under such a name or elsewhere, and then rename it.
+    """
+    files = read_feed(spark, folder, _BINARY_FILE_SCHEMA, files_per_batch, "binaryFile", recursiveFileLookup="true")
+    return describe_files(files)
 
 
 def lines_in_files(files: DataFrame) -> DataFrame:
@@ -46,6 +62,7 @@ def lines_in_files(files: DataFrame) -> DataFrame:
 
 
 def lines_in_table(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The part of a table of lines in which a batch's files can lie; Parquet statistics skip the rest."""
+    """A batch's lines, cut out of a table of lines in one pass. Parquet statistics skip what lies beyond its ids."""
     first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
-    return lines.where(F.col("file_id").between(first, last))
+    nearby = lines.where(F.col("file_id").between(first, last))
+    return materialize(lookup(nearby, files.select("file_id"), ["file_id"], "left_semi"))

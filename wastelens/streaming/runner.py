@@ -2,14 +2,16 @@
 
 import contextlib
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from wastelens.operators.ranking import top_rows
 from wastelens.scratch import new_folder
-from wastelens.sources.versions import VersionedTable
+from wastelens.sources.versions import ChangeLog, VersionedTable
 
 FILES_PER_BATCH = 1000
 
@@ -28,10 +30,11 @@ def read_feed(
     schema: StructType | str,
     files_per_batch: int = FILES_PER_BATCH,
     file_format: str = "parquet",
+    **options: str,
 ) -> DataFrame:
     """The files that appear in a folder, as a stream of bounded batches."""
     # By default Spark passes over a file that is a week older than the newest one it has seen.
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    options |= {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
     return spark.readStream.load(folder, file_format, schema, **options)
 
 
@@ -75,7 +78,7 @@ def await_all(streams: Sequence[StreamingQuery]) -> None:
             stream.stop()
 
 
-def publish(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
+def publish(table: VersionedTable | ChangeLog, rows: DataFrame, batch_id: int) -> None:
     """Store a stateful stream's output as the table version that bears the batch's number."""
     if table.has(batch_id):
         # The batch is a replay. It still has to be computed, or the stream's state would not advance.
@@ -84,6 +87,11 @@ def publish(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
         table.write(rows, batch_id)
 
 
+def highest_counts(count: str, by: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Picks the newest row of each key from a stream's running totals, in which the column ``count`` only grows."""
+    return lambda rows: top_rows(rows, [F.desc(count)], 1, by).drop("position")
+
+
 @contextlib.contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply, for the ``with`` block, those settings that the session leaves open."""

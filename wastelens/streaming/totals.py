@@ -1,4 +1,4 @@
-"""Dashboard figures that stay current as raw items arrive. Each batch publishes a new table version."""
+"""Dashboard figures that stay current as raw items arrive. A batch costs as much as it changes."""
 
 from functools import partial
 
@@ -12,16 +12,16 @@ from wastelens.operators.ranking import top_rows
 from wastelens.reports.products import most_items_first
 from wastelens.schemas import DAY
 from wastelens.sources.lake import Lake
-from wastelens.sources.versions import VersionedTable
-from wastelens.streaming.runner import publish, start
+from wastelens.sources.versions import ChangeLog, VersionedTable
+from wastelens.streaming.runner import highest_counts, publish, start
 
 _PRODUCT = ("food_type", "food_detail")
 
 
-def daily_totals_table(spark: SparkSession, lake: Lake) -> VersionedTable:
+def daily_totals_table(spark: SparkSession, lake: Lake) -> ChangeLog:
     """Items, early items and value per collection day and kind of food."""
     schema = f"{DAY} date, food_type string, items bigint, early_items bigint, total_value double"
-    return VersionedTable(spark, lake.warehouse("daily_totals"), schema)
+    return ChangeLog(spark, lake.warehouse("daily_totals"), schema, highest_counts("items", by=[DAY, "food_type"]))
 
 
 def keep_daily_totals(raw: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -29,7 +29,7 @@ def keep_daily_totals(raw: DataFrame, lake: Lake, every: str | None = None) -> S
     spark = raw.sparkSession
     dated = clean_items(raw).dropna(subset=[DAY])
     totals = dated.groupBy(DAY, "food_type").agg(item_count(), early_count(), total_value())
-    writer = totals.writeStream.outputMode("complete").foreachBatch(partial(publish, daily_totals_table(spark, lake)))
+    writer = totals.writeStream.outputMode("update").foreachBatch(partial(publish, daily_totals_table(spark, lake)))
     return start(spark, writer, lake.state("daily_totals", "counting"), every)
 
 

@@ -11,9 +11,9 @@ from wastelens.functions.dates import is_day, parse_day
 from wastelens.operators.cleaning import both_dates, passes_date_check
 from wastelens.schemas import DAY, UPDATE_SCHEMA
 from wastelens.sources.lake import Lake
-from wastelens.sources.versions import VersionedTable
+from wastelens.sources.versions import ChangeLog
 from wastelens.streaming.resends import first_arrivals
-from wastelens.streaming.runner import publish, start
+from wastelens.streaming.runner import highest_counts, publish, start
 
 # A window raises an alert if more than one in this many updates would fail the date check.
 ALERT_ONE_IN = 10
@@ -34,10 +34,10 @@ def read_update_log(spark: SparkSession, lake: Lake) -> DataFrame:
     return spark.read.schema(UPDATE_SCHEMA).parquet(lake.raw("update_log"))
 
 
-def reject_windows_table(spark: SparkSession, lake: Lake) -> VersionedTable:
+def reject_windows_table(spark: SparkSession, lake: Lake) -> ChangeLog:
     """The date quality of the feed in every hour that starts at a quarter hour."""
     schema = "window_start timestamp_ntz, updates bigint, removed bigint, unreadable bigint, alert boolean"
-    return VersionedTable(spark, lake.warehouse("reject_windows"), schema)
+    return ChangeLog(spark, lake.warehouse("reject_windows"), schema, highest_counts("updates", by=["window_start"]))
 
 
 def monitor_rejects(updates: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -67,7 +67,7 @@ def monitor_rejects(updates: DataFrame, lake: Lake, every: str | None = None) ->
         )
     )
     table = reject_windows_table(spark, lake)
-    writer = windows.writeStream.outputMode("complete").foreachBatch(partial(publish, table))
+    writer = windows.writeStream.outputMode("update").foreachBatch(partial(publish, table))
     return start(spark, writer, lake.state("reject_windows", "counting"), every)
 
 

@@ -9,6 +9,7 @@ from wastelens.operators.cleaning import clean_items
 from wastelens.operators.layout import cluster_by
 from wastelens.plans.load import warehouse_table
 from wastelens.plans.process import ProcessingReport, kept_and_removed
+from wastelens.schemas import DAY
 from wastelens.sources.lake import Lake
 from wastelens.sources.versions import VersionedTable
 from wastelens.streaming.runner import publish, start
@@ -27,9 +28,9 @@ def load_arriving_items(
     spark = raw.sparkSession
     items = clean_items(raw)
     target = warehouse_table(spark, lake, table)
-    target.define(items.schema)
-    appender = cluster_by(items, target.partition_by).writeStream.format("parquet")
-    appender = appender.partitionBy(*target.partition_by).option("path", target.folder)
+    target.define(items.schema.toNullable().toDDL())
+    appender = cluster_by(items, [DAY]).writeStream.format("parquet")
+    appender = appender.partitionBy(DAY).option("path", target.folder)
     counter = raw.agg(*kept_and_removed()).writeStream.outputMode("complete")
     counter = counter.foreachBatch(partial(publish, _counts(spark, lake, table)))
     return [
