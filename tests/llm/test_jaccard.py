@@ -23,26 +23,38 @@ def similarity(a: set, b: set) -> float:
 
 def brute_force(rows: list[tuple]) -> list[tuple]:
     sets = [grams(text) for _, text in rows]
-    return linked_groups([doc_id for doc_id, _ in rows], lambda a, b: similarity(sets[a], sets[b]) >= 0.8)
+    groups = linked_groups([doc_id for doc_id, _ in rows], lambda a, b: similarity(sets[a], sets[b]) >= 0.8)
+    return [(doc_id, class_id, links) for doc_id, links, class_id in groups]
 
 
-def test_links_and_classes_equal_brute_force_when_large_groups_are_tiled(spark, as_if_large):
+def crowded_rows() -> list[tuple]:
+    """Near copies of which not all pairs link, a shared passage, a chain, exact copies and borderline pairs."""
     chance = random.Random(1)
     original, passage, at_threshold = prose(chance, 200), prose(chance, 60), prose(chance, 14)
     chain = [prose(chance, 150)]
     for _ in range(25):
         chain.append(edited(chance, chain[-1], 2))
     texts = [
-        *(edited(chance, original, chance.randrange(5)) for _ in range(90)),
+        *(edited(chance, original, chance.randrange(5)) for _ in range(150)),
         *(f"{passage} {prose(chance, chance.randrange(30))}" for _ in range(60)),
         *chain,
         *[prose(chance, 40)] * 80,
         *(at_threshold, at_threshold.rsplit(" ", 2)[0], "too short", "TOO\tshort", "too short too"),
     ]
-    rows = [*zip(chance.sample(range(1000), len(texts)), texts), *odd_texts()]
+    return list(zip(chance.sample(range(1000), len(texts)), texts))
+
+
+def test_links_and_classes_equal_brute_force_when_large_groups_are_tiled(spark, as_if_large):
+    rows = crowded_rows() + odd_texts()
     assert_same_rows(jaccard_classes(documents(spark, rows), JaccardSettings(block_items=16)), brute_force(rows))
 
 
+def test_dropping_finds_the_same_classes_without_comparing_inside_large_ones(spark):
+    rows = crowded_rows()
+    kept = drop_near_duplicates(documents(spark, rows), JaccardSettings(block_items=16))
+    assert column(kept, "doc_id") == sorted({class_id for _, class_id, _ in brute_force(rows)})
+
+
 def test_similarities_are_exact_across_several_stripes():
     chance = random.Random(2)
     long = prose(chance, 3000)
@@ -73,5 +85,5 @@ def test_no_rows_give_no_rows(spark):
 
 def test_the_query_equals_brute_force_on_the_sample(spark):
     expected = brute_force(sample_rows("documents", "doc_id", "text", scale="sf0.001"))
-    assert any(links for _, links, _ in expected)
+    assert any(links for *_, links in expected)
     assert_same_rows(ngram_jaccard_join(spark, sample_dir("sf0.001")), expected)

@@ -18,13 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wastelens.llm.arrays import bounds_of, lists, opens_run, owners_of, ranges, text_batches
-from wastelens.llm.linking import BLOCK_ITEMS, collapse_copies, compare_tiles, digest, form_groups
+from wastelens.llm.linking import BLOCK_ITEMS, collapse_copies, compare_tiles, components_of, digest, form_groups
 from wastelens.llm.words import combine, hash_strings, ngram_hashes, split_words
 from wastelens.operators.lookup import lookup
 from wastelens.scratch import materialize
 
 _SIGNATURE_BATCH_BYTES = 512 * 1024
 _NGRAMS_PER_PRODUCT = 1024
+# From this many slices on, comparing all of them with each other costs more than a second pass.
+_CROWDED_SLICES = 6
+_UNKNOWN = -1
 
 
 @dataclass(frozen=True)
@@ -53,44 +56,64 @@ class JaccardSettings:
 
 
 def jaccard_classes(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_links`` and ``class_id``, the least id that it reaches over links.
+    """One row per document: ``doc_id``, ``class_id`` (the least id that it reaches over links) and ``n_links``.
 
     Words are split at ASCII white space and lower-cased. A text shorter than one n-gram counts as one, and a text
     without words, null included, links with nothing. Whole texts are compared however long they are. Repeated
     rows link with each other and each get a row. Null ids take part, and a class of only such rows has a null id.
     Other columns are left out. No rows give no rows.
     """
-    rows = lookup(documents.select("doc_id", digest("text")), _groups(documents, settings), ["digest"])
-    return rows.select(
-        "doc_id", F.zeroifnull("n_links").alias("n_links"), F.coalesce("least_id", "doc_id").alias("class_id")
+    groups = _groups(documents, settings, count_links=True)
+    return lookup(documents.select("doc_id", digest("text")), groups, ["digest"]).select(
+        "doc_id", F.coalesce("least_id", "doc_id").alias("class_id"), F.zeroifnull("n_links").alias("n_links")
     )
 
 
 def drop_near_duplicates(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
-    """Exactly one row of each class of ``jaccard_classes``, with all its columns: one with the least id, null last."""
-    groups = materialize(_groups(documents, settings))
+    """Exactly one row of each class of ``jaccard_classes``, with all its columns: one with the least id, null last.
+
+    No links are counted here, so texts that are known to be in one class are not compared any further. The work
+    on a large group of near copies thus grows with its size, and not with the number of its pairs.
+    """
+    ids = documents.groupBy(F.col("doc_id").cast("long").alias("id")).count().where(F.col("count") > 1)
+    classes = _groups(documents, settings, count_links=False)
+    stays = F.when(F.col("digest") == F.col("keeper"), F.struct(F.col("least_id").alias("id"))).alias("stays")
+    repeated = ids.select(F.struct("id").alias("stays"), F.lit(True).alias("repeated"))
+    verdicts = materialize(lookup(classes.select("digest", "n_links", stays), repeated, ["stays"]))
+
     records = documents.select(F.struct("*").alias("record"), digest("text"))
-    alone = lookup(records, groups.select("digest"), ["digest"], "left_anti")
-    keepers = groups.where(F.col("digest") == F.col("keeper")).select("digest", "least_id")
-    firsts = lookup(records, keepers, ["digest"], "inner").where(F.col("record.doc_id").eqNullSafe(F.col("least_id")))
-    return alone.select("record.*").union(firsts.dropDuplicates(["digest"]).select("record.*"))
+    chosen = F.col("stays") == F.struct(F.col("record.doc_id").cast("long").alias("id"))
+    kept = lookup(records, verdicts, ["digest"]).where(F.isnull("n_links") | (chosen & F.isnull("repeated")))
+    # Only where the id that stays is repeated can several rows claim to be the one.
+    claims = lookup(records, verdicts.where("repeated"), ["digest"], "inner").where(chosen)
+    return kept.select("record.*").union(claims.dropDuplicates(["digest"]).select("record.*"))
 
 
-def _groups(documents: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _groups(documents: DataFrame, settings: JaccardSettings, count_links: bool) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), digest("text"), "text")
     items = collapse_copies(_with_bands(texts, settings), "doc_id")
     entries = items.select("node", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
     collisions = materialize(lookup(entries, buckets, ["bucket"], "left_semi"))
-    blocks = materialize(_blocks(items, collisions, settings))
-
-    candidates = lookup(texts, blocks, ["digest"], "inner").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
-    members = candidates.select("block", "node", "copies", "text").dropDuplicates(["node"])
+    blocks = _blocks(_with_homes(items, collisions).withColumn("known_class", F.lit(_UNKNOWN)), settings)
 
     def linked(left: pa.Table, right: pa.Table) -> np.ndarray:
         return similarities(left["text"], right["text"], settings.ngram_words) >= settings.threshold
 
-    return form_groups(items, compare_tiles(members, _tiles(collisions, blocks), linked))
+    def verify(members: DataFrame, tiles: DataFrame) -> DataFrame:
+        wanted = members.select("digest", "first_id", "block", "node", "copies")
+        found = lookup(texts, wanted, ["digest"], "inner").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
+        return compare_tiles(found.select("block", "node", "copies", "text").dropDuplicates(["node"]), tiles, linked)
+
+    crowded = blocks.where(F.col("slices") >= _CROWDED_SLICES)
+    if count_links or crowded.isEmpty():
+        return form_groups(items, verify(blocks, _tiles(collisions, blocks)))
+
+    # Comparing each slice of a crowded home with the first one connects most of it.
+    stars = crowded.select(F.col("first_block").alias("left"), F.col("block").alias("right")).distinct()
+    early = materialize(verify(crowded, stars))
+    blocks = _blocks(_with_known_classes(blocks, early, settings.block_items), settings)
+    return form_groups(items, early.union(verify(blocks, _tiles(collisions, blocks))))
 
 
 def _with_bands(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
@@ -112,26 +135,42 @@ def _with_bands(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
     return texts.mapInArrow(sign, texts.drop("text").schema.toDDL() + ", ngrams long, bands array<long>")
 
 
-def _blocks(items: DataFrame, collisions: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The ``block`` of each item that shares a bucket. Any choice would be right; this one keeps the tiles few.
-
-    An item's *home* is the least bucket of any item that it shares a bucket with. Crowded homes are cut in slices.
-    """
+def _with_homes(items: DataFrame, collisions: DataFrame) -> DataFrame:
+    """The items that share a bucket, each with its ``home``: the least bucket of any item that it shares one with."""
     own = collisions.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
     offers = own.select(F.explode("buckets").alias("bucket"), F.array_min("buckets").alias("home"))
     offered = lookup(collisions, offers.groupBy("bucket").agg(F.min("home").alias("home")), ["bucket"])
-    homes = offered.groupBy("node").agg(F.min("home").alias("home"))
-    housed = materialize(items.drop("bands").join(homes, "node"))
+    return items.drop("bands").join(offered.groupBy("node").agg(F.min("home").alias("home")), "node")
+
+
+def _with_known_classes(members: DataFrame, findings: DataFrame, min_items: int) -> DataFrame:
+    """Set ``known_class`` for the members that the findings connect to a large group."""
+    connected = materialize(components_of(findings.select("node").distinct(), findings))
+    large = connected.groupBy("component").count().where(F.col("count") >= min_items)
+    known = lookup(connected, large, ["component"], "left_semi")
+    return members.join(known, "node", "left").withColumn("known_class", F.coalesce("component", "known_class"))
+
+
+def _blocks(housed: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Cut the items of each home and known class into ``slices``, each of which is a ``block``.
+
+    Any choice of blocks would give the same links. This one keeps the tiles few.
+    """
+    housed, group = materialize(housed.drop("slices")), ["home", "known_class"]
     load = F.greatest(F.count("*") / settings.block_items, F.sum("ngrams") / settings.block_ngrams)
-    slices = housed.groupBy("home").agg(F.ceil(load).alias("slices"))
-    block = F.xxhash64("home", F.pmod("digest.low", "slices")).alias("block")
-    return lookup(housed, slices, ["home"]).select("node", "digest", "first_id", "copies", block)
+    sliced = lookup(housed, housed.groupBy(*group).agg(F.ceil(load).alias("slices")), group)
+    slices = {"block": F.pmod("digest.low", "slices"), "first_block": F.lit(0).cast("long")}
+    return materialize(sliced.withColumns({name: F.xxhash64(*group, number) for name, number in slices.items()}))
 
 
 def _tiles(collisions: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each block with itself, and each pair of blocks that a bucket spans."""
-    present = collisions.join(blocks, "node").select("bucket", "block").distinct()
-    pairs = present.withColumnRenamed("block", "left").join(present.withColumnRenamed("block", "right"), "bucket")
+    """The pairs of blocks, equal ones included, that a bucket spans and that are not known to be in one class."""
+    present = materialize(collisions.join(blocks, "node").select("bucket", "known_class", "block").distinct())
+    right = present.toDF("bucket", "other_class", "right")
+    # The classes are paired first, so that the blocks of one large class are never even listed in pairs.
+    undecided = (F.col("known_class") != F.col("other_class")) | (F.col("known_class") == _UNKNOWN)
+    left = present.withColumnRenamed("block", "left").join(right.drop("right").distinct(), "bucket").where(undecided)
+    pairs = left.join(right, ["bucket", "other_class"])
     return pairs.where(F.col("left") <= F.col("right")).select("left", "right").distinct()
 
 

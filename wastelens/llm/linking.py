@@ -55,8 +55,13 @@ def compare_tiles(members: DataFrame, tiles: DataFrame, linked: Comparison) -> D
         return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)
 
     sides = tiles.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
-    placed = members.join(sides, "block").withColumn("on_left", F.col("block") == F.col("left")).drop("block")
-    return placed.groupBy("left", "right").applyInArrow(compare, "node long, links long, root long")
+    placed = lookup(members, sides, ["block"], "inner").withColumn("on_left", F.col("block") == F.col("left"))
+    return placed.drop("block").groupBy("left", "right").applyInArrow(compare, "node long, links long, root long")
+
+
+def components_of(items: DataFrame, findings: DataFrame) -> DataFrame:
+    """The items with their ``component``: the least node that the findings of tiles connect them to."""
+    return with_components(items, findings.select(F.col("node").alias("a"), F.col("root").alias("b")))
 
 
 def form_groups(items: DataFrame, findings: DataFrame) -> DataFrame:
@@ -68,8 +73,7 @@ def form_groups(items: DataFrame, findings: DataFrame) -> DataFrame:
     links = findings.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
     linked = items.join(links, "node", "left").select("node", "digest", "first_id", n_links).where("n_links > 0")
-    edges = findings.select(F.col("node").alias("a"), F.col("root").alias("b"))
-    members = materialize(with_components(linked, edges))
+    members = materialize(components_of(linked, findings))
     first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "digest"))
     groups = members.groupBy("component").agg(first["first_id"].alias("least_id"), first["digest"].alias("keeper"))
     return lookup(members, groups, ["component"]).select("digest", "n_links", "least_id", "keeper")
