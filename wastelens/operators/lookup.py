@@ -35,6 +35,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return _salted_join(rows, table, keys, how)
 
 
+def within_range_of(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer key lies between the table's least and greatest, which lets Parquet skip the rest."""
+    return rows.where(F.col(key).between(*table.agg(F.min(key), F.max(key)).first()))
+
+
 def size_in_bytes(table: DataFrame) -> int:
     """What the table takes in memory, measured on all its rows."""
     return table.agg(F.sum(row_bytes(table))).first()[0] or 0

@@ -4,11 +4,11 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wastelens.operators import merge
 from wastelens.operators.cleaning import clean_items
 from wastelens.operators.layout import cluster_by
+from wastelens.operators.lookup import within_range_of
 from wastelens.plans.land import read_landed_items
 from wastelens.plans.load import attach_warehouse
 from wastelens.plans.lock import sole_writer
@@ -85,7 +85,7 @@ def rewrite_touched_days(warehouse: DayTable, raw: RawTable, winners: DataFrame)
     that moves touches both its days. Finding the days reads just ids and dates, and only in the range of the
     updated ids; whole rows are read once, from those days alone. The calendar bounds their number.
     """
-    nearby = raw.read().where(F.col("id").between(*winners.agg(F.min("id"), F.max("id")).first()))
+    nearby = within_range_of(raw.read(), winners, "id")
     changed = merge.superseded_items(nearby, winners).unionByName(merge.stated_items(winners))
     days = [row[DAY] for row in clean_items(changed).select(DAY).distinct().collect()]
     if days:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wastelens.functions.measures import is_early, sums
 from wastelens.operators.cleaning import clean_items
 from wastelens.operators.layout import cluster_by
-from wastelens.operators.lookup import lookup
+from wastelens.operators.lookup import lookup, within_range_of
 from wastelens.operators.merge import latest_updates, recency
 from wastelens.plans.lock import sole_writer
 from wastelens.scratch import materialize
@@ -72,7 +72,7 @@ class ProductTotals:
             self.versions.write(_add_up(self.versions.read(version - 1).unionByName(change)), version)
 
     def _book(self, entries: DataFrame) -> None:
-        writer = entries.write.option("partitionOverwriteMode", "dynamic")
+        writer = entries.sortWithinPartitions("version", "id").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._ledger, mode="overwrite", partitionBy="version")
 
     def _entries(self, through_version: int) -> DataFrame:
@@ -96,7 +96,7 @@ def _movements(updates: DataFrame, ledger: DataFrame) -> DataFrame:
     daily = latest_updates(updates.withColumn("day", F.to_date("sent_at")), by=["id", "day"])
     daily = materialize(daily.withColumn("cause", recency()))
     balances = materialize(
-        lookup(ledger, daily.select("id"), ["id"], "left_semi")
+        lookup(within_range_of(ledger, daily, "id"), daily.select("id"), ["id"], "left_semi")
         .groupBy("id", "food_detail")
         .agg(*sums(*_COUNTS), F.max("cause").alias("booked"))
     )

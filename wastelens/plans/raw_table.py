@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Collection
+from functools import reduce
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from wastelens.sources.versions import VersionedTable
 
 _PARSED_DAY = "parsed_day"
 _SNAPSHOT_SCHEMA = StructType([*RAW_SCHEMA, StructField(_PARSED_DAY, DateType())])
+_MARK_SCHEMA = StructType([UPDATE_SCHEMA[name] for name in ("id", "sent_at", "update_id")])
 
 
 class RawTable:
@@ -31,6 +33,7 @@ class RawTable:
         self.folder = lake.raw(f"{table}_versions")
         self._snapshots = VersionedTable(spark, f"{self.folder}/snapshots", _SNAPSHOT_SCHEMA)
         self._changes = VersionedTable(spark, f"{self.folder}/changes", UPDATE_SCHEMA)
+        self._marks = VersionedTable(spark, f"{self.folder}/marks", _MARK_SCHEMA)
 
     def latest(self) -> int:
         """The number of the newest version."""
@@ -45,16 +48,17 @@ class RawTable:
 
     def effective(self, updates: DataFrame) -> DataFrame:
         """Each item's latest update, unless that one or a later one has been merged already."""
-        winners = merge.latest_updates(updates)
-        merges = list(takewhile(self._changes.has, range(self.latest(), 0, -1)))
-        return merge.newer_than(winners, self._changes.read_together(merges)) if merges else winners
+        winners, merged = merge.latest_updates(updates), self._merged()
+        return winners if merged is None else merge.newer_than(winners, merged)
 
     def add(self, winners: DataFrame) -> int:
         """Make the next version by merging ``effective`` updates, and return its number."""
         return self._changes.write(winners, self.latest() + 1)
 
     def compact(self, by_day: bool = False) -> None:
-        """Write out the newest version in full, so that reading it takes no join."""
+        """Write out the newest version in full, so that reading it takes no join, and sum up the merges before it."""
+        if self._changes.has(self.latest()) and self._changes.has(self.latest() - 1):
+            self._marks.write(merge.latest_updates(self._merged()), self.latest())
         self._take_snapshot(self.read(), self.latest(), by_day)
 
     def read(self, version: int | None = None, days: Collection[dt.date | None] | None = None) -> DataFrame:
@@ -74,6 +78,14 @@ class RawTable:
         winners = self._winners(old, new)
         return merge.superseded_items(self.read(old), winners), merge.stated_items(winners)
 
+    def _merged(self) -> DataFrame | None:
+        """What identifies the updates merged since the last ``start``: the last summary, and the merges after it."""
+        merges = list(takewhile(self._changes.has, range(self.latest(), self._marks.next() - 1, -1)))
+        parts = [self._changes.read_together(merges).select(*_MARK_SCHEMA.names)] if merges else []
+        if self._marks.has(self.latest() - len(merges)):
+            parts.append(self._marks.read())
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
     def _take_snapshot(self, items: DataFrame, version: int, by_day: bool) -> int:
         if not by_day:
             return self._snapshots.write(_with_day(items), version)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wastelens.operators.lookup import lookup
+from wastelens.operators.lookup import lookup, within_range_of
 from wastelens.plans.land import land_sheets
 from wastelens.scratch import materialize
 from wastelens.sources import storage
@@ -63,6 +63,5 @@ def lines_in_files(files: DataFrame) -> DataFrame:
 
 def lines_in_table(lines: DataFrame, files: DataFrame) -> DataFrame:
     """A batch's lines, cut out of a table of lines in one pass. Parquet statistics skip what lies beyond its ids."""
-    first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
-    nearby = lines.where(F.col("file_id").between(first, last))
+    nearby = within_range_of(lines, files, "file_id")
     return materialize(lookup(nearby, files.select("file_id"), ["file_id"], "left_semi"))
