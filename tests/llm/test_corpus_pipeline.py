@@ -34,7 +34,8 @@ def ids(rows: list) -> Counter:
 
 
 def test_all_stages_but_the_last_keep_the_columns(stages):
-    assert [list(rows[0].asDict()) == list(stages["input"][0].asDict()) for rows in stages.values()] == [True] * 5 + [False]
+    given, *kept, last = (list(rows[0].asDict()) for rows in stages.values())
+    assert kept == [given] * 4 and "sequence_id" in last
 
 
 def test_toxic_documents_go_and_clean_ones_stay(stages):

@@ -29,7 +29,8 @@ def test_links_and_groups_equal_brute_force_when_crowded_cells_are_tiled(spark,
     chain = [lone[1]]
     for _ in range(12):
         chain.append(turned(chain[-1], 0.93, chance))
-    vectors = [*lone, *crowd, *chain[1:], *[lone[2]] * 40, lone[2] * 1e30, lone[2] * 1e-30, *turned(lone, 0.899, chance)]
+    copies = [*[lone[2]] * 40, lone[2] * 1e30, lone[2] * 1e-30]
+    vectors = [*lone, *crowd, *chain[1:], *copies, *turned(lone, 0.899, chance)]
     rows = [*((number, vector.tolist()) for number, vector in enumerate(vectors)), *odd_vectors(WIDTH)]
     usable = [padded(vector, WIDTH) for _, vector in rows]
     directions = np.array([unit(v) if v is not None and v.any() else np.zeros(WIDTH) for v in usable])
@@ -61,5 +62,5 @@ def test_no_rows_give_no_rows(spark):
 
 def test_the_query_keeps_all_of_a_sample_without_near_copies(spark):
     result = embedding_near_duplicates(spark, sample_dir("sf0.001"))
-    assert result.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert result.schema.simpleString() == "struct<vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean>"
     assert_same_rows(result, [(number, 0, number, True) for number in range(500)])

@@ -5,7 +5,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.support import documents, odd_texts, prose, sample_rows, words_of
 from tests.support import assert_same_rows, frame, plan, sample_dir
@@ -49,7 +48,7 @@ def test_targets_are_capped_reshared_and_met_whatever_the_partitioning(spark, as
     def planned(table):
         mix = plan_mix(table, rotating_weights(table), word_count("text"))
         assert not re.search("Python|Arrow|Pandas", plan(mix))
-        return mix.select("source", "size", "source_size", "target", F.col("size") * F.col("copies"), "doc_id").collect()
+        return mix.selectExpr("source", "size", "source_size", "target", "size * copies", "doc_id").collect()
 
     first = planned(table)
     assert sorted(row["size"] for row in first) == sorted(len(words_of(row[1])) for row in rows)

@@ -55,7 +55,8 @@ def redacted(spark, detector, texts: list) -> list:
 def test_the_query_holds_exactly_the_strict_matches_and_only_adds_to_them(spark, tmp_path):
     chance = random.Random(1)
     pieces = [*"a@.-+ ()_😀é\n\x1f0179", "b.c", "x@y.z", "255.", "0001.", "256", "+1 555 ", "4111 1111 1111 1111"]
-    texts = ["".join(chance.choices(pieces, k=80)) for _ in range(400)] + ["a@b.c_d@e.f", "999.1.2.3.4", "1.2.3.4.5.6.7.8"]
+    texts = ["".join(chance.choices(pieces, k=80)) for _ in range(400)]
+    texts += ["a@b.c_d@e.f", "999.1.2.3.4", "1.2.3.4.5.6.7.8"]
     rows = [*enumerate(texts, start=5000), *odd_texts(), *sample_rows("documents", "doc_id", "text")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     result = personal_data_spans(spark, str(tmp_path))

@@ -88,5 +88,6 @@ def test_held_out_labels_do_not_move_any_score(spark, tmp_path):
     data_dir = sample_dir("sf0.01")
     flipped = F.when(F.expr("crc32(string(doc_id)) % 3 = 1"), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     read_labels(spark, data_dir).withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    read_documents(spark, data_dir).select("doc_id", "text").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    texts = read_documents(spark, data_dir).select("doc_id", "text")
+    texts.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(toxicity_scores(spark, str(tmp_path)), toxicity_scores(spark, data_dir))

@@ -27,7 +27,8 @@ class BigramModel:
         """The probability of each word after the one before it."""
         asked = previous * len(self.lower) + words
         places = np.searchsorted(self.bigrams, asked)
-        return np.where(self.bigrams[places] == asked, self.mass[places], 0) + self.backoff[previous] * self.lower[words]
+        own = np.where(self.bigrams[places] == asked, self.mass[places], 0)
+        return own + self.backoff[previous] * self.lower[words]
 
 
 def fit_models(counts: DataFrame, symbols: int, discount: float, min_share: float) -> list[BigramModel]:
@@ -50,7 +51,8 @@ def fit_models(counts: DataFrame, symbols: int, discount: float, min_share: floa
     pooled = counts.select(F.lit(0).alias("label"), "word", "previous").distinct()
     shared = per_symbol(pooled.groupBy("label", "word").count(), "count")[0] + 1
     least = F.lit((min_share * totals.sum(axis=1)).tolist())[F.col("label")]
-    frequent = counts.where(F.col("count") >= least).toArrow().sort_by([("previous", "ascending"), ("word", "ascending")])
+    frequent = counts.where(F.col("count") >= least).toArrow()
+    frequent = frequent.sort_by([("previous", "ascending"), ("word", "ascending")])
     labels, previous, words, seen = (frequent[name].to_numpy() for name in ("label", "previous", "word", "count"))
 
     models = []

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 
 class Family(NamedTuple):
-    """Formats of one kind that are personal ``always``, ``unless`` words speak against it, ``if`` announced, or never."""
+    """Formats that are personal ``always``, ``unless`` words speak against it, ``if`` announced, or ``never``."""
 
     kind: str
     personal: Literal["always", "unless", "if", "never"]
@@ -37,7 +37,7 @@ FAMILIES = (
     Family("email", "always", ("~~é~~.##@~~~~.example.com", "~~~~@~~~~~.org", "~ü~~.~~~~@~~~ñ.es")),
     Family("email", "always", ("~~~~ [at] ~~~~~ [dot] com", "~~~.~~~~(at)~~~~.de", "~~~~~ at ~~~~ dot org")),
     Family("email", "never", ("available at ~~~~~.com", "~~~~ at ~~~.~~~~.org", "look at ~~~~~.py")),
-    Family("ip", "always", ("1##.1##.##.#", "2001:db8:&&&&:&&&:&&&&:&&:&&&&:&&&&", "fe80::&&&&:&&&:&&&&", "2a0&:&&::&")),
+    Family("ip", "always", ("1##.1##.##.#", "2001:db8:&&&&:&&&:&&&&:&&:&&&&:&&&&", "fe80::&&&&:&&&", "2a0&:&&::&")),
     Family("ip", "never", ("9##.###.#.##", "#.#.%###.##", "1#:3#:4#", "0#:0#:0#:##", "&&&::&&&")),
     Family("card", "always", ("4##############=", "5### #### #### ###=", "4###.####.####.###=", "37############=")),
     Family("card", "if", ("################", "#### #### #### ####", "####-####-####-####")),
@@ -54,8 +54,8 @@ FAMILIES = (
     Family("secret", "always", ("AKIA" + "!" * 16, "ghp_" + "*" * 36, "sk_live_" + "*" * 24, "xoxb-####-" + "*" * 20)),
     Family("secret", "if", ("&" * 32, "&" * 40, "&" * 64, "*" * 24, "*" * 40, "!" * 20, "!" * 40)),
     Family("secret", "if", ("*#******", "|#||||||||||", "*#" + "*" * 12, "^~~~~~##")),
-    Family("secret", "never", ("~~~~~~~", "~~~~~~~~~~", "^~~~~~~", "~~~_~~~~~()", "<~~~~~~~>", "${^^^^^}", "~~~~.~~~~~")),
-    Family("secret", "never", ("~~~~-~~~~~~-~~~-~~~~~~~~", "~~~/~~~~~/~~~~~~/~~~~~~", "^" * 22, "~~~~_~~~~~~~_~~~~~~~~")),
+    Family("secret", "never", ("~~~~~~~", "~~~~~~~~~~", "^~~~~~~", "~~~_~~~~()", "<~~~~~~>", "${^^^^^}", "~~~~.~~~~")),
+    Family("secret", "never", ("~~~~-~~~~~~-~~~-~~~~~~", "~~~/~~~~~/~~~~~~/~~~~~", "^" * 22, "~~~~_~~~~~~~_~~~~~~~~")),
     Family("birthdate", "if", ("19##-0%-1#", "1#.0%.19##", "0%/2#/19##", "%/1#/##")),
     Family("birthdate", "never", ("#.#.###", "%##-##-####")),
 )
