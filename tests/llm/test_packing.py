@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import documents, odd_texts, sample_rows, with_clashes
 from tests.support import assert_same_rows, frame, sample_dir
+from wastelens.llm import tokens
 from wastelens.llm.packing import assemble_sequences, pack, plan_patterns
 from wastelens.llm.queries import TOKENIZER, sequence_packing
 from wastelens.llm.tokens import tokenize_into_pieces, tokenizer_file
@@ -41,6 +42,14 @@ def test_pieces_hold_the_ids_that_the_tokenizer_gives_whole_texts(spark, name, b
     assert_same_rows(pieces, expected_pieces(rows, 512, name))
 
 
+def test_words_keep_their_ids_when_they_are_remembered_and_forgotten(spark, configure, monkeypatch):
+    monkeypatch.setattr(tokens, "_WORDS_REMEMBERED", 3000)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    rows = sample_rows("documents", "doc_id", "text", scale="sf0.001") + [(1000, None)] * 9
+    pieces = tokenize_into_pieces(documents(spark, rows), tokenizer_file(TOKENIZER), 1, 512, by_word=True)
+    assert_same_rows(pieces, expected_pieces(rows, 512))
+
+
 def test_every_piece_can_be_read_back_from_its_sequence(spark):
     rows = odd_texts() + [(77, "the same short text")] * 200
     packed = pack(tokenize_into_pieces(documents(spark, rows), tokenizer_file(TOKENIZER), 1, 300, True), 300)

@@ -58,3 +58,7 @@ def text_batches(batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES_PER_
         starts = np.flatnonzero(opens_run(bounds_of(sizes)[:-1] // limit))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+        if len(starts) > 1:
+            # A worker outlives its task, and would stay at its peak size unless freed memory is handed back.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()

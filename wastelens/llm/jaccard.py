@@ -189,16 +189,24 @@ def ngrams(texts: pa.Array | pa.ChunkedArray, n: int) -> tuple[np.ndarray, np.nd
 def similarities(left: pa.ChunkedArray, right: pa.ChunkedArray, n: int) -> np.ndarray:
     """The Jaccard similarity of the n-gram sets of each left text and each right text. All must have words."""
     texts = left if left.equals(right) else pa.chunked_array(left.chunks + right.chunks)
-    hashes, bounds = ngrams(texts, n)
-    order = np.argsort(hashes, kind="stable")
-    hashes, owners = hashes[order], owners_of(bounds)[order]
-    distinct = opens_run(hashes, owners)
-    hashes, owners = hashes[distinct], owners[distinct]
+    starts, owners = _inverted(texts, n)
     sizes = np.bincount(owners, minlength=len(texts))
-    common = _intersections(np.flatnonzero(opens_run(hashes)), owners, len(texts), len(left), len(right))
+    common = _intersections(starts, owners, len(texts), len(left), len(right))
     return common / (sizes[: len(left), None] + sizes[-len(right) :] - common)
 
 
+def _inverted(texts: pa.ChunkedArray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts that own each distinct n-gram, in one ascending list per n-gram: where each starts, and all lists."""
+    parts = [ngrams(batch["text"], n) for batch in text_batches(pa.table({"text": texts}).to_batches())]
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.concatenate([np.diff(bounds) for _, bounds in parts]))
+    hashes = np.concatenate([hashes for hashes, _ in parts])
+    del parts
+    owners = owners[np.argsort(hashes, kind="stable")]
+    hashes.sort()
+    distinct = opens_run(hashes, owners)
+    return np.flatnonzero(opens_run(hashes)[distinct]), owners[distinct]
+
+
 def _intersections(starts: np.ndarray, owners: np.ndarray, texts: int, first: int, last: int) -> np.ndarray:
     """How many n-grams each of the ``first`` texts shares with each of the ``last``, given each n-gram's owners.
 

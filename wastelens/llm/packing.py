@@ -9,6 +9,8 @@ import heapq
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from wastelens.llm.tokens import ID_BYTES
 from wastelens.operators.ranking import running_totals_in_blocks
 from wastelens.scratch import materialize
 
-_SLOT_SCHEMA = "slot_length long, first_rank long, end_rank long, repeats long, first_sequence long, first_offset long"
+_SLOT_COLUMNS = ["slot_length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset"]
 
 
 class Pattern(NamedTuple):
@@ -80,7 +82,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         raise ValueError(f"{histogram[capacity + 1]} pieces are longer than a sequence of {capacity}")
 
     # A pattern holds fewer than sqrt(2 * capacity) different lengths, which bounds this table whatever the corpus.
-    slots = pieces.sparkSession.createDataFrame(list(_slots(plan_patterns(histogram, capacity))), _SLOT_SCHEMA)
+    listed = np.array(list(_slots(plan_patterns(histogram, capacity))), np.int64).reshape(-1, len(_SLOT_COLUMNS))
+    slots = pieces.sparkSession.createDataFrame(pa.table(list(listed.T), _SLOT_COLUMNS))
     ranked = running_totals_in_blocks(stored, F.col("part"), [F.col("place")], {"rank": F.lit(1)}, ["length"])
     rank = F.col("rank") - 1
     fits = (F.col("length") == F.col("slot_length")) & (rank >= F.col("first_rank")) & (rank < F.col("end_rank"))

@@ -16,9 +16,9 @@ from wastelens.llm.words import split_words
 ID_BYTES = 4
 
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_BATCH_BYTES = 8 * 1024 * 1024
 _ID_LISTS = pa.list_(pa.uint32())
-_WORDS_REMEMBERED = 2_000_000
+_WORDS_REMEMBERED = 1_500_000
+_PARTS_REMEMBERED = 256
 _WORDS_PER_CALL = 48
 _SEPARATOR = "|"
 _WORD_END = np.uint32(2**32 - 1)
@@ -48,7 +48,7 @@ def tokenize_into_pieces(
         own = kit.value
         if "encoder" not in own:
             own["encoder"] = (_WordEncoder if by_word else _TextEncoder)(Tokenizer.from_str(own["definition"]))
-        for batch in text_batches(batches, _BATCH_BYTES):
+        for batch in text_batches(batches):
             yield _cut(batch["doc_id"], *own["encoder"].encode(batch["text"]), end_id, capacity)
 
     return documents.select(documents["doc_id"].cast("long"), "text").mapInArrow(tokenize, _PIECE_SCHEMA)
@@ -75,21 +75,26 @@ class _WordEncoder(_TextEncoder):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
         (self._separator,) = self._ids(_SEPARATOR)
-        self._forget()
+        # Words with their ids, as each batch added them. Joining the parts would need their memory twice.
+        self._known: list[tuple[pa.Array, pa.ListArray]] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._words) > _WORDS_REMEMBERED:
-            self._forget()
+        if len(self._known) > _PARTS_REMEMBERED or sum(len(part) for part, _ in self._known) > _WORDS_REMEMBERED:
+            # The earlier parts hold the common words.
+            del self._known[len(self._known) // 2 :]
         words = split_words(texts.cast(pa.string()))
         # Looking up the known words among those of the batch builds the smaller of the two hash tables.
-        entries = pc.index_in(self._words, words.vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(words.vocabulary), -1)
-        places[entries[entries >= 0]] = np.flatnonzero(entries >= 0)
-        new = words.vocabulary.filter(places < 0)
-        places[places < 0] = np.arange(len(new)) + len(self._words)
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new.to_numpy(zero_copy_only=False))])
-        self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
-        return words.expand(self._word_ids.take(places))
+        matches = pc.index_in(pa.chunked_array([part for part, _ in self._known], pa.string()), words.vocabulary)
+        entries, found = [np.asarray(matches.drop_null())], []
+        for part, ids in self._known:
+            found.append(ids.filter(matches[: len(part)].is_valid().combine_chunks()))
+            matches = matches[len(part) :]
+        entries.append(np.delete(np.arange(len(words.vocabulary)), entries[0]))
+        new = words.vocabulary.take(entries[1])
+        found.append(self._encode_words(new.to_numpy(zero_copy_only=False)))
+        if len(new):
+            self._known.append((new, found[-1]))
+        return words.expand(pa.concat_arrays(found).take(np.argsort(np.concatenate(entries))))
 
     def _encode_words(self, words: np.ndarray) -> pa.ListArray:
         calls = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
@@ -105,9 +110,6 @@ class _WordEncoder(_TextEncoder):
             return np.where(ends, _WORD_END, ids)
         return np.concatenate([np.append(self._ids(word), _WORD_END) for word in words])
 
-    def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
-
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, end_id: int, capacity: int) -> pa.RecordBatch:
     ended = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)

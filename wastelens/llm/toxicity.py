@@ -30,7 +30,7 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 _WORD_END = " "
 _PLACEHOLDER = 0
 _BINS_PER_UNIT = 1000
-_COUNTING_BATCH_BYTES = 8 * 1024 * 1024
+_COUNTING_BATCH_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
