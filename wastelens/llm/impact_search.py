@@ -9,6 +9,7 @@ are scored exactly.
 The index is cut into shards and the queries into blocks. A task searches one shard for one block.
 """
 
+import io
 import math
 from dataclasses import dataclass
 
@@ -16,21 +17,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from wastelens.llm.arrays import flat, lists, matrix, opens_run
+from wastelens.llm.arrays import matrix, opens_run
 from wastelens.llm.vectors import is_finite
 from wastelens.operators.ranking import top_rows
 from wastelens.scratch import materialize
 
 SHARD_COMPONENTS = 1_000_000
-BLOCK_QUERIES = 512
+BLOCK_QUERIES = 1024
 
 # With squared lengths below this, every inner product and its bounds fit in 64 bits.
 _MAX_SQUARED_LENGTH = float(2**61)
 _ACCUMULATORS_AT_ONCE = 2_000_000
 # A query stops when no more than this many times k vectors can still be among its best.
 _RESCORED_PER_RESULT = 16
-_SHARD_COLUMNS = ("ids", "vectors", "postings", "dimensions", "impacts", "bounds")
+_TRIAL_QUERIES = 8
+_PARTIAL_RESULTS = pa.schema(dict.fromkeys(["row", "query_id", "vec_id", "score"], pa.int64()))
 
 
 @dataclass(frozen=True)
@@ -57,12 +60,10 @@ def build_index(embeddings: DataFrame, scale: float, shard_components: int = SHA
     def build(members: pa.Table) -> pa.Table:
         members = members.sort_by("vec_id")
         shard = Shard.of(members["vec_id"].to_numpy(), matrix(members["vector"], width, np.int64))
-        parts = {name: getattr(shard, name).ravel() for name in _SHARD_COLUMNS}
-        return pa.table({"shard": members["shard"][:1]} | {name: lists([0, len(x)], x) for name, x in parts.items()})
+        return pa.table({"shard": members["shard"][:1], "content": [shard.to_bytes()]})
 
-    schema = "shard int, " + ", ".join(f"{name} array<long>" for name in _SHARD_COLUMNS)
-    shards = vectors.withColumn("shard", _dealt(count)).groupBy("shard").applyInArrow(build, schema)
-    return ImpactIndex(materialize(shards), count, width, scale)
+    members = vectors.withColumn("shard", _dealt(count)).groupBy("shard")
+    return ImpactIndex(materialize(members.applyInArrow(build, "shard int, content binary")), count, width, scale)
 
 
 def search(index: ImpactIndex, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES) -> DataFrame:
@@ -75,15 +76,16 @@ def search(index: ImpactIndex, queries: DataFrame, k: int, block_queries: int =
     blocks, width = max(1, math.ceil(vectors.count() / block_queries)), index.width
 
     def search_shard(stored: pa.Table, block: pa.Table) -> pa.Table:
-        parts = {name: flat(stored[name])[0] for name in _SHARD_COLUMNS}
-        shard = Shard(**parts | {"vectors": parts["vectors"].reshape(-1, width)})
+        if not len(stored) or not len(block):
+            return _PARTIAL_RESULTS.empty_table()
+        shard = Shard.from_bytes(stored["content"][0].as_py())
         ids = block["vec_id"].to_numpy()
         asked, found, scores = shard.best(ids, matrix(block["vector"], width, np.int64), k)
-        return pa.table({"row": block["row"].take(asked), "query_id": ids[asked], "vec_id": found, "score": scores})
+        return pa.table([block["row"].take(asked), ids[asked], found, scores], _PARTIAL_RESULTS.names)
 
     shards = index.shards.withColumn("block", _each_of(blocks)).groupBy("shard", "block")
     asking = vectors.withColumn("block", _dealt(blocks)).withColumn("shard", _each_of(index.count))
-    schema = "row long, query_id long, vec_id long, score long"
+    schema = from_arrow_schema(_PARTIAL_RESULTS)
     partial = shards.cogroup(asking.groupBy("shard", "block")).applyInArrow(search_shard, schema)
     best = top_rows(partial, [F.desc("score"), F.col("vec_id")], k, ["row"])
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
@@ -114,13 +116,25 @@ class Shard:
         starts = np.flatnonzero(opens_run(dimensions, impacts))
         return cls(ids, vectors, postings, dimensions[starts], impacts[starts], np.append(starts, len(postings)))
 
+    @classmethod
+    def from_bytes(cls, content: bytes) -> "Shard":
+        """Read what ``to_bytes`` wrote."""
+        return cls(**{name: values.astype(np.int64) for name, values in np.load(io.BytesIO(content)).items()})
+
+    def to_bytes(self) -> bytes:
+        """The shard with each array in its narrowest type, as it is sent to every block of queries."""
+        content = io.BytesIO()
+        types = {name: _type_for(np.fabs(values).max(initial=0)) for name, values in vars(self).items()}
+        np.savez(content, **{name: values.astype(types[name]) for name, values in vars(self).items()})
+        return content.getvalue()
+
     def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
         """The top ``k`` of each query as three rows: the query's position, the vector's id, and the score."""
         results = [np.empty((3, 0), np.int64)]
         step = max(1, _ACCUMULATORS_AT_ONCE // max(len(self.ids), 1))
         for start in range(0, len(queries), step):
             possible, _ = self.possible_members(query_ids[start : start + step], queries[start : start + step], k)
-            for position, members in enumerate(possible.T, start):
+            for position, members in enumerate(map(np.flatnonzero, possible.T), start):
                 scores = self.vectors[members] @ queries[position]
                 top = np.argsort(-scores, kind="stable")[:k]
                 results.append(np.stack([np.full(len(top), position), self.ids[members][top], scores[top]]))
@@ -133,7 +147,7 @@ class Shard:
             return possible, 0
         unread = np.square(self.vectors).sum(axis=1)
         reach = np.sqrt(np.square(queries).sum(axis=1))
-        dtype = np.int32 if (math.sqrt(unread.max()) + 1) * (reach.max() + 1) < 2**29 else np.int64
+        dtype = _type_for(2 * (math.sqrt(unread.max()) + 1) * (reach.max() + 1))
         weights, scores = queries.T.astype(dtype, order="C"), np.zeros(possible.shape, dtype)
         open_queries, read = np.arange(len(queries)), 0
 
@@ -145,6 +159,11 @@ class Shard:
                 scores[holders] += impact * weights[self.dimensions[segment]]
                 unread[holders] -= impact * impact
                 read += len(holders)
+            # A proof costs more than a tier, so it waits until it succeeds for one of the first few queries.
+            few = open_queries[:_TRIAL_QUERIES]
+            trial = _still_possible(scores[:, :_TRIAL_QUERIES], unread, reach[few], possible[:, few], k)
+            if unread.any() and trial.sum(axis=0).min() > k * _RESCORED_PER_RESULT:
+                continue
             standing = _still_possible(scores, unread, reach[open_queries], possible[:, open_queries], k)
             possible[:, open_queries] = standing
             unproven = standing.sum(axis=0) > k * _RESCORED_PER_RESULT
@@ -165,6 +184,10 @@ def _still_possible(
     return possible & (scores + slack >= np.partition(lower, -k, axis=0)[-k])
 
 
+def _type_for(magnitude: float) -> type:
+    return next((dtype for dtype in (np.int8, np.int16, np.int32) if magnitude < np.iinfo(dtype).max), np.int64)
+
+
 def _quantised(embeddings: DataFrame, scale: float) -> DataFrame:
     """The rows that take part, stored with a ``row`` number that tells repeated ones apart."""
     scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
