@@ -79,14 +79,10 @@ def apply_mix(
 
 
 def _plan(documents: DataFrame, weights: DataFrame, size: Column, settings: MixSettings) -> DataFrame:
-    measures = {"size": F.zeroifnull(size.cast("bigint"))}
-    if settings.preference is not None:
-        measures["preference"] = F.col(settings.preference).cast("double")
-    measured = documents.select(
-        F.struct("*").alias("record"), _source_key(), *(value.alias(name) for name, value in measures.items())
-    )
-    if settings.preference is None:
-        measured = measured.withColumn("preference", F.log1p("size"))
+    size = F.zeroifnull(size.cast("long")).alias("size")
+    sized = documents.select(F.struct("*").alias("record"), _source_key(), size)
+    preference = F.log1p("size") if settings.preference is None else F.col("record")[settings.preference]
+    measured = sized.withColumn("preference", preference.cast("double"))
     described = ["source_key", "size", "preference"]
     rows, summary = with_draws(measured, ["record.doc_id", *described], described, settings.seed)
     quotas = materialize(_quotas(summary, weights, settings.share, settings.max_copies))
