@@ -8,10 +8,10 @@ lost executor costs the work of one stage at most.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wastelens.llm import jaccard, mixing, toxicity
+from wastelens.llm import jaccard, mixing, packing, toxicity
 from wastelens.llm.pii.detection import fit_detector, redact_personal_data
 from wastelens.llm.pii.examples import made_up_examples
-from wastelens.llm.queries import packing_manifest, training_labels
+from wastelens.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, training_labels
 from wastelens.llm.tables import read_documents
 from wastelens.scratch import new_folder
 from wastelens.sources.lake import store
@@ -40,8 +40,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, copies included, in sequences; one row per piece. A null text is empty."""
-    return packing_manifest(docs)
+    """Place the tokens of every row, copies included, in sequences. A null text is an empty one.
+
+    The result has one row per piece, with its ids. ``packing.assemble_sequences`` makes padded sequences of it.
+    """
+    return packing.pack(checksummed_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -35,7 +35,7 @@ def ids(rows: list) -> Counter:
 
 def test_all_stages_but_the_last_keep_the_columns(stages):
     given, *kept, last = (list(rows[0].asDict()) for rows in stages.values())
-    assert kept == [given] * 4 and "sequence_id" in last
+    assert kept == [given] * 4 and {"sequence_id", "offset", "ids"} <= set(last)
 
 
 def test_toxic_documents_go_and_clean_ones_stay(stages):

@@ -26,8 +26,7 @@ def assert_even_and_gapless(rows: list, shards: int) -> None:
 
 def test_written_shards_hold_every_odd_row_once_with_its_columns(spark, tmp_path):
     table = documents(spark, odd_texts())
-    write_shards(shuffle_into_shards(table, 4), f"{tmp_path}/shards")
-    stored = spark.read.parquet(f"{tmp_path}/shards")
+    stored = write_shards(shuffle_into_shards(table, 4), f"{tmp_path}/shards")
     assert_same_rows(stored.drop("shard", "slot"), table.drop("shard", "slot"))
     assert_even_and_gapless(stored.collect(), 4)
     slots = [pq.ParquetFile(path).read()["slot"].to_pylist() for path in tmp_path.rglob("*.parquet")]

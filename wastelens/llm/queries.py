@@ -23,7 +23,7 @@ from wastelens.llm.pii.candidates import GENERATORS, KINDS
 from wastelens.llm.pii.detection import find_personal_data, fit_detector
 from wastelens.llm.pii.examples import made_up_examples
 from wastelens.llm.tables import read_documents, read_embeddings, read_labels
-from wastelens.scratch import materialize
+from wastelens.scratch import materialize, new_folder
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER = "word_bpe_49k.json"
@@ -68,7 +68,7 @@ def exact_top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 2048 tokens."""
-    return packing_manifest(read_documents(spark, data_dir))
+    return packing.pack(checksummed_pieces(read_documents(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +96,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 24 shuffled shards whose row counts are at most one apart."""
-    documents = read_documents(spark, data_dir).select("doc_id", "text")
-    return sharding.shuffle_into_shards(documents, SHARDS).select(
+    """Write 24 shuffled shards whose row counts are at most one apart; each document as it is found in them."""
+    sharded = sharding.shuffle_into_shards(read_documents(spark, data_dir), SHARDS)
+    return sharding.write_shards(sharded, new_folder(spark, "shards")).select(
         "doc_id",
         sharding.record_size("text").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
@@ -131,12 +131,11 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Tokenize and pack with the production settings, keeping a checksum of each piece's ids."""
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' pieces by the production tokenizer, with a checksum beside their ``ids``."""
     path = tokens.tokenizer_file(TOKENIZER)
     pieces = tokens.tokenize_into_pieces(documents, path, END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True)
-    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack(summed, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:

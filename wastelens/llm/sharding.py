@@ -52,9 +52,13 @@ def shuffle_into_shards(
     return shuffled.select("record.*", "shard", "slot")
 
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write the result of ``shuffle_into_shards`` to a new folder, as ``shard=<n>`` with each file in slot order."""
+def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
+    """Write the result of ``shuffle_into_shards`` to a new folder, and return it as read back from there.
+
+    Each shard is a sub-folder ``shard=<n>``, and each of its files is in the order of the slots.
+    """
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
 
 
 def _cut(positions: np.ndarray, total: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
