@@ -18,6 +18,8 @@ import numpy as np
 from wastelens.llm.arrays import opens_run
 from wastelens.llm.words import combine
 
+# A symbol that needs nearly a whole window would serve only that one, so an anchor may need this share at most.
+_CONTEXT_SHARE = 0.7
 _LEVEL_BITS = 5
 _WINDOWS_AT_ONCE = 32_768
 
@@ -46,7 +48,7 @@ def levels(words: np.ndarray) -> Iterator[Symbols]:
 
 
 def anchors(words: np.ndarray, window: int) -> np.ndarray:
-    """For each window of words, by its start, the mark of its highest interior symbol.
+    """For each window of words, by its start, the mark of its highest interior symbol of narrow context.
 
     That depends on the window's words alone, so equal windows have equal anchors. Neighbouring windows mostly
     share theirs, which makes the anchors much fewer than the windows.
@@ -57,11 +59,12 @@ def anchors(words: np.ndarray, window: int) -> np.ndarray:
 
 
 def _anchors(words: np.ndarray, window: int) -> np.ndarray:
+    widest = max(1, round(window * _CONTEXT_SHARE))
     # best[n, i] is the top symbol whose context is the n + 1 words from i. Levels rank first, then marks.
     best = np.zeros((window, len(words)), np.uint64)
     for level, symbols in enumerate(levels(words)):
         spread = symbols.last - symbols.first
-        fits = np.flatnonzero((spread < window) & (symbols.first >= 0) & (symbols.last < len(words)))
+        fits = np.flatnonzero((spread < widest) & (symbols.first >= 0) & (symbols.last < len(words)))
         if not len(fits):
             break
         ranks = symbols.marks[fits] >> np.uint64(_LEVEL_BITS) | np.uint64(level << 64 - _LEVEL_BITS)
