@@ -16,14 +16,18 @@ from wastelens.llm.tables import read_documents
 from wastelens.scratch import new_folder
 from wastelens.sources.lake import store
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score 0.7 or more. Null and empty texts score lowest, and copies share one fate."""
+    _use_small_batches(spark)
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row with the least id of each group of copies and near copies. Texts without words all stay."""
+    _use_small_batches(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
@@ -44,6 +48,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The result has one row per piece, with its ids. ``packing.assemble_sequences`` makes padded sequences of it.
     """
+    _use_small_batches(spark)
     return packing.pack(checksummed_pieces(docs), SEQUENCE_TOKENS)
 
 
@@ -62,3 +67,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen, send texts to Python 4 MB at a time: the batches lie outside the heap."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "4m")
