@@ -14,7 +14,7 @@ from wastelens.llm.draws import scatter
 from wastelens.operators.lookup import row_bytes
 from wastelens.operators.ranking import running_totals
 
-BUCKET_BYTES = 32 * 1024 * 1024
+BUCKET_BYTES = 8 * 1024 * 1024
 _ID_BYTES = 8
 
 
