@@ -10,7 +10,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +36,9 @@ def deduplicate_embeddings(
 ) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id`` (the least id it reaches) and ``kept``.
 
-    Vectors link if their cosine, in double precision, is at least ``threshold``. There are about as many cells
-    as the square root of the number of distinct vectors. ``cells_per_vector`` trades time for recall; by default
-    it grows with the number of cells so that some 99 in 100 pairs at a cosine of 0.9 meet, and closer ones more.
+    Vectors link if their cosine, in double precision, is at least ``threshold``. The cells number twice the square
+    root of the distinct vectors. ``cells_per_vector`` trades time for recall; by default it grows with the number
+    of cells, so that some 99 in 100 pairs at a cosine of 0.9 meet, and closer ones more.
 
     A vector that is null, empty, zero, or holds a null or non-finite component links with nothing. A shorter
     vector counts as filled up with zeros. Repeated rows link with each other and each get a row. Rows without an
@@ -55,10 +54,9 @@ def deduplicate_embeddings(
 
     entries = assigned.select("*", F.explode("cells").alias("cell"))
     cells = materialize(entries.groupBy("cell").agg(F.ceil(F.count("*") / block_items).alias("slices")))
-    # The sample limits the number of cells.
-    members = entries.join(F.broadcast(cells), "cell").select(
-        F.xxhash64("cell", F.pmod("digest.low", "slices")).alias("block"), "node", "copies", "embedding", "cell", "cells"
-    )
+    block = F.xxhash64("cell", F.pmod("digest.low", "slices")).alias("block")
+    # The size of the sample limits the number of cells.
+    members = entries.join(F.broadcast(cells), "cell").select(block, "node", "copies", "embedding", "cell", "cells")
 
     def linked(left: pa.Table, right: pa.Table) -> np.ndarray:
         close = _cosines(left["embedding"], right["embedding"], centroids.shape[1]) >= threshold
@@ -90,7 +88,7 @@ def _fit_centroids(items: DataFrame, sample_components: int) -> np.ndarray:
     count, width = items.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
         return np.ones((1, 1), np.float32)
-    size = max(1, min(math.isqrt(count) * _SAMPLE_PER_CELL, sample_components // width))
+    size = max(1, min(2 * math.isqrt(count) * _SAMPLE_PER_CELL, sample_components // width))
     # Digests are uniform, so this is a repeatable random sample. The filter leaves about twice what is needed.
     drawn = items.where(F.pmod("digest.high", F.lit(count)) < 2 * size + _SAMPLE_PER_CELL)
     sample = drawn.orderBy("digest.low").limit(size).select("embedding").toArrow()["embedding"]
