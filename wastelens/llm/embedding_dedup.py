@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wastelens.llm.arrays import flat, lists, matrix, owners_of
-from wastelens.llm.linking import BLOCK_ITEMS, collapse_copies, compare_tiles, digest, form_groups
+from wastelens.llm.linking import BLOCK_ITEMS, block_of, collapse_copies, compare_tiles, digest, form_groups
 from wastelens.llm.vectors import is_finite
 from wastelens.operators.lookup import lookup
 from wastelens.scratch import materialize
@@ -54,7 +54,7 @@ def deduplicate_embeddings(
 
     entries = assigned.select("*", F.explode("cells").alias("cell"))
     cells = materialize(entries.groupBy("cell").agg(F.ceil(F.count("*") / block_items).alias("slices")))
-    block = F.xxhash64("cell", F.pmod("digest.low", "slices")).alias("block")
+    block = block_of(F.col("cell"), F.pmod("digest.low", "slices")).alias("block")
     # The size of the sample limits the number of cells.
     members = entries.join(F.broadcast(cells), "cell").select(block, "node", "copies", "embedding", "cell", "cells")
 
@@ -111,7 +111,7 @@ def _tiles(cells: DataFrame) -> DataFrame:
     """Each slice of a cell with itself and with the slices after it."""
     firsts = cells.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     pairs = firsts.withColumn("second", F.explode(F.sequence("first", F.col("slices") - 1)))
-    return pairs.select(F.xxhash64("cell", "first").alias("left"), F.xxhash64("cell", "second").alias("right"))
+    return pairs.select(*(block_of(F.col("cell"), F.col(name)) for name in ("first", "second"))).toDF("left", "right")
 
 
 def _nearest(directions: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:

@@ -17,8 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wastelens.llm.arrays import bounds_of, lists, opens_run, owners_of, ranges, text_batches
-from wastelens.llm.linking import BLOCK_ITEMS, collapse_copies, compare_tiles, components_of, digest, form_groups
+from wastelens.llm.arrays import bounds_of, lists, opens_run, ranges, text_batches
+from wastelens.llm.linking import (
+    BLOCK_ITEMS,
+    block_of,
+    collapse_copies,
+    compare_tiles,
+    components_of,
+    digest,
+    form_groups,
+)
 from wastelens.llm.words import combine, hash_strings, ngram_hashes, split_words
 from wastelens.operators.lookup import lookup
 from wastelens.scratch import materialize
@@ -159,8 +167,8 @@ def _blocks(housed: DataFrame, settings: JaccardSettings) -> DataFrame:
     housed, group = materialize(housed.drop("slices")), ["home", "known_class"]
     load = F.greatest(F.count("*") / settings.block_items, F.sum("ngrams") / settings.block_ngrams)
     sliced = lookup(housed, housed.groupBy(*group).agg(F.ceil(load).alias("slices")), group)
-    slices = {"block": F.pmod("digest.low", "slices"), "first_block": F.lit(0).cast("long")}
-    return materialize(sliced.withColumns({name: F.xxhash64(*group, number) for name, number in slices.items()}))
+    numbers = {"block": F.pmod("digest.low", "slices"), "first_block": F.lit(0)}
+    return materialize(sliced.withColumns({name: block_of(F.xxhash64(*group), n) for name, n in numbers.items()}))
 
 
 def _tiles(collisions: DataFrame, blocks: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wastelens.operators.components import least_reachable, with_components
 from wastelens.operators.lookup import lookup
 from wastelens.scratch import materialize
+from wastelens.session import shuffle_partitions
 
 BLOCK_ITEMS = 1024
 
@@ -27,6 +28,11 @@ def digest(value: Column | str) -> Column:
     return F.struct(F.xxhash64(F.lit(1), value).alias("high"), F.xxhash64(F.lit(2), value).alias("low")).alias("digest")
 
 
+def block_of(group: Column, number: Column) -> Column:
+    """The block that is slice ``number``, from 0, of a group of items."""
+    return F.struct(group.cast("long").alias("group"), number.cast("long").alias("slice"))
+
+
 def collapse_copies(rows: DataFrame, id_column: str) -> DataFrame:
     """One stored item per ``digest``: its number ``node``, ``copies``, ``first_id`` and the rows' other columns."""
     shared = [F.first(name).alias(name) for name in rows.columns if name not in ("digest", id_column)]
@@ -56,7 +62,12 @@ def compare_tiles(members: DataFrame, tiles: DataFrame, linked: Comparison) -> D
 
     sides = tiles.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
     placed = lookup(members, sides, ["block"], "inner").withColumn("on_left", F.col("block") == F.col("left"))
-    return placed.drop("block").groupBy("left", "right").applyInArrow(compare, "node long, links long, root long")
+    # The tiles of a crowded group are the heavy ones, so they go to the tasks in turn and not by chance.
+    tasks = shuffle_partitions(members.sparkSession)
+    turn = F.shiftright(F.col("right.slice") * (F.col("right.slice") + 1), 1) + F.col("left.slice")
+    task = F.pmod(F.hash("left.group", "right.group") + turn, F.lit(tasks)).cast("int")
+    dealt = placed.drop("block").withColumn("task", task).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "left", "right").applyInArrow(compare, "node long, links long, root long")
 
 
 def components_of(items: DataFrame, findings: DataFrame) -> DataFrame:
