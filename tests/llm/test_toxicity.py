@@ -70,6 +70,13 @@ def test_without_toxic_examples_nothing_is_toxic(spark, verdicts, expected):
     assert scores == pytest.approx([expected] * 2, abs=0.01)
 
 
+@pytest.mark.parametrize(("kind", "label"), [("double", 0.9), ("string", "unsure")])
+def test_a_label_that_is_neither_0_nor_1_teaches_nothing(spark, kind, label):
+    table = documents(spark, [(1, "some words")])
+    verdicts = frame(spark, [{"doc_id": 1, "toxic": label}], f"doc_id long, toxic {kind}")
+    assert column(score_toxicity(table, fit_toxicity(table, verdicts)), "score") == pytest.approx([0.5], abs=0.01)
+
+
 def test_no_rows_give_no_rows(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 

@@ -74,13 +74,12 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of all documents for which ``labels`` (``doc_id``, ``toxic``) holds a 0 or a 1.
 
-    Other labels and null ids are ignored, and a document with both labels counts as toxic. Each repeated
-    document counts. Without labelled words, every text scores about 0.5.
+    Other labels, such as 0.9 or a word, and null ids are ignored, and a document with both labels counts as toxic.
+    Each repeated document counts. Without labelled words, every text scores about 0.5.
     """
-    verdicts = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
-    labelled = lookup(
-        documents.select("doc_id", "text"), verdicts.agg(F.max("toxic").cast("int").alias("label")), ["doc_id"], "inner"
-    )
+    toxic = F.col("toxic").try_cast("double")
+    verdicts = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).cast("int").alias("label"))
+    labelled = lookup(documents.select("doc_id", "text"), verdicts, ["doc_id"], "inner")
     training = materialize(labelled.select("label", "text"))
     terms = _vocabulary(training, settings)
     models = fit_models(_bigram_counts(training, terms), len(terms) + 1, settings.discount, settings.min_share)
