@@ -1,5 +1,6 @@
 """Mixing made-up sources, against sharing out the targets step by step."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -73,6 +74,14 @@ def test_the_mixed_corpus_repeats_rows_with_all_their_columns(spark):
     assert_same_rows(mixed, table.collect() + table.where("doc_id = 2").collect() * 2)
 
 
+def test_a_source_without_a_finite_positive_weight_gives_nothing_and_disturbs_no_other(spark):
+    given = {"sound": 1.0, "nan": math.nan, "infinite": math.inf, "negative": -1.0, "null": None}
+    weights = frame(spark, [{"source": s, "weight": w} for s, w in given.items()], "source string, weight double")
+    table = documents(spark, [(n, "w " * (4 if source == "sound" else 1), source) for n, source in enumerate(given)])
+    planned = plan_mix(table, weights, word_count("text")).select("source", "target", "copies")
+    assert_same_rows(planned, [("sound", 8.0, 2), *((source, 0.0, 0) for source in list(given)[1:])])
+
+
 def test_no_rows_give_no_rows(spark):
     table = documents(spark, [])
     assert plan_mix(table, rotating_weights(table), word_count("text")).collect() == []

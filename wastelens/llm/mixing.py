@@ -8,6 +8,7 @@ target by at most half a document.
 Only sizes and ranks are shuffled. They yield one cut-off rank per source, which the documents then look up.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -61,7 +62,7 @@ def plan_mix(
     The sources split the size of the mix by ``weights`` (``source``, ``weight``). A target stops where all
     documents of its source are taken as often as they may be, and the excess goes to the others by weight.
 
-    Null is a source like any other, and a source without a positive weight gives nothing. A null size counts
+    Null is a source like any other, and a source without a finite positive weight gives nothing. A null size counts
     as 0. A document without a positive preference gets only the certain copies. Rows that are repeated or have
     no id are each drawn on their own, and the same rows and seed give the same mix. Other columns are carried
     along unless they bear one of the four names. No rows give no rows.
@@ -100,7 +101,9 @@ def _source_key() -> Column:
 def _quotas(summary: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
     """Per source: its ``target``, the ``certain`` copies of each document, and the ``sample_size`` that is left."""
     sizes = summary.groupBy("source_key").agg(F.sum("size").alias("source_size"))
-    weighted = weights.where(F.col("weight") > 0).groupBy(_source_key()).agg(F.sum("weight").alias("weight"))
+    # Spark orders NaN above infinity.
+    usable = weights.where((F.col("weight") > 0) & (F.col("weight") < math.inf))
+    weighted = usable.groupBy(_source_key()).agg(F.sum("weight").alias("weight"))
     sources = materialize(sizes.join(weighted, "source_key", "left"))
     weight, ceiling = F.col("weight"), F.col("source_size") * float(max_copies)
 
