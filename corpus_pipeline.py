@@ -1,10 +1,14 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the data folder with the
-``labels``. Each result is written as Parquet to the session's shared folder and read again by the next stage, so a
-lost executor costs the work of one stage at most.
+``labels``. Each result is written as Parquet and read again by the next stage, so a lost executor or a stopped run
+costs the work of one stage at most.
 """
 
+import argparse
+import json
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +16,10 @@ from wastelens.llm import jaccard, mixing, packing, toxicity
 from wastelens.llm.pii.detection import fit_detector, redact_personal_data
 from wastelens.llm.pii.examples import made_up_examples
 from wastelens.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, training_labels
-from wastelens.llm.tables import read_documents
+from wastelens.llm.stages import StageResult, files_fingerprint, run_stages
+from wastelens.llm.tables import read_documents, read_labels
 from wastelens.scratch import new_folder
-from wastelens.sources.lake import store
+from wastelens.session import build_session
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -63,13 +68,33 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the ``documents`` of a data folder through all stages. No documents give no pieces."""
-    docs, folder = read_documents(spark, sf_dir), new_folder(spark, "corpus")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
-    return docs
+    *_, last = run_into(spark, sf_dir, new_folder(spark, "corpus"))
+    return last.rows
+
+
+def run_into(spark: SparkSession, data_dir: str, output: str) -> Iterator[StageResult]:
+    """Keep each stage's result below ``output``, and reuse those made there from the same documents and labels."""
+    documents = read_documents(spark, data_dir)
+    return run_stages(STAGES, documents, data_dir, output, files_fingerprint(documents, read_labels(spark, data_dir)))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print a line of JSON for each stage."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="the folder with documents and labels")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="give the same one again to resume a run")
+    parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
+    arguments = parser.parse_args(argv)
+    for result in run_into(build_session(arguments.master), arguments.data, arguments.output):
+        report = {"stage": result.name, "rows": result.rows.count(), "reused": result.reused, "folder": result.folder}
+        print(json.dumps(report), flush=True)
 
 
 def _use_small_batches(spark: SparkSession) -> None:
     """Unless the session has chosen, send texts to Python 4 MB at a time: the batches lie outside the heap."""
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(_ARROW_BATCH_SETTING, "4m")
+
+
+if __name__ == "__main__":
+    main()

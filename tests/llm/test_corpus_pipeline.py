@@ -1,5 +1,6 @@
 """The five stages in a row, on the sample with planted cases. The planted address is made up for the test."""
 
+import json
 import random
 from collections import Counter
 
@@ -62,6 +63,18 @@ def test_the_mix_drops_and_repeats_documents_and_every_copy_is_packed(stages):
     assert ids([piece for piece in stages["packing"] if piece["start"] == 0]) == ids(stages["mixing"])
 
 
+def test_the_command_reports_each_stage_and_reuses_all_of_them_when_repeated(spark, tmp_path, capsys, monkeypatch):
+    def reports() -> list[dict]:
+        corpus_pipeline.main(["--data", sample_dir("sf0.001"), "--output", str(tmp_path)])
+        return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda master: spark)
+    first = reports()
+    assert [report["stage"] for report in first] == [name for name, _ in corpus_pipeline.STAGES]
+    assert all(report["rows"] > 0 and not report["reused"] for report in first)
+    assert reports() == [report | {"reused": True} for report in first]
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     read_labels(spark, sample_dir("sf0.001")).write.parquet(f"{tmp_path}/labels.parquet")
