@@ -14,7 +14,7 @@ from wastelens.plans.land import land, read_landed_items, read_landed_sheets
 from wastelens.plans.load import read_warehouse
 from wastelens.plans.process import ProcessingReport
 from wastelens.quality.queries import rejected_row_count
-from wastelens.schemas import RAW_COLUMNS, RAW_SCHEMA, UPDATE_SCHEMA
+from wastelens.schemas import ARCHIVE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, UPDATE_SCHEMA
 from wastelens.sources import storage
 from wastelens.sources.files import read_sheet_files
 from wastelens.sources.lake import DEFAULT_TABLE
@@ -90,6 +90,17 @@ def test_a_stream_adds_to_what_a_full_landing_put_there_on_the_same_day(spark, l
     assert column(malformed, "line_text") == ["cut short in delivery", "cut short in inbox"]
 
 
+def test_a_full_landing_does_not_wipe_out_what_a_stream_has_landed(spark, lake, tmp_path):
+    for number, name in enumerate(["delivery", "inbox"]):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "walk.csv").write_text(f"{HEADER}\n{record(id=number)}\n")
+    land_arriving_sheets(watch_folder(spark, f"{tmp_path}/inbox"), lines_in_files, lake).awaitTermination()
+    for delivery in (read_sheet_files(spark, f"{tmp_path}/delivery"), frame(spark, [], ARCHIVE_SCHEMA)):
+        with pytest.raises(ValueError, match="A stream feeds"):
+            land(delivery, lake)
+    assert column(read_landed_items(spark, lake), "id") == [1]
+
+
 def test_items_reach_the_warehouse_once_and_removed_ones_are_counted_once(spark, lake, awkward_dir, rough_feed):
     rough_feed("waste_raw", partial(load_arriving_items, lake=lake))
     # A file that the stream's log does not list, as a task that died would leave it.

@@ -63,9 +63,12 @@ def land(source: Sheets | DataFrame, lake: Lake, name: str = DEFAULT_TABLE) -> L
 def land_sheets(sheets: Sheets, lake: Lake, name: str = DEFAULT_TABLE, batch: str | None = None) -> LandingReport:
     """Land the records of all ``.csv`` sheets in ``raw/<name>``, each read by its own header.
 
-    They replace whatever the folder held. With a ``batch`` name they replace only an earlier attempt at that
-    batch, and so add to the folder. It is partitioned by day of receipt, for the sake of retention.
+    They replace whatever the folder held, which is refused if a stream feeds it. With a ``batch`` name they replace
+    only an earlier attempt at that batch, and so add to the folder. It is partitioned by day of receipt, for the
+    sake of retention.
     """
+    if batch is None:
+        _refuse_if_streamed(sheets.files.sparkSession, lake, name)
 
     def write(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> int:
         replace = "everything" if batch is None else "partitions"
@@ -85,8 +88,10 @@ def land_sheets(sheets: Sheets, lake: Lake, name: str = DEFAULT_TABLE, batch: st
 def land_archives(archives: DataFrame, lake: Lake, name: str = DEFAULT_TABLE) -> LandingReport:
     """Replace ``raw/<name>`` with the records of the ``.csv`` members of all sound archives.
 
-    An archive counts as received at the start of its day of receipt, which may be unknown.
+    An archive counts as received at the start of its day of receipt, which may be unknown. A folder that a stream
+    feeds is refused.
     """
+    _refuse_if_streamed(archives.sparkSession, lake, name)
 
     def write(rows: DataFrame, folder: str) -> int:
         return write_folder(rows, folder, "everything")
@@ -104,6 +109,20 @@ def land_archives(archives: DataFrame, lake: Lake, name: str = DEFAULT_TABLE) ->
             )
 
 
+def stream_checkpoint(lake: Lake, name: str) -> str:
+    """Where the stream that feeds ``raw/<name>`` remembers which files it has landed."""
+    return lake.state(name, "landing")
+
+
+def _refuse_if_streamed(spark: SparkSession, lake: Lake, name: str) -> None:
+    checkpoint = stream_checkpoint(lake, name)
+    if storage.exists(spark, checkpoint):
+        raise ValueError(
+            f"A stream feeds {lake.raw(name)} and would not land its sheets again if they were replaced. Land under "
+            f"another name, or give up that stream by removing {checkpoint}"
+        )
+
+
 @contextlib.contextmanager
 def _held(rows: DataFrame) -> Iterator[DataFrame]:
     """Rows that feed several outputs, kept on the executors' disks meanwhile instead of being computed for each."""

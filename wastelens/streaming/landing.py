@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wastelens.operators.lookup import lookup, within_range_of
-from wastelens.plans.land import land_sheets
+from wastelens.plans.land import land_sheets, stream_checkpoint
 from wastelens.scratch import materialize
 from wastelens.sources import storage
 from wastelens.sources.files import describe_files, literal_path, read_csv_lines
@@ -34,7 +34,7 @@ def land_arriving_sheets(
     A batch is named by its number and by the identity in the stream's checkpoint. A replay thus replaces its own
     first attempt, and never what a full landing or another stream wrote.
     """
-    spark, checkpoint = listing.sparkSession, lake.state(name, "landing")
+    spark, checkpoint = listing.sparkSession, stream_checkpoint(lake, name)
 
     def land(files: DataFrame, batch_id: int) -> None:
         stream_id = json.loads(storage.read_text(spark, f"{checkpoint}/metadata"))["id"]
