@@ -16,28 +16,27 @@ from wastelens.llm import jaccard, mixing, packing, toxicity
 from wastelens.llm.pii.detection import fit_detector, redact_personal_data
 from wastelens.llm.pii.examples import made_up_examples
 from wastelens.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, training_labels
-from wastelens.llm.stages import StageResult, files_fingerprint, run_stages
+from wastelens.llm.stages import StageResult, begin_stage, files_fingerprint, run_stages
 from wastelens.llm.tables import read_documents, read_labels
 from wastelens.scratch import new_folder
 from wastelens.session import build_session
 
-_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score 0.7 or more. Null and empty texts score lowest, and copies share one fate."""
-    _use_small_batches(spark)
+    begin_stage(spark)
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row with the least id of each group of copies and near copies. Texts without words all stay."""
-    _use_small_batches(spark)
+    begin_stage(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags, and count ``n_chars`` anew. Every row stays, and a null text stays null."""
+    begin_stage(spark)
     return redact_personal_data(docs, fit_detector(made_up_examples(spark))).withColumn(
         "n_chars", F.length("text").cast("long")
     )
@@ -45,6 +44,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row up to three times, so that the sources, null last, give words in the ratio 1, 2, 3, 1, ..."""
+    begin_stage(spark)
     return mixing.apply_mix(docs, mixing.rotating_weights(docs), mixing.word_count("text"))
 
 
@@ -53,7 +53,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The result has one row per piece, with its ids. ``packing.assemble_sequences`` makes padded sequences of it.
     """
-    _use_small_batches(spark)
+    begin_stage(spark)
     return packing.pack(checksummed_pieces(docs), SEQUENCE_TOKENS)
 
 
@@ -90,11 +90,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(json.dumps(report), flush=True)
 
 
-def _use_small_batches(spark: SparkSession) -> None:
-    """Unless the session has chosen, send texts to Python 4 MB at a time: the batches lie outside the heap."""
-    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, "4m")
-
-
 if __name__ == "__main__":
     main()

@@ -1,12 +1,14 @@
 """Stopping and resuming a row of stages."""
 
+import time
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import column
-from wastelens.llm.stages import files_fingerprint, run_stages
+from wastelens.llm.stages import begin_stage, files_fingerprint, run_stages
 
 
 def keep_even(spark, docs, data_dir):
@@ -48,3 +50,23 @@ def test_the_fingerprint_follows_the_files_also_if_a_column_is_named_like_their_
 
     seen = [fingerprint_after_writing(*file) for file in [("a", 0), ("a", 2), ("a", 4), ("b", 4)]]
     assert len(set(seen)) == 4 and files_fingerprint(spark.read.parquet(str(tmp_path))) == seen[-1]
+
+
+def test_a_new_stage_frees_the_broadcasts_of_finished_work_and_keeps_those_in_use(spark):
+    def joined():
+        names = spark.range(10).select(F.col("id").cast("string").alias("name"))
+        result = names.join(F.broadcast(names), "name")
+        assert len(result.collect()) == 10
+        return result
+
+    memory = spark._jvm.org.apache.spark.SparkEnv.get().memoryManager()
+    in_use, finished = joined(), [joined() for _ in range(3)]
+    # Having survived a collection, the handles are as long-lived as those of a real stage.
+    begin_stage(spark)
+    goal, deadline = memory.storageMemoryUsed() - len(finished) * memory.pageSizeBytes(), time.monotonic() + 30
+    finished.clear()
+    while memory.storageMemoryUsed() > goal:
+        assert time.monotonic() < deadline
+        begin_stage(spark)
+        time.sleep(0.2)
+    assert len(in_use.collect()) == 10

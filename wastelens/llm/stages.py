@@ -5,6 +5,7 @@ says what it was made from: the input files for the first stage, and the attempt
 is ever overwritten or deleted, and no result is taken up that is half written or stems from other input.
 """
 
+import gc
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
@@ -18,6 +19,7 @@ from wastelens.sources import storage
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 _FINISHED = "_finished"
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class StageResult(NamedTuple):
@@ -29,6 +31,19 @@ class StageResult(NamedTuple):
     reused: bool
 
 
+def begin_stage(spark: SparkSession) -> None:
+    """Make room on the executors, so that their memory is that of one stage and not the sum of all.
+
+    Executors keep a broadcast table, which takes a whole memory page however few rows it has, until the session's
+    own JVM has collected its handle. That JVM is nearly idle and may not do so for half an hour, so it is asked to.
+    Unless the session has chosen, texts also go to Python 4 MB at a time: those batches lie outside the heap.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "4m")
+
+
 def files_fingerprint(*tables: DataFrame) -> str:
     """A text that changes whenever a file with rows of these stored tables is added, removed or written anew.
 
