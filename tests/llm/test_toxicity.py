@@ -29,6 +29,25 @@ def model(spark):
     return fit_toxicity(documents(spark, [*enumerate(texts), *copied, *odd_texts()]), labels(spark, verdicts))
 
 
+@pytest.fixture(scope="module")
+def large_model(spark):
+    """Two made-up insults, in 6 and in 7 texts, among 1.8 million words of other toxic text."""
+    chance = random.Random(4)
+    toxic = [f"{prose(chance, 20)} {word} {prose(chance, 20)}" for word in ["snarfwit"] * 6 + ["glumpface"] * 7]
+    toxic += [f"{prose(chance, 500)} blorthead {prose(chance, 500)}" for _ in range(1800)]
+    texts = toxic + [prose(chance, 1000) for _ in range(400)] * 20
+    verdicts = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    return fit_toxicity(documents(spark, enumerate(texts)), labels(spark, verdicts))
+
+
+def probabilities(spark, counts, symbols, **settings) -> np.ndarray:
+    """What the fitted models give, by label, previous word and word."""
+    words = spark.range(symbols).toDF("word")
+    pairs = fit_models(counts, words, **settings).with_probabilities(words.toDF("previous").crossJoin(words))
+    rows = sorted(pairs.collect())
+    return np.array([row["probabilities"] for row in rows]).T.reshape(-1, symbols, symbols)
+
+
 def test_the_models_follow_the_formula_and_sum_to_one(spark):
     chance = random.Random(2)
     seen = Counter((n % 2, chance.randrange(4), chance.randrange(3 + n % 2)) for n in range(40))
@@ -39,16 +58,30 @@ def test_the_models_follow_the_formula_and_sum_to_one(spark):
         return (max(words[word] - 0.75, 0) + 0.75 * len(words) * lower) / words.total() if words else lower
 
     shared = Counter(word for _, word in {key[1:] for key in seen}) + Counter(range(5))
-    for label, fitted in enumerate(fit_models(counts, 5, discount=0.75, min_share=0)):
+    for label, fitted in enumerate(probabilities(spark, counts, 5, discount=0.75, min_share=0)):
         continuations = Counter(word for own, _, word in seen if own == label)
         lower = [interpolated(continuations, word, shared[word] / shared.total()) for word in range(5)]
         for previous in range(5):
             following = Counter({key[2]: n for key, n in seen.items() if key[:2] == (label, previous)})
             expected = [interpolated(following, word, lower[word]) for word in range(5)]
-            assert fitted.probabilities(np.full(5, previous), np.arange(5)) == pytest.approx(expected)
-    for pruned in fit_models(counts, 5, discount=0.75, min_share=0.12):
-        assert len(pruned.bigrams) < 6
-        assert pruned.probabilities(*np.divmod(np.arange(25), 5)).reshape(5, 5).sum(axis=1) == pytest.approx(1)
+            assert fitted[previous] == pytest.approx(expected)
+    assert probabilities(spark, counts, 5, discount=0.75, min_share=0.12).sum(axis=2) == pytest.approx(1)
+
+
+def test_a_rare_insult_is_caught_among_much_other_toxic_text(spark, large_model):
+    table = documents(spark, enumerate(["you snarfwit", "you blorthead", "you zebra"]))
+    assert column(drop_toxic(table, large_model), "text") == ["you zebra"]
+
+
+def test_scores_are_the_same_when_no_table_can_be_broadcast(spark, model, request):
+    table = documents(spark, [(1, "blorthead blorthead you"), (2, "you blortheads"), *odd_texts()])
+    expected = score_toxicity(table, model).collect()
+    request.getfixturevalue("as_if_large")
+    assert Counter(score_toxicity(table, model).collect()) == Counter(expected)
+
+
+def test_a_threshold_of_zero_drops_texts_without_words_too(spark, model):
+    assert drop_toxic(documents(spark, odd_texts()), model, threshold=0).collect() == []
 
 
 def test_insults_and_their_inflections_go_while_odd_rows_and_bystanding_words_stay(spark, model):

@@ -1,71 +1,85 @@
 """One interpolated Kneser-Ney bigram model per class, all backing off to the same continuation counts."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wastelens.operators.lookup import lookup
 from wastelens.scratch import materialize
 
 CLASSES = 2
 
 
 @dataclass(frozen=True)
-class BigramModel:
-    """``P(word | previous)`` is the bigram's ``mass`` plus ``backoff[previous]`` times ``lower[word]``.
+class BigramModels:
+    """``P(word | previous)`` is ``(kept + freed * lower) / total``, or ``lower`` after a word that a class never saw.
 
-    ``bigrams`` holds ``previous * symbols + word`` in ascending order, and ends with a value beyond all others.
+    ``bigrams`` has the count that is ``kept`` after the discount, ``contexts`` the ``total`` and the ``freed`` count
+    after each ``previous``, and ``words`` the ``lower`` order's probability. Each name ends in its class's label.
     """
 
-    bigrams: np.ndarray
-    mass: np.ndarray
-    backoff: np.ndarray
-    lower: np.ndarray
+    bigrams: DataFrame
+    contexts: DataFrame
+    words: DataFrame
 
-    def probabilities(self, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The probability of each word after the one before it."""
-        asked = previous * len(self.lower) + words
-        places = np.searchsorted(self.bigrams, asked)
-        own = np.where(self.bigrams[places] == asked, self.mass[places], 0)
-        return own + self.backoff[previous] * self.lower[words]
+    def with_probabilities(self, pairs: DataFrame) -> DataFrame:
+        """The rows with the ``probabilities``, by label, of their ``word`` after their ``previous``."""
 
+        def probability(label: int) -> Column:
+            kept, freed, lower, total = (F.col(f"{name}{label}") for name in ("kept", "freed", "lower", "total"))
+            return F.when(total > 0, (F.zeroifnull(kept) + freed * lower) / total).otherwise(lower)
 
-def fit_models(counts: DataFrame, symbols: int, discount: float, min_share: float) -> list[BigramModel]:
-    """The models of the labels 0 and 1, from the ``count`` of each ``label``, ``previous`` and ``word``.
+        known = lookup(pairs, self.bigrams, ["previous", "word"])
+        known = lookup(lookup(known, self.contexts, ["previous"]), self.words, ["word"])
+        return known.select(*pairs.columns, F.array(*map(probability, range(CLASSES))).alias("probabilities"))
+
+
+def fit_models(counts: DataFrame, vocabulary: DataFrame, discount: float, min_share: float) -> BigramModels:
+    """The models of the labels 0 and 1, from the summed ``count`` of each ``label``, ``previous`` and ``word``.
 
     A class's bigrams back off to its continuation counts: after how many different words it has seen a word.
     Those back off to the continuation counts of both classes together, so what is rare is about as likely in
-    either. A bigram below ``min_share`` of its class gives all its mass to the backoff, which bounds a model to
-    ``1 / min_share`` bigrams.
+    either. There each ``word`` of the vocabulary counts once more, so none is impossible.
+    A bigram below ``min_share`` of its class gives all its mass to the backoff.
     """
-    counts = materialize(counts)
-
-    def per_symbol(table: DataFrame, figure: str) -> np.ndarray:
-        rows, dense = table.toArrow(), np.zeros((CLASSES, symbols))
-        dense[rows[0].to_numpy(), rows[1].to_numpy()] = rows[figure].to_numpy()
-        return dense
-
-    totals = per_symbol(counts.groupBy("label", "previous").agg(F.sum("count").alias("total")), "total")
-    continuations = per_symbol(counts.groupBy("label", "word").count(), "count")
-    pooled = counts.select(F.lit(0).alias("label"), "word", "previous").distinct()
-    shared = per_symbol(pooled.groupBy("label", "word").count(), "count")[0] + 1
-    least = F.lit((min_share * totals.sum(axis=1)).tolist())[F.col("label")]
-    frequent = counts.where(F.col("count") >= least).toArrow()
-    frequent = frequent.sort_by([("previous", "ascending"), ("word", "ascending")])
-    labels, previous, words, seen = (frequent[name].to_numpy() for name in ("label", "previous", "word", "count"))
-
-    models = []
-    for label in range(CLASSES):
-        own = labels == label
-        mass = (seen[own] - discount) / totals[label, previous[own]]
-        kept = np.maximum(continuations[label] - discount, 0) / max(continuations[label].sum(), 1)
-        models.append(
-            BigramModel(
-                bigrams=np.append(previous[own] * symbols + words[own], symbols * symbols),
-                mass=np.append(mass, 0),
-                backoff=1 - np.bincount(previous[own], mass, symbols),
-                lower=kept + (1 - kept.sum()) * shared / shared.sum(),
-            )
-        )
-    return models
+
+    def count(label: int) -> Column:
+        return F.col(f"count{label}")
+
+    def kept(label: int) -> Column:
+        return F.greatest(count(label) - discount, F.lit(0))
+
+    own = _per_class("count", lambda label: F.sum(F.when(F.col("label") == label, F.col("count"))))
+    bigrams = materialize(counts.groupBy("previous", "word").agg(*own))
+    sums = [
+        *_per_class("total", lambda label: F.sum(count(label))),
+        *_per_class("freed", lambda label: F.sum(count(label) - kept(label))),
+    ]
+    continuations = materialize(
+        bigrams.unionByName(vocabulary, allowMissingColumns=True)
+        .groupBy("word")
+        .agg(*_per_class("count", lambda label: F.count(count(label))), F.count("*").alias("shared"))
+    )
+    overall = continuations.agg(*sums, F.sum("shared").alias("shared")).first()
+
+    def lower(label: int) -> Column:
+        shared, total = F.col("shared") / overall["shared"], overall[f"total{label}"]
+        return (kept(label) + overall[f"freed{label}"] * shared) / total if total else shared
+
+    sizes = bigrams.agg(*sums).first()
+
+    def frequent(label: int) -> Column:
+        return F.when(count(label) >= min_share * (sizes[f"total{label}"] or 0), kept(label)).otherwise(0)
+
+    sums[CLASSES:] = _per_class("freed", lambda label: F.sum(count(label) - frequent(label)))
+    return BigramModels(
+        bigrams=bigrams.select("previous", "word", *_per_class("kept", frequent)),
+        contexts=bigrams.groupBy("previous").agg(*sums),
+        words=continuations.select("word", *_per_class("lower", lower)),
+    )
+
+
+def _per_class(name: str, figure: Callable[[int], Column]) -> list[Column]:
+    return [figure(label).alias(f"{name}{label}") for label in range(CLASSES)]

@@ -5,21 +5,21 @@ its two log-likelihoods per word, which isotonic regression turns into a probabi
 
 Toxic documents are few, so by chance they differ from the rest in language and topic, and those differences would
 drown the insults. The vocabulary therefore holds only the words and stems that toxic texts use clearly more
-often; every other word is read as one placeholder. It grows as more labelled text gives more such evidence.
+often; every other word is read as one placeholder. It grows as more labelled text gives more such evidence,
+so the vocabulary and the models are tables, which are joined to the words of the texts.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from wastelens.llm.arrays import lists, opens_run, owners_of, text_batches
-from wastelens.llm.kneser_ney import BigramModel, fit_models
+from wastelens.llm.arrays import bounds_of, lists, opens_run, owners_of, text_batches
+from wastelens.llm.kneser_ney import BigramModels, fit_models
 from wastelens.llm.words import Words, combine, hash_strings, split_words, words_of
 from wastelens.operators.lookup import lookup
 from wastelens.scratch import materialize
@@ -28,7 +28,11 @@ TOXIC_FROM = 0.7
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 _WORD_END = " "
-_PLACEHOLDER = 0
+# The term of the empty word, which no text holds.
+_PLACEHOLDER = _WORD_END
+_DIGEST_BYTES = 16
+_UNDECIDED = ((0.0,), (0.5,))
+_CURVE_WEIGHT = 0.998
 _BINS_PER_UNIT = 1000
 _COUNTING_BATCH_BYTES = 4 * 1024 * 1024
 
@@ -38,8 +42,7 @@ class ToxicitySettings:
     """The Kneser-Ney ``discount``, and what it takes for a word or stem to enter the vocabulary.
 
     Toxic texts must use it ``min_contrast`` times as often as ordinary ones, with a G statistic of ``min_evidence``.
-    Terms and bigrams must also make up ``min_share`` of their class. So whatever the corpus, a model has at most
-    ``5 / min_share`` terms and ``2 / min_share`` bigrams, and every task can hold it.
+    Bigrams must make up ``min_share`` of their class.
     """
 
     discount: float = 0.75
@@ -50,23 +53,21 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The vocabulary, most telling term first; both language models; and the curve from evidence to probability."""
+    """Each ``term`` with its ``contrast``; both language models; and the curve from evidence to probability."""
 
-    terms: pa.Array
-    ordinary: BigramModel
-    toxic: BigramModel
-    curve: tuple[Sequence[float], Sequence[float]] = ((0.0,), (0.5,))
+    terms: DataFrame
+    languages: BigramModels
+    curve: tuple[Sequence[float], Sequence[float]]
 
-    def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Each text's toxic minus its ordinary log-likelihood, per word; minus infinity without words."""
-        previous, symbols, owners = _bigrams(texts, self.terms)
-        ratios = np.log(self.toxic.probabilities(previous, symbols) / self.ordinary.probabilities(previous, symbols))
-        totals, lengths = np.bincount(owners, ratios, len(texts)), np.bincount(owners, minlength=len(texts))
-        return np.where(lengths > 0, totals / np.maximum(lengths, 1), -np.inf)
-
-    def probability(self, evidence: np.ndarray) -> np.ndarray:
+    def probability(self, evidence: Column) -> Column:
         """The calibrated score. The curve has flat steps, so a trace of the evidence keeps the order within them."""
-        return 0.998 * np.interp(evidence, *self.curve) + 0.001 * (1 + np.tanh(evidence))
+        curve = self.curve
+
+        @F.arrow_udf("double")
+        def calibrated(values: pa.Array) -> pa.Array:
+            return pa.array(np.interp(values.to_numpy(zero_copy_only=False), *curve))
+
+        return _CURVE_WEIGHT * calibrated(evidence) + 0.001 * (1 + F.tanh(evidence))
 
 
 def fit_toxicity(
@@ -81,10 +82,13 @@ def fit_toxicity(
     verdicts = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).cast("int").alias("label"))
     labelled = lookup(documents.select("doc_id", "text"), verdicts, ["doc_id"], "inner")
     training = materialize(labelled.select("label", "text"))
-    terms = _vocabulary(training, settings)
-    models = fit_models(_bigram_counts(training, terms), len(terms) + 1, settings.discount, settings.min_share)
-    model = ToxicityModel(terms, *models)
-    return replace(model, curve=_calibration(score_toxicity(training, model, ["label"])) or model.curve)
+    terms = materialize(_vocabulary(training, settings))
+    copies = training.groupBy(_digest(), "label").agg(F.count("*").alias("copies"))
+    bigrams = materialize(_bigrams(training, terms).join(copies, "digest"))
+    counts = bigrams.withColumn("count", F.col("count") * F.col("copies"))
+    languages = fit_models(counts, terms.select(F.col("term").alias("word")), settings.discount, settings.min_share)
+    curve = _calibration(_evidence(bigrams, languages, ["digest", "label", "copies"]))
+    return ToxicityModel(terms, languages, curve or _UNDECIDED)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -95,22 +99,39 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: Sequence[st
     or ``score`` are replaced. No rows give no rows.
     """
     keep = [name for name in keep if name not in ("evidence", "score")]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            evidence = model.evidence(batch["text"])
-            scores = {"evidence": evidence, "score": model.probability(evidence)}
-            yield pa.record_batch({name: batch[name] for name in keep} | scores)
-
-    added = [StructField(name, DoubleType()) for name in ("evidence", "score")]
-    schema = StructType([*(documents.schema[name] for name in keep), *added])
-    return documents.select(*dict.fromkeys([*keep, "text"])).mapInArrow(score, schema)
+    rows = documents.select(F.struct(*keep).alias("record"), _digest())
+    evidence = F.coalesce("evidence", F.lit(-np.inf))
+    return lookup(rows, _text_evidence(documents, model), ["digest"]).select(
+        "record.*", evidence.alias("evidence"), model.probability(evidence).alias("score")
+    )
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
     """The documents that ``score_toxicity`` puts below the threshold, with all their columns whatever their names."""
-    scored = score_toxicity(documents.select(F.struct("*").alias("record"), "text"), model, ["record"])
-    return scored.where(F.col("score") < threshold).select("record.*")
+    rows = documents.select(F.struct("*").alias("record"), _digest())
+    # Texts without words have no row of evidence. They score lowest, so if they go, all go.
+    if _CURVE_WEIGHT * model.curve[1][0] >= threshold:
+        return documents.limit(0)
+    toxic = _text_evidence(documents, model).where(model.probability(F.col("evidence")) >= threshold)
+    return lookup(rows, toxic.select("digest"), ["digest"], "left_anti").select("record.*")
+
+
+def _digest() -> Column:
+    """What identifies a text, since ids may be null or repeated."""
+    return F.substring(F.unhex(F.sha2("text", 256)), 1, _DIGEST_BYTES).alias("digest")
+
+
+def _text_evidence(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The ``digest`` and ``evidence`` of each distinct text with words."""
+    return _evidence(materialize(_bigrams(documents, model.terms)), model.languages, ["digest"])
+
+
+def _evidence(bigrams: DataFrame, languages: BigramModels, keys: Sequence[str]) -> DataFrame:
+    """The toxic minus the ordinary log-likelihood per word, for the bigrams of each text that ``keys`` name."""
+    ratio = F.log(F.col("probabilities")[1] / F.col("probabilities")[0])
+    # Decimals give the same sum in any order.
+    total = F.sum((F.col("count") * ratio).cast("decimal(38, 18)")).cast("double")
+    return languages.with_probabilities(bigrams).groupBy(*keys).agg((total / F.sum("count")).alias("evidence"))
 
 
 def _words(texts: pa.Array) -> Words:
@@ -120,16 +141,63 @@ def _words(texts: pa.Array) -> Words:
     return Words(parts.vocabulary, *chunks.expand(lists(parts.bounds, parts.codes)))
 
 
-def _bigrams(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word: the symbol before it, its own, and its text. A word's symbol is its most telling term."""
-    words = _words(texts)
-    spelled = words.vocabulary.cast(pa.string())
-    forms = [pc.utf8_slice_codeunits(spelled, 0, length) for length in _STEM_LENGTHS]
-    forms.append(pc.binary_join_element_wise(spelled, _WORD_END, ""))
-    ranks = pc.index_in(pa.concat_arrays(forms), terms).fill_null(len(terms)).to_numpy()
-    best = ranks.reshape(len(forms), -1).min(axis=0).astype(np.int64)
-    symbols, owners = np.where(best < len(terms), best + 1, _PLACEHOLDER)[words.codes], owners_of(words.bounds)
-    return np.where(opens_run(owners), _PLACEHOLDER, np.roll(symbols, 1)), symbols, owners
+def _with_terms(words: DataFrame) -> DataFrame:
+    """Each row once for each ``term`` that its ``word`` could count as: its stems, and the whole of it."""
+    stems = [F.when(F.length("word") >= length, F.substring("word", 1, length)) for length in _STEM_LENGTHS]
+    forms = F.explode(F.array(*stems, F.concat("word", F.lit(_WORD_END))))
+    return words.withColumn("term", forms).dropna(subset="term")
+
+
+def _word_places(documents: DataFrame) -> DataFrame:
+    """Each distinct ``word`` of a batch of texts with its ``places`` in them. The empty word follows every text."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            words = _words(batch["text"])
+            owners = owners_of(words.bounds)
+            spelled = pa.concat_arrays([words.vocabulary, pa.array([""], words.vocabulary.type)])
+            codes = np.append(words.codes, np.full(len(batch), len(words.vocabulary), words.codes.dtype))
+            positions = np.append(np.arange(len(owners)) - words.bounds[owners], np.diff(words.bounds))
+            order = np.argsort(codes)
+            digests = batch["digest"].take(np.append(owners, np.arange(len(batch)))[order])
+            places = pa.StructArray.from_arrays([digests, positions.astype(np.int32)[order]], ["digest", "position"])
+            yield pa.record_batch([spelled, lists(bounds_of(np.bincount(codes)), places)], ["word", "places"])
+
+    schema = "word string, places array<struct<digest: binary, position: int>>"
+    return documents.select(_digest(), "text").mapInArrow(gather, schema)
+
+
+def _bigrams(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """The ``count`` of each ``word`` after each ``previous``, for the ``digest`` of each distinct text.
+
+    A word is read as its most telling term, and a text starts after a placeholder. Only the places of terms and the
+    ends of the texts come out of the join; the placeholders are counted from the gaps between them.
+    """
+    marks = (
+        lookup(_with_terms(_word_places(documents)), terms, ["term"], "inner")
+        .select("term", "contrast", F.inline("places"))
+        .groupBy("digest", "position")
+        .agg(F.min_by("term", F.struct(-F.col("contrast"), "term")).alias("term"))
+    )
+    in_order = Window.partitionBy("digest").orderBy("position")
+    spaced = marks.withColumns(
+        {
+            "last": F.lag("term", 1, _PLACEHOLDER).over(in_order),
+            "gap": F.col("position") - F.lag("position", 1, -1).over(in_order) - 1,
+        }
+    )
+
+    def bigram(previous: Column, word: Column, count: Column) -> Column:
+        return F.struct(previous.alias("previous"), word.alias("word"), count.cast("long").alias("count"))
+
+    term, last, gap, placeholder = F.col("term"), F.col("last"), F.col("gap"), F.lit(_PLACEHOLDER)
+    since_last = F.array(
+        bigram(last, placeholder, gap > 0),
+        bigram(placeholder, placeholder, gap - 1),
+        bigram(F.when(gap > 0, placeholder).otherwise(last), term, term != placeholder),
+    )
+    pairs = spaced.select("digest", F.inline(since_last)).where(F.col("count") > 0)
+    return pairs.groupBy("digest", "previous", "word").agg(F.sum("count").alias("count"))
 
 
 def _word_uses(training: DataFrame) -> DataFrame:
@@ -158,18 +226,17 @@ def _word_uses(training: DataFrame) -> DataFrame:
     return uses.groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.count_distinct("context").alias("toxic"))
 
 
-def _vocabulary(training: DataFrame, settings: ToxicitySettings) -> pa.Array:
-    """The words and stems that mark toxic texts, most telling first."""
+def _vocabulary(training: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """The placeholder and each word or stem that marks toxic texts. A ``term`` of higher ``contrast`` tells more."""
+    placeholder = training.sparkSession.sql("SELECT ? AS term, 0D AS contrast", [_PLACEHOLDER])
     classes = ("ordinary", "toxic")
     sums = [F.sum(name).alias(name) for name in classes]
     words = materialize(_word_uses(training))
     totals = words.agg(*sums).first().asDict()
     if not all(totals.values()):
-        return pa.array([], pa.string())
+        return placeholder
 
-    stems = [F.when(F.length("word") >= length, F.substring("word", 1, length)) for length in _STEM_LENGTHS]
-    forms = F.explode(F.array(*stems, F.concat("word", F.lit(_WORD_END))))
-    terms = words.withColumn("term", forms).dropna(subset="term").groupBy("term").agg(*sums)
+    terms = _with_terms(words).groupBy("term").agg(*sums)
 
     def surprise(name: str) -> Column:
         expected = (F.col("ordinary") + F.col("toxic")) * (totals[name] / sum(totals.values()))
@@ -177,27 +244,11 @@ def _vocabulary(training: DataFrame, settings: ToxicitySettings) -> pa.Array:
 
     ordinary_share, toxic_share = (F.col(name) / totals[name] for name in classes)
     telling = terms.where(
-        (toxic_share >= settings.min_share)
-        & (toxic_share >= settings.min_contrast * ordinary_share)
+        (toxic_share >= settings.min_contrast * ordinary_share)
         & (surprise("ordinary") + surprise("toxic") >= settings.min_evidence)
     )
     contrast = (F.col("toxic") / (F.col("ordinary") + 1)).alias("contrast")
-    ranked = telling.select("term", contrast).toArrow().sort_by([("contrast", "descending"), ("term", "ascending")])
-    return ranked["term"].combine_chunks().cast(pa.string())
-
-
-def _bigram_counts(training: DataFrame, terms: pa.Array) -> DataFrame:
-    keys = ["label", "previous", "word"]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            previous, symbols, owners = _bigrams(batch["text"], terms)
-            bigrams = pa.table([batch["label"].take(owners), previous, symbols], keys)
-            counted = bigrams.group_by(keys, use_threads=False).aggregate([([], "count_all")])
-            yield from counted.select([*keys, "count_all"]).to_batches()
-
-    counts = training.mapInArrow(count, "label int, previous long, word long, count_all long")
-    return counts.groupBy(*keys).agg(F.sum("count_all").alias("count"))
+    return telling.select("term", contrast).union(placeholder)
 
 
 def _calibration(scored: DataFrame) -> tuple[list[float], list[float]] | None:
@@ -205,9 +256,9 @@ def _calibration(scored: DataFrame) -> tuple[list[float], list[float]] | None:
 
     A log-likelihood ratio per word is a few dozen at the very most, which bounds the histogram.
     """
-    bins = scored.where(F.col("evidence") > -np.inf).groupBy(F.round(F.col("evidence") * _BINS_PER_UNIT))
+    bins = scored.groupBy(F.round(F.col("evidence") * _BINS_PER_UNIT))
     steps: list[tuple[float, float, int, int]] = []
-    for high, toxic, rows in sorted(bins.agg(F.sum("label"), F.count("*")).collect()):
+    for high, toxic, rows in sorted(bins.agg(F.sum(F.col("label") * F.col("copies")), F.sum("copies")).collect()):
         low = high
         while steps and steps[-1][2] * rows >= toxic * steps[-1][3]:
             low, _, more_toxic, more_rows = steps.pop()
