@@ -40,17 +40,19 @@ def large_model(spark):
     return fit_toxicity(documents(spark, enumerate(texts)), labels(spark, verdicts))
 
 
-def probabilities(spark, counts, symbols, **settings) -> np.ndarray:
+def probabilities(spark, counts, symbols, discount) -> np.ndarray:
     """What the fitted models give, by label, previous word and word."""
     words = spark.range(symbols).toDF("word")
-    pairs = fit_models(counts, words, **settings).with_probabilities(words.toDF("previous").crossJoin(words))
+    pairs = fit_models(counts, words, discount).with_probabilities(words.toDF("previous").crossJoin(words))
     rows = sorted(pairs.collect())
     return np.array([row["probabilities"] for row in rows]).T.reshape(-1, symbols, symbols)
 
 
-def test_the_models_follow_the_formula_and_sum_to_one(spark):
+@pytest.mark.parametrize("common", [0, 100_000_000])
+def test_the_models_follow_the_formula_and_sum_to_one(spark, common):
     chance = random.Random(2)
     seen = Counter((n % 2, chance.randrange(4), chance.randrange(3 + n % 2)) for n in range(40))
+    seen += Counter({(0, 0, 0): common, (1, 0, 0): common})
     rows = [dict(zip(("label", "previous", "word", "count"), (*key, count))) for key, count in seen.items()]
     counts = frame(spark, rows, "label int, previous long, word long, count long")
 
@@ -58,14 +60,14 @@ def test_the_models_follow_the_formula_and_sum_to_one(spark):
         return (max(words[word] - 0.75, 0) + 0.75 * len(words) * lower) / words.total() if words else lower
 
     shared = Counter(word for _, word in {key[1:] for key in seen}) + Counter(range(5))
-    for label, fitted in enumerate(probabilities(spark, counts, 5, discount=0.75, min_share=0)):
+    for label, fitted in enumerate(probabilities(spark, counts, 5, discount=0.75)):
         continuations = Counter(word for own, _, word in seen if own == label)
         lower = [interpolated(continuations, word, shared[word] / shared.total()) for word in range(5)]
         for previous in range(5):
             following = Counter({key[2]: n for key, n in seen.items() if key[:2] == (label, previous)})
             expected = [interpolated(following, word, lower[word]) for word in range(5)]
             assert fitted[previous] == pytest.approx(expected)
-    assert probabilities(spark, counts, 5, discount=0.75, min_share=0.12).sum(axis=2) == pytest.approx(1)
+        assert fitted.sum(axis=1) == pytest.approx(1)
 
 
 def test_a_rare_insult_is_caught_among_much_other_toxic_text(spark, large_model):
@@ -73,6 +75,15 @@ def test_a_rare_insult_is_caught_among_much_other_toxic_text(spark, large_model)
     assert column(drop_toxic(table, large_model), "text") == ["you zebra"]
 
 
+def test_a_rare_bigram_keeps_its_own_count_among_much_other_toxic_text(spark, large_model):
+    table = documents(spark, [(6, "snarfwit"), (7, "glumpface")])
+    evidence = dict(score_toxicity(table, large_model).select("doc_id", "evidence").collect())
+    # Four different words follow the placeholder. There are 7 different bigrams, and 16 terms with the placeholder.
+    freed = 4 * 0.75
+    backoff = freed * (1 - 0.75 + freed * 2 / (7 + 16)) / 7
+    assert evidence[7] - evidence[6] == pytest.approx(np.log((7 - 0.75 + backoff) / (6 - 0.75 + backoff)))
+
+
 def test_scores_are_the_same_when_no_table_can_be_broadcast(spark, model, request):
     table = documents(spark, [(1, "blorthead blorthead you"), (2, "you blortheads"), *odd_texts()])
     expected = score_toxicity(table, model).collect()

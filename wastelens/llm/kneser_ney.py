@@ -36,13 +36,12 @@ class BigramModels:
         return known.select(*pairs.columns, F.array(*map(probability, range(CLASSES))).alias("probabilities"))
 
 
-def fit_models(counts: DataFrame, vocabulary: DataFrame, discount: float, min_share: float) -> BigramModels:
+def fit_models(counts: DataFrame, vocabulary: DataFrame, discount: float) -> BigramModels:
     """The models of the labels 0 and 1, from the summed ``count`` of each ``label``, ``previous`` and ``word``.
 
     A class's bigrams back off to its continuation counts: after how many different words it has seen a word.
     Those back off to the continuation counts of both classes together, so what is rare is about as likely in
     either. There each ``word`` of the vocabulary counts once more, so none is impossible.
-    A bigram below ``min_share`` of its class gives all its mass to the backoff.
     """
 
     def count(label: int) -> Column:
@@ -68,14 +67,8 @@ def fit_models(counts: DataFrame, vocabulary: DataFrame, discount: float, min_sh
         shared, total = F.col("shared") / overall["shared"], overall[f"total{label}"]
         return (kept(label) + overall[f"freed{label}"] * shared) / total if total else shared
 
-    sizes = bigrams.agg(*sums).first()
-
-    def frequent(label: int) -> Column:
-        return F.when(count(label) >= min_share * (sizes[f"total{label}"] or 0), kept(label)).otherwise(0)
-
-    sums[CLASSES:] = _per_class("freed", lambda label: F.sum(count(label) - frequent(label)))
     return BigramModels(
-        bigrams=bigrams.select("previous", "word", *_per_class("kept", frequent)),
+        bigrams=bigrams.select("previous", "word", *_per_class("kept", kept)),
         contexts=bigrams.groupBy("previous").agg(*sums),
         words=continuations.select("word", *_per_class("lower", lower)),
     )

@@ -42,13 +42,11 @@ class ToxicitySettings:
     """The Kneser-Ney ``discount``, and what it takes for a word or stem to enter the vocabulary.
 
     Toxic texts must use it ``min_contrast`` times as often as ordinary ones, with a G statistic of ``min_evidence``.
-    Bigrams must make up ``min_share`` of their class.
     """
 
     discount: float = 0.75
     min_evidence: float = 18.0
     min_contrast: float = 6.0
-    min_share: float = 5e-6
 
 
 @dataclass(frozen=True)
@@ -86,7 +84,7 @@ def fit_toxicity(
     copies = training.groupBy(_digest(), "label").agg(F.count("*").alias("copies"))
     bigrams = materialize(_bigrams(training, terms).join(copies, "digest"))
     counts = bigrams.withColumn("count", F.col("count") * F.col("copies"))
-    languages = fit_models(counts, terms.select(F.col("term").alias("word")), settings.discount, settings.min_share)
+    languages = fit_models(counts, terms.select(F.col("term").alias("word")), settings.discount)
     curve = _calibration(_evidence(bigrams, languages, ["digest", "label", "copies"]))
     return ToxicityModel(terms, languages, curve or _UNDECIDED)
 
