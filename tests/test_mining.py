@@ -130,6 +130,12 @@ def test_notes_that_never_repeat_are_clustered_by_their_words(spark):
     ]
 
 
+def test_a_theme_of_light_phrases_is_found_behind_many_variants_of_a_heavy_one(spark):
+    notes = [f"ink faint smudged lot{n}" for n in range(1100)] * 3 + [f"price sticker tag{n}" for n in range(30)] * 2
+    topics = note_topics(frame(spark, [item(label_explanation=note) for note in notes]))
+    assert_same_rows(topics.select("other", "notes", "items"), [(False, 1100, 3300), (False, 30, 60)])
+
+
 def test_a_remark_does_not_move_a_sample_note_away_from_its_phrase(spark):
     notes = cluster_notes(raw_items(spark, sample_dir("sf0.01")), topics=20)
     theme = dict(notes.select("note", "cluster").collect())

@@ -24,7 +24,7 @@ OTHER = -1
 MIN_LIKENESS = 0.5
 # A theme holds at least this share of the items with a note.
 MIN_THEME_SHARE = 0.005
-# So many of the heaviest phrases are tried as founders, for each theme that is wanted.
+# So many of the heaviest phrases are fetched at a time to be tried as founders, for each theme that is wanted.
 CANDIDATES_PER_THEME = 50
 # A word describes a theme if it scores at least this share of what the theme's best word does.
 TELLING_SHARE = 0.25
@@ -105,18 +105,32 @@ def _cluster_phrases(phrases: DataFrame, topics: int) -> DataFrame:
 
 
 def _founders(phrases: DataFrame, topics: int) -> list[list[str]]:
-    """The words of up to ``topics`` phrases, heaviest first, of which none resembles an earlier one."""
-    heaviest = phrases.where(F.size("terms") > 0).orderBy(F.desc("items"), "component")
+    """The words of up to ``topics`` phrases, heaviest first, of which none resembles an earlier one.
+
+    A batch holds only phrases that resemble no founder so far. So each yields one, and ``topics`` batches suffice.
+    """
+    candidates, batch_size = phrases.where(F.size("terms") > 0), topics * CANDIDATES_PER_THEME
     founders: list[list[str]] = []
-    for row in heaviest.limit(topics * CANDIDATES_PER_THEME).collect():
-        own = set(row["terms"])
-        if all(len(own.intersection(other)) < MIN_LIKENESS * math.sqrt(len(own) * len(other)) for other in founders):
-            founders.append(row["terms"])
-        if len(founders) == topics:
+    while len(founders) < topics:
+        batch = candidates.orderBy(F.desc("items"), "component").limit(batch_size).collect()
+        for row in batch:
+            own = set(row["terms"])
+            if len(founders) < topics and all(
+                len(own.intersection(other)) < MIN_LIKENESS * math.sqrt(len(own) * len(other)) for other in founders
+            ):
+                founders.append(row["terms"])
+                candidates = candidates.where(_unlike(row["terms"]))
+        if len(batch) < batch_size:
             break
     return founders
 
 
+def _unlike(founder: list[str]) -> Column:
+    """Whether a phrase shares too few of its ``terms`` with the founder to resemble it."""
+    shared = F.size(F.array_intersect(F.from_json(F.lit(json.dumps(founder)), "array<string>"), "terms"))
+    return shared < MIN_LIKENESS * F.sqrt(F.size("terms").cast("double") * len(founder))
+
+
 def _telling_terms(notes: DataFrame, limit: int) -> DataFrame:
     """Each cluster's words that are both frequent in it and rare outside it."""
     uses = notes.withColumn("term", F.explode("terms")).groupBy("cluster", "term").agg(*sums("items"))
