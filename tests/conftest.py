@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables, write_tables
 from tests.support import AS_IF_LARGE, sample_dir
+from wastelens.operators import lookup
 from wastelens.session import build_session
 from wastelens.sources.lake import Lake
 
@@ -57,6 +58,20 @@ def as_if_large(configure) -> None:
         configure(key, value)
 
 
+@pytest.fixture
+def shuffled_by_lookups(configure, monkeypatch) -> list[int]:
+    """Makes a hundred keys too many to broadcast, and lists how many rows each lookup then has to shuffle."""
+    configure(lookup.BROADCAST_LIMIT_SETTING, "2000")
+    counts, shuffle_join = [], lookup._salted_join
+
+    def counting_join(rows, *arguments):
+        counts.append(rows.count())
+        return shuffle_join(rows, *arguments)
+
+    monkeypatch.setattr(lookup, "_salted_join", counting_join)
+    return counts
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())

@@ -69,6 +69,17 @@ def test_a_merge_stores_only_its_changes_and_an_outdated_update_stays_beaten(spa
     assert products == [["yogurt", "yogurt"], ["ham"], ["oats"], ["oats"]]
 
 
+def test_a_merge_of_many_updates_does_not_shuffle_the_untouched_items(spark, lake, shuffled_by_lookups):
+    raw = RawTable(spark, lake)
+    stored = [item(id=number) for number in (*range(1000), None)]
+    raw.start(frame(spark, stored))
+    stored[:100] = [item(id=number, food_detail="ham") for number in range(100)]
+    updates = [update(row["id"], "2024-05-01", **row) for row in stored[:100]]
+    apply_corrections(frame(spark, updates, UPDATE_SCHEMA), lake, compact=True)
+    assert_same_rows(raw.read(), stored)
+    assert 100 <= max(shuffled_by_lookups) < 110
+
+
 def test_any_two_versions_can_be_compared(spark, lake):
     raw = RawTable(spark, lake)
     raw.start(frame(spark, [item(id=1), item(id=2), item(id=3), item(id=3, food_detail="rice")]))

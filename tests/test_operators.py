@@ -73,6 +73,16 @@ def test_a_lookup_broadcasts_up_to_the_limit_and_not_a_byte_more(spark, configur
     assert "Broadcast" not in plan(lookup(skewed(spark), names(spark), ["key"]))
 
 
+@pytest.mark.parametrize("how", ["left_anti"])
+@pytest.mark.parametrize(("hot_key", "limit"), [(0, 9000), (None, 300)])
+def test_a_bloom_filter_of_any_size_leaves_a_lookup_exact(spark, configure, how, hot_key, limit):
+    configure(BROADCAST_LIMIT_SETTING, str(limit))
+    rows, table = skewed(spark, hot_key), skewed(spark, None, 3000).select("key")
+    found, expected = lookup(rows, table, ["key"], how), rows.join(table, "key", how)
+    assert found.columns == expected.columns
+    assert_same_rows(found, expected)
+
+
 def test_the_size_of_a_table_includes_its_text(spark):
     assert size_in_bytes(spark.range(3).select(F.repeat(F.lit("é"), 1000).alias("text"))) > 6000
 
