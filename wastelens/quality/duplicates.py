@@ -1,18 +1,35 @@
 """Rows and ids that occur more than once, within a table or across two of its versions."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wastelens.functions.comparison import differing_columns, fingerprint
 from wastelens.operators.lookup import lookup
+from wastelens.scratch import materialize
+from wastelens.session import shuffle_partitions
+
+# A task holds the rows that it compares in memory.
+COMPARED_ROWS_PER_TASK = 250_000
+
+_FINGERPRINT, _SOURCE = "_fingerprint", "_source"
 
 
-def collapse_copies(rows: DataFrame) -> DataFrame:
+def collapse_copies(rows: DataFrame, rows_per_task: int = COMPARED_ROWS_PER_TASK) -> DataFrame:
     """Each distinct row once, with its number of ``copies``.
 
     This has to happen before processing: equal items found together differ only in the id that it drops.
+    A row whose fingerprint occurs once has no copy and is not shuffled. The others are compared in full, by as
+    many tasks as it takes to give each about ``rows_per_task``.
     """
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    marked = rows.withColumn(_FINGERPRINT, fingerprint(rows.columns))
+    repeated = materialize(marked.groupBy(_FINGERPRINT).count().where(F.col("count") > 1))
+    compared_rows = repeated.agg(F.sum("count")).first()[0] or 0
+    tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(compared_rows / rows_per_task))
+    single = lookup(marked, repeated.select(_FINGERPRINT), [_FINGERPRINT], "left_anti")
+    alike = lookup(marked, repeated.select(_FINGERPRINT), [_FINGERPRINT], "left_semi")
+    return _count_copies(alike, tasks).unionByName(single.withColumn("copies", F.lit(1))).drop(_FINGERPRINT)
 
 
 def repeated_ids(raw: DataFrame) -> DataFrame:
@@ -22,7 +39,9 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
     """
     repeated = raw.where(F.isnotnull("id")).groupBy("id").count().where(F.col("count") > 1)
     return (
-        collapse_copies(lookup(raw, repeated.select("id"), ["id"], "left_semi"))
+        lookup(raw, repeated.select("id"), ["id"], "left_semi")
+        .groupBy(*raw.columns)
+        .agg(F.count("*").alias("copies"))
         .groupBy("id")
         .agg(
             F.sum("copies").alias("row_count"),
@@ -61,5 +80,21 @@ def diff_versions(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _count_copies(marked: DataFrame, tasks: int) -> DataFrame:
+    """Count equal rows once they are dealt out, so that no task holds all those of an input split.
+
+    Each input partition's copies are counted first, which shares a row that was pasted very often among the tasks.
+    """
+    return (
+        marked.withColumn(_SOURCE, F.spark_partition_id())
+        .repartition(tasks, _FINGERPRINT, _SOURCE)
+        .groupBy(*marked.columns, _SOURCE)
+        .agg(F.count("*").alias("copies"))
+        .repartition(tasks, _FINGERPRINT)
+        .groupBy(*marked.columns)
+        .agg(F.sum("copies").alias("copies"))
+    )
+
+
 def _content_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name != "id"]
