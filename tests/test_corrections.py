@@ -96,6 +96,16 @@ def test_any_two_versions_can_be_compared(spark, lake):
         assert_same_rows(diff_versions(*raw.touched_between(*versions)), differences)
 
 
+def test_comparing_versions_shuffles_only_the_updated_items(spark, lake, shuffled_by_lookups):
+    raw = RawTable(spark, lake)
+    raw.start(frame(spark, [item(id=number) for number in range(1000)]))
+    updates = [update(number, "2024-05-01", id=number, food_detail="ham") for number in range(100)]
+    apply_corrections(frame(spark, updates, UPDATE_SCHEMA), lake)
+    expected = [(number, "changed", 1, 1, ["food_detail"]) for number in range(100)]
+    assert_same_rows(diff_versions(*raw.touched_between(0, 1)), expected)
+    assert 100 <= max(shuffled_by_lookups) < 110
+
+
 def test_only_touched_days_are_rewritten_and_emptied_ones_go(spark, lake):
     days = ["2024-03-01", "2024-03-02", "2024-03-03", "2024-03-03", "2024-02-30", "0023-11-14"]
     raw = frame(spark, [item(id=number, date_collected=day) for number, day in enumerate(days)])

@@ -73,7 +73,7 @@ def test_a_lookup_broadcasts_up_to_the_limit_and_not_a_byte_more(spark, configur
     assert "Broadcast" not in plan(lookup(skewed(spark), names(spark), ["key"]))
 
 
-@pytest.mark.parametrize("how", ["left_anti"])
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
 @pytest.mark.parametrize(("hot_key", "limit"), [(0, 9000), (None, 300)])
 def test_a_bloom_filter_of_any_size_leaves_a_lookup_exact(spark, configure, how, hot_key, limit):
     configure(BROADCAST_LIMIT_SETTING, str(limit))
