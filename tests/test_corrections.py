@@ -151,6 +151,17 @@ def test_one_update_reads_whole_rows_only_from_the_days_it_touches(spark, lake):
     assert_same_rows(read_warehouse(spark, lake), clean_items(frame(spark, stored)))
 
 
+def test_rewriting_every_day_shuffles_only_the_updated_items_into_joins(spark, lake, shuffled_by_lookups):
+    stored = [item(id=number, date_collected=f"2024-03-0{1 + number % 3}") for number in range(1000)]
+    RawTable(spark, lake).start(frame(spark, stored), by_day=True)
+    warehouse_table(spark, lake).replace_all(clean_items(frame(spark, stored)))
+    stored[::10] = [row | {"food_detail": "ham"} for row in stored[::10]]
+    updates = [update(row["id"], "2024-05-01", **row) for row in stored[::10]]
+    apply_corrections(frame(spark, updates, UPDATE_SCHEMA), lake, update_warehouse=True)
+    assert_same_rows(read_warehouse(spark, lake), clean_items(frame(spark, stored)))
+    assert 100 <= max(shuffled_by_lookups) < 110
+
+
 def test_a_warehouse_with_items_that_are_no_longer_landed_takes_no_corrections(spark, lake):
     warehouse_table(spark, lake).replace_all(clean_items(frame(spark, [item(id=1), item(id=2)])))
     land(sheets(spark, {"a.csv": [HEADER, record(id=2)]}), lake)

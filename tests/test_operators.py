@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, plan
+from tests.support import assert_same_rows, column, frame, plan
 from wastelens.operators.components import with_components
 from wastelens.operators.cube import cube_with_distinct
+from wastelens.operators.layout import cluster_evenly
 from wastelens.operators.lookup import BROADCAST_LIMIT_SETTING, lookup, size_in_bytes
 from wastelens.operators.ranking import running_totals, top_rows
 from wastelens.operators.typos import likely_corrections, typo_edges
@@ -92,6 +93,14 @@ def test_a_lookup_refuses_joins_that_salting_would_falsify(spark):
         lookup(skewed(spark), names(spark), ["key"], "full")
 
 
+def test_a_large_load_gets_more_tasks_than_the_session_asks_for(spark, configure):
+    configure("spark.sql.shuffle.partitions", "1")
+    rows = spark.range(0, 4_000_000, 1, 8).select((F.col("id") % 400).alias("day"))
+    sizes = column(cluster_evenly(rows, ["day"]).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 4_000_000
+    assert max(sizes) < 1_500_000
+
+
 @pytest.mark.parametrize("by", [[], ["key"]])
 def test_running_totals_equal_a_single_window(spark, as_if_large, by):
     rows = skewed(spark, hot_key=None).withColumn("amount", F.col("id") % 7 - 2)
