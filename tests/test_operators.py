@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, column, frame, plan
 from wastelens.operators.components import with_components
 from wastelens.operators.cube import cube_with_distinct
-from wastelens.operators.layout import cluster_evenly
+from wastelens.operators.layout import ROWS_PER_TASK, cluster_evenly, small_splits
 from wastelens.operators.lookup import BROADCAST_LIMIT_SETTING, lookup, size_in_bytes
 from wastelens.operators.ranking import running_totals, top_rows
 from wastelens.operators.typos import likely_corrections, typo_edges
+from wastelens.sources.lake import store
 
 
 def skewed(spark, hot_key: int | None = 0, rows: int = 12_000):
@@ -101,6 +102,42 @@ def test_a_large_load_gets_more_tasks_than_the_session_asks_for(spark, configure
     assert max(sizes) < 1_500_000
 
 
+def task_sizes(rows) -> list[int]:
+    return column(rows.groupBy(F.spark_partition_id()).count(), "count")
+
+
+def test_a_hot_day_is_cut_up_even_if_it_lies_in_one_input_task(spark, configure):
+    configure("spark.sql.shuffle.partitions", "1")
+    rows = spark.range(0, 3_000_000, 1, 2).withColumn("day", F.floor(F.col("id") / 1_500_000))
+    sizes = task_sizes(cluster_evenly(rows, ["day"]))
+    assert sum(sizes) == 3_000_000
+    assert max(sizes) <= ROWS_PER_TASK
+
+
+def test_days_of_one_size_fill_all_tasks_alike(spark):
+    rows = spark.range(0, 240_000, 1, 4).withColumn("day", F.col("id") % 24)
+    assert task_sizes(cluster_evenly(rows, ["day"])) == [30_000] * 8
+
+
+def test_arranging_keeps_copies_rows_without_a_day_and_any_column(spark):
+    day = F.when(F.col("id") % 1000 == 0, 1).alias("day")
+    rows = spark.range(0, 120_000, 1, 6).select(F.lit("x").alias("a.b"), day, F.expr("map(1, 2)").alias("tags"))
+    arranged = cluster_evenly(rows, ["day"])
+    assert arranged.schema == rows.schema
+    assert sorted(task_sizes(arranged)) == [120, 39_960, 39_960, 39_960]
+
+
+def test_rows_that_were_stored_as_arranged_are_not_shuffled_again(spark, tmp_path):
+    rows = spark.range(0, 240_000, 1, 4).withColumn("day", F.least(F.col("id") % 48, F.lit(24)))
+    arranged, open_cost = cluster_evenly(rows, ["day"]), spark.conf.get("spark.sql.files.openCostInBytes")
+    stored = store(arranged, str(tmp_path / "arranged"))
+    with small_splits(spark):
+        again = cluster_evenly(stored, ["day"])
+        assert "Exchange" not in plan(again)
+        assert sorted(task_sizes(again)) == sorted(task_sizes(arranged))
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
+
+
 @pytest.mark.parametrize("by", [[], ["key"]])
 def test_running_totals_equal_a_single_window(spark, as_if_large, by):
     rows = skewed(spark, hot_key=None).withColumn("amount", F.col("id") % 7 - 2)

@@ -24,6 +24,7 @@ from tests.support import (
     sheets,
     table_files,
 )
+from wastelens.operators.layout import ROWS_PER_TASK, cluster_evenly
 from wastelens.plans.compaction import compact_days
 from wastelens.plans.load import external_table, load_warehouse, read_warehouse, warehouse_table
 from wastelens.plans.lock import TableBusyError, sole_writer
@@ -128,6 +129,22 @@ def test_a_hot_day_is_written_by_several_tasks_and_a_quiet_day_by_one(spark, lak
     assert files_per_day[f"{DAY}=2024-03-02"] == 1
 
 
+def test_a_load_reads_the_items_of_one_large_file_in_bounded_tasks(spark, lake, tmp_path, configure, monkeypatch):
+    configure("spark.sql.files.minPartitionNum", "1")
+    raw_path, sizes = str(tmp_path / "raw"), []
+    dates = dict.fromkeys([DAY, "label_date"], F.lit("2024-03-01"))
+    spark.range(0, 1_100_000, 1, 1).withColumns(dates).write.parquet(raw_path)
+
+    def counting_cluster(rows, columns):
+        sizes.extend(column(rows.groupBy(F.spark_partition_id()).count(), "count"))
+        return cluster_evenly(rows, columns)
+
+    monkeypatch.setattr("wastelens.sources.catalog.cluster_evenly", counting_cluster)
+    process_raw(spark, raw_path, lake)
+    assert load_warehouse(spark, lake).loaded_rows == 1_100_000
+    assert max(sizes) <= ROWS_PER_TASK
+
+
 def test_a_new_session_finds_a_finished_load_even_if_empty_and_no_unfinished_one(spark, lake):
     table = warehouse_table(spark, lake)
     items = processed(spark, [item()])

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wastelens.operators.cleaning import clean_items, passes_date_check
+from wastelens.operators.layout import ROWS_PER_TASK
 from wastelens.plans.land import read_landed_items, without_expired
 from wastelens.schemas import DROPPED_COLUMNS
 from wastelens.sources import storage
@@ -77,7 +78,9 @@ def read_processed(spark: SparkSession, lake: Lake, table: str = DEFAULT_TABLE)
 
 def _write_cleaned(raw: DataFrame, drop: Sequence[str], folder: str, mode: str) -> ProcessingReport:
     counts = Observation()
-    clean_items(raw.observe(counts, *kept_and_removed()), drop).write.parquet(folder, mode)
+    cleaned = clean_items(raw.observe(counts, *kept_and_removed()), drop)
+    # A longer file would be one row group, which a load could not share out among its tasks.
+    cleaned.write.option("maxRecordsPerFile", ROWS_PER_TASK // 2).parquet(folder, mode)
     report = ProcessingReport(**counts.get)
     log.info("The date check removed %d rows; %d are in %s", report.removed_rows, report.kept_rows, folder)
     return report

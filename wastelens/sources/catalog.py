@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wastelens.operators.layout import cluster_by, cluster_evenly
+from wastelens.operators.layout import cluster_by, cluster_evenly, small_splits
 from wastelens.schemas import DAY
 from wastelens.sources import storage
 from wastelens.sources.lake import Lake
@@ -154,7 +154,8 @@ class DayTable(_FolderTable):
 
     def stage(self, rows: DataFrame) -> StagedRows:
         """Write rows where no reader looks yet, a hot day by many tasks and a quiet one as one file."""
-        return self.stage_as_arranged(cluster_evenly(rows, [DAY]))
+        with small_splits(rows.sparkSession):
+            return self.stage_as_arranged(cluster_evenly(rows, [DAY]))
 
     def stage_as_arranged(self, rows: DataFrame, rows_per_file: int = 0) -> StagedRows:
         """``stage`` for rows that are already dealt to their tasks, optionally with a limit on the rows of a file."""
